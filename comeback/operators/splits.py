@@ -141,3 +141,23 @@ def split_stratified(df: DataFrame, label_col: str, fraction: float = 0.2, seed:
     if sum(quotas.values()) == 0:
         return df.withColumn(SPLIT_COL, F.lit(False))
     return _lowest_per_group(df, quotas, label_col, seed)
+
+
+def stratified_folds(df: DataFrame, label_col: str, folds: int = 5, seed: int = 42, fold_col: str = "fold") -> DataFrame:
+    """Assign each row a fold 0..folds-1 so every class spreads over the folds within one row.
+
+    Rows are ranked inside their class by a seeded hash; the rank is
+    assembled from per-(class, hash bucket) counts plus a rank inside the
+    bucket, so no task receives a whole class. Fold = rank modulo ``folds``.
+    """
+    hashed = df.withColumn("_h", _row_hash(df, seed)).withColumn(
+        "_b", F.shiftright(F.col("_h"), 64 - HASH_BUCKET_BITS).cast("int")
+    )
+    per_bucket = hashed.groupBy(label_col, "_b").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(label_col).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.select(label_col, "_b", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    local = hashed.withColumn(
+        "_r", F.row_number().over(Window.partitionBy(label_col, "_b").orderBy("_h", *[F.col(c).asc_nulls_last() for c in df.columns]))
+    )
+    ranked = local.join(offsets, [label_col, "_b"])
+    return ranked.select(*df.columns, F.pmod(F.col("_off") + F.col("_r") - 1, F.lit(folds)).cast("int").alias(fold_col))

@@ -17,6 +17,7 @@ import datetime as dt
 import hashlib
 import json
 import uuid
+from pathlib import Path
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -36,13 +37,33 @@ CATALOG_SCHEMA = T.StructType(
 )
 
 
+def code_version() -> str:
+    """Hash of the library's source files.
+
+    Stored results and stream progress are keyed by it, so state written by a
+    different version of the jobs is never resumed or reused.
+    """
+    global _CODE_VERSION
+    if _CODE_VERSION is None:
+        package = Path(__file__).resolve().parent.parent
+        digest = hashlib.sha256()
+        for path in sorted(package.rglob("*.py")):
+            digest.update(path.relative_to(package).as_posix().encode())
+            digest.update(path.read_bytes())
+        _CODE_VERSION = digest.hexdigest()[:12]
+    return _CODE_VERSION
+
+
+_CODE_VERSION: str | None = None
+
+
 def store_folder(spark: SparkSession, name: str, root: str | None = None) -> str:
     return f"{(root or storage_root(spark)).rstrip('/')}/{name}"
 
 
 def params_key(params: dict) -> str:
     """A stable key for a parameter set (input location included by the caller)."""
-    text = json.dumps(params, sort_keys=True, default=str)
+    text = json.dumps({**params, "code_version": code_version()}, sort_keys=True, default=str)
     return hashlib.sha256(text.encode()).hexdigest()[:32]
 
 

@@ -66,10 +66,15 @@ def storage_root(spark: SparkSession) -> str:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; set it to a folder shared by the cluster"
         )
-    root = tempfile.mkdtemp(prefix="comeback-")
-    spark.conf.set(CHECKPOINT_CONF, root)
-    spark.sparkContext.setCheckpointDir(os.path.join(root, "checkpoints"))
-    return root
+    app = spark.sparkContext.applicationId
+    if app not in _LOCAL_ROOTS:
+        _LOCAL_ROOTS[app] = tempfile.mkdtemp(prefix="comeback-")
+        spark.sparkContext.setCheckpointDir(os.path.join(_LOCAL_ROOTS[app], "checkpoints"))
+    return _LOCAL_ROOTS[app]
+
+
+# Folders made for local sessions that run without a shared checkpoint folder.
+_LOCAL_ROOTS: dict[str, str] = {}
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:

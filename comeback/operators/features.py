@@ -135,10 +135,18 @@ def engineer_features(
     vocabulary: Vocabulary | None = None,
     hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS,
 ) -> tuple[DataFrame, Vocabulary]:
-    """Build the order-level feature table and return it with its code vocabulary."""
-    kept = drop_duplicate_orders(filter_start_date(orders, start_date))
-    vocab = vocabulary if vocabulary is not None else fit_vocabulary(kept)
-    gaps = order_gaps(kept, count_failed=count_failed, horizon_hours=horizon_hours, hot_key_rows=hot_key_rows)
+    """Build the order-level feature table and return it with its code vocabulary.
+
+    Removing exact copies never removes a distinct code value, so the
+    vocabulary is fitted on the date-filtered rows directly, and busy customers
+    are found by counting those rows; neither waits for the copy removal.
+    """
+    dated = filter_start_date(orders, start_date)
+    kept = drop_duplicate_orders(dated)
+    vocab = vocabulary if vocabulary is not None else fit_vocabulary(dated)
+    gaps = order_gaps(
+        kept, count_failed=count_failed, horizon_hours=horizon_hours, hot_key_rows=hot_key_rows, hot_key_source=dated
+    )
     table = feature_projection(gaps, vocab, count_failed=True)
     if not count_failed:
         table = table.where(F.col("is_failed") == 0).drop("is_failed")

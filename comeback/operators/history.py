@@ -55,6 +55,7 @@ def order_gaps(
     count_failed: bool,
     horizon_hours: int = DEFAULT_HORIZON_HOURS,
     hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS,
+    hot_key_source: DataFrame | None = None,
 ) -> DataFrame:
     """Gaps in whole hours to the previous and next attempt, rank and return label.
 
@@ -76,6 +77,7 @@ def order_gaps(
         time_col=TIME_INDEX,
         tiebreak=sequence_tiebreak(columns),
         hot_key_rows=hot_key_rows,
+        hot_key_source=hot_key_source,
     )
     since = F.col(TIME_INDEX) - F.col(PREV_TIME)
     until = F.col(NEXT_TIME) - F.col(TIME_INDEX)

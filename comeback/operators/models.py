@@ -16,15 +16,15 @@ from __future__ import annotations
 
 import math
 import re
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -119,27 +119,35 @@ def fit_boosted(
 
     Boosting without subsampling is deterministic, so a fit with m rounds is
     the first m trees of any longer fit. The fit starts with ``patience + 1``
-    rounds and doubles (up to ``max_rounds``) only while the rule has not yet
-    stopped; per-round losses on both parts come from ``evaluateEachIteration``
-    (log-loss for the classifier, squared error for the regressor). The kept
-    model is the fit with exactly the best number of rounds.
+    rounds and is redone with more rounds only while the rule has not stopped:
+    best + patience once the loss has turned, double while it still falls at
+    the last round (never beyond ``max_rounds``); per-round losses on both parts
+    come from ``evaluateEachIteration`` (mean log-loss for the classifier,
+    mean squared error for the regressor, rows unweighted). The kept model is
+    the fit with exactly the best number of rounds.
     """
     asm = assembler(features)
     train_v, valid_v = asm.transform(train), asm.transform(valid)
-    rounds = min(max_rounds, patience + 1)
 
-    def losses(model, data):
+    def losses(model, data: DataFrame) -> list[float]:
+        # Unweighted per-row losses: the fitted weights only steer training.
+        if weighted:
+            data = data.withColumn("_unit_weight", F.lit(1.0))
+            model = model.copy({model.weightCol: "_unit_weight"})
         if kind == "classifier":
-            return list(model.evaluateEachIteration(data))
+            # MLlib's boosting log-loss is twice the binary log-loss.
+            return [x / 2.0 for x in model.evaluateEachIteration(data)]
         return list(model.evaluateEachIteration(data, "squared"))
 
+    rounds = min(max_rounds, patience + 1)
     while True:
         full = _boosted(kind, rounds, weighted, seed, label).fit(train_v)
         valid_loss = losses(full, valid_v)
         best, last = patience_rounds(valid_loss, patience)
         if last - best >= patience or rounds >= max_rounds:
             break
-        rounds = min(max_rounds, rounds * 2)
+        # Still improving at the last round: double; otherwise just cover the patience window.
+        rounds = min(max_rounds, 2 * rounds if best == rounds else best + patience)
     train_loss = losses(full, train_v)
     curve = [(r, float(train_loss[r - 1]), float(valid_loss[r - 1])) for r in range(1, last + 1)]
     kept = full if best == rounds else _boosted(kind, best, weighted, seed, label).fit(train_v)
@@ -179,40 +187,52 @@ def fit_logistic_cv(
     fold_col: str = "fold",
     folds: int = 5,
     c_values: list[float] | None = None,
-    parallelism: int = 8,
+    parallelism: int = 10,
     max_iter: int = 100,
     tol: float = 1e-4,
 ) -> LogisticFit:
     """L2 logistic regression tuned over C by cross-validation on a fold column.
 
     ``regParam = 1/(C*n)`` matches the penalty of a solver that weights the
-    summed loss by C; features are not standardised. The best C (highest mean
-    accuracy, smallest C on ties) is refit on all rows.
+    summed loss by C; features are not standardised. Every (fold, C) fit is an
+    independent MLlib job, so they are submitted together from a thread pool
+    (each fit is many small Spark jobs, dominated by latency, not CPU). Each
+    fold's training rows are cached once and shared by its fits, so memory
+    holds the five training folds, not one copy per fit. The best C (highest
+    mean accuracy, smallest C on ties) is refit on all rows.
     """
     grid_c = c_values or C_GRID
-    n = table.count()
-    lr = LogisticRegression(
-        featuresCol=FEATURES_VEC,
-        labelCol=LABEL,
-        elasticNetParam=0.0,
-        standardization=False,
-        maxIter=max_iter,
-        tol=tol,
-        family="binomial",
-    )
-    pipeline = Pipeline(stages=[assembler(features), lr])
-    grid = ParamGridBuilder().addGrid(lr.regParam, [1.0 / (c * n) for c in grid_c]).build()
-    cv = CrossValidator(
-        estimator=pipeline,
-        estimatorParamMaps=grid,
-        evaluator=MulticlassClassificationEvaluator(labelCol=LABEL, metricName="accuracy"),
-        foldCol=fold_col,
-        numFolds=folds,
-        parallelism=parallelism,
-        seed=42,
-    )
-    fitted = cv.fit(table)
-    metrics = list(fitted.avgMetrics)
+    vec = assembler(features).transform(table).select(FEATURES_VEC, LABEL, fold_col)
+    n = vec.count()
+
+    def estimator(c: float) -> LogisticRegression:
+        return LogisticRegression(
+            featuresCol=FEATURES_VEC,
+            labelCol=LABEL,
+            regParam=1.0 / (c * n),
+            elasticNetParam=0.0,
+            standardization=False,
+            maxIter=max_iter,
+            tol=tol,
+            family="binomial",
+        )
+
+    trains = [vec.where(F.col(fold_col) != k).persist(StorageLevel.MEMORY_AND_DISK) for k in range(folds)]
+
+    def fold_accuracy(task: tuple[int, int]) -> tuple[int, int, float]:
+        ci, k = task
+        valid = vec.where(F.col(fold_col) == k)
+        model = estimator(grid_c[ci]).fit(trains[k])
+        hit = model.transform(valid).agg(F.avg((F.col("prediction") == F.col(LABEL)).cast("double"))).first()[0]
+        return ci, k, float(hit or 0.0)
+
+    tasks = [(ci, k) for ci in range(len(grid_c)) for k in range(folds)]
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tasks)))) as pool:
+        results = list(pool.map(fold_accuracy, tasks))
+    for train in trains:
+        train.unpersist()
+    metrics = [sum(a for ci, _, a in results if ci == i) / folds for i in range(len(grid_c))]
     best = max(range(len(metrics)), key=lambda i: (metrics[i], -grid_c[i]))
+    final = estimator(grid_c[best]).fit(vec)
     rows = [(float(c), float(m), i == best) for i, (c, m) in enumerate(zip(grid_c, metrics))]
-    return LogisticFit(fitted.bestModel, features, rows)
+    return LogisticFit(PipelineModel(stages=[assembler(features), final]), features, rows)

@@ -7,6 +7,8 @@ with a single pass where the statistic allows it. Columns are unpivoted with
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -61,31 +63,113 @@ def column_types(df: DataFrame) -> DataFrame:
     )
 
 
+QUARTILES = (0.25, 0.5, 0.75)
+# Buckets per range and pass of the exact selection; each pass collects at most
+# (open ranges) x SELECTION_BUCKETS counts.
+SELECTION_BUCKETS = 256
+
+
+def order_statistics(long: DataFrame, wanted: dict[str, set[int]], bounds: dict[str, tuple[float, float]]) -> dict[tuple[str, int], float]:
+    """Exact values at 0-based ranks of each column's sorted non-null values.
+
+    ``long`` holds ``(column_name, value)`` rows without nulls. Each pass
+    counts the values of every open range in equal-width buckets, one
+    aggregate over all ranges together, and narrows each wanted rank to the
+    bucket holding it (its new range runs from that bucket's smallest to its
+    largest value). A range that holds a single value is resolved. Only the
+    bucket counts reach the driver, never the values themselves, so memory
+    does not grow with the number of rows or of distinct values.
+    """
+    spark = long.sparkSession
+    # Per wanted rank: (column, rank) -> [lo, hi, rows below lo]
+    state = {(c, k): [bounds[c][0], bounds[c][1], 0] for c, ks in wanted.items() for k in ks}
+    done: dict[tuple[str, int], float] = {}
+    while True:
+        for key, (lo, hi, _) in list(state.items()):
+            if lo == hi:
+                done[key] = lo
+                del state[key]
+        if not state:
+            return done
+        ranges = sorted({(c, st[0], st[1]) for (c, _), st in state.items()})
+        table = spark.createDataFrame(
+            [(i, c, lo, hi) for i, (c, lo, hi) in enumerate(ranges)],
+            "range_id int, column_name string, lo double, hi double",
+        )
+        v, lo_c, hi_c = F.col("value"), F.col("lo"), F.col("hi")
+        # One row per open range: a bounded broadcast.
+        inside = long.join(F.broadcast(table), "column_name").where((v >= lo_c) & (v <= hi_c))
+        bucket = F.least(
+            F.floor((v - lo_c) / (hi_c - lo_c) * F.lit(SELECTION_BUCKETS)).cast("int"), F.lit(SELECTION_BUCKETS - 1)
+        )
+        counts = (
+            inside.groupBy("range_id", bucket.alias("bucket"))
+            .agg(F.count(F.lit(1)).alias("n"), F.min(v).alias("vmin"), F.max(v).alias("vmax"))
+            .collect()
+        )
+        per_range: dict[int, list] = {}
+        for r in counts:
+            per_range.setdefault(r["range_id"], []).append((r["bucket"], r["n"], r["vmin"], r["vmax"]))
+        index = {rng: i for i, rng in enumerate(ranges)}
+        for (c, k), st in state.items():
+            cum = st[2]
+            for _, n, vmin, vmax in sorted(per_range[index[(c, st[0], st[1])]]):
+                if k < cum + n:
+                    st[0], st[1], st[2] = vmin, vmax, cum
+                    break
+                cum += n
+
+
+def exact_quantiles(long: DataFrame, stats: dict[str, tuple[int, float, float]], probs=QUARTILES) -> dict[tuple[str, float], float]:
+    """Linearly interpolated quantiles at position p*(count-1), from exact order statistics."""
+    wanted: dict[str, set[int]] = {}
+    for c, (n, _, _) in stats.items():
+        if n:
+            for p in probs:
+                h = p * (n - 1)
+                wanted.setdefault(c, set()).update({math.floor(h), math.ceil(h)})
+    values = order_statistics(long, wanted, {c: (lo, hi) for c, (_, lo, hi) in stats.items() if stats[c][0]})
+    out: dict[tuple[str, float], float] = {}
+    for c, (n, _, _) in stats.items():
+        for p in probs:
+            if not n:
+                out[(c, p)] = None
+                continue
+            h = p * (n - 1)
+            a, b = values[(c, math.floor(h))], values[(c, math.ceil(h))]
+            out[(c, p)] = a + (h - math.floor(h)) * (b - a)
+    return out
+
+
 def numeric_summary(df: DataFrame, columns: list[str] = NUMERIC_COLUMNS) -> DataFrame:
     """Count, mean, sample deviation, min, exact quartiles and max per column (nulls skipped).
 
-    Quartiles are exact and interpolate linearly at position p*(count-1).
+    Quartiles are exact and interpolate linearly at position p*(count-1); they
+    come from ``exact_quantiles``, whose memory does not grow with the data.
     """
-    long = unpivot(df, columns, "double")
+    long = unpivot(df, columns, "double").where(F.col("value").isNotNull())
     v = F.col("value")
     stats = long.groupBy("column_name").agg(
         F.count(v).cast("long").alias("count"),
         F.avg(v).alias("mean"),
         F.stddev_samp(v).alias("stddev"),
         F.min(v).alias("min"),
-        F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"),
         F.max(v).alias("max"),
     )
-    return stats.select(
-        "column_name",
-        "count",
-        "mean",
-        F.when(F.col("count") >= 2, F.col("stddev")).alias("stddev"),
-        "min",
-        F.col("_q")[0].alias("q25"),
-        F.col("_q")[1].alias("q50"),
-        F.col("_q")[2].alias("q75"),
-        "max",
+    rows = {r["column_name"]: r for r in stats.collect()}
+    q = exact_quantiles(long, {c: (r["count"], r["min"], r["max"]) for c, r in rows.items()})
+    spark = df.sparkSession
+    out = []
+    for c in columns:
+        r = rows.get(c)
+        if r is None:
+            out.append((c, 0, None, None, None, None, None, None, None))
+            continue
+        sd = r["stddev"] if r["count"] >= 2 else None
+        out.append((c, r["count"], r["mean"], sd, r["min"], q[(c, 0.25)], q[(c, 0.5)], q[(c, 0.75)], r["max"]))
+    return spark.createDataFrame(
+        out,
+        "column_name string, count long, mean double, stddev double, min double, q25 double, q50 double, q75 double, max double",
     )
 
 

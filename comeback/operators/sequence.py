@@ -80,6 +80,7 @@ def with_sequence(
     time_col: str,
     tiebreak: list[Column],
     hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS,
+    hot_key_source: DataFrame | None = None,
 ) -> DataFrame:
     """Add the 1-based position and the previous and next row's time in each key's sequence.
 
@@ -87,10 +88,14 @@ def with_sequence(
     ``tiebreak`` orders rows that share a time. Keys must not be null. Adds the
     columns ``_seq_position``, ``_seq_prev_time`` and ``_seq_next_time``.
     ``hot_key_rows=None`` always uses the plain per-key window.
+    ``hot_key_source`` may name a cheaper relation with at least the rows of
+    ``df`` per key (for example the rows before copies were removed) on which
+    to count keys; it only decides which path a key takes.
     """
     if hot_key_rows is None:
         return _plain_sequence(df, keys, time_col, tiebreak)
-    flagged = df.join(F.broadcast(hot_keys(df, keys, hot_key_rows)), on=keys, how="left")
+    source = df if hot_key_source is None else hot_key_source
+    flagged = df.join(F.broadcast(hot_keys(source, keys, hot_key_rows)), on=keys, how="left")
     cold = flagged.where(F.col("_hot").isNull()).drop("_hot")
     hot = flagged.where(F.col("_hot").isNotNull()).drop("_hot")
     return _plain_sequence(cold, keys, time_col, tiebreak).unionByName(

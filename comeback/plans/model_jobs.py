@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+import warnings
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -248,12 +249,78 @@ def run_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every model in both failure-counting modes and both split kinds, with their metrics."""
     cells = []
     for count_failed in (False, True):
-        cells.append(runs.baseline_run(spark, tables_dir, count_failed).metrics)
-        cells.append(logistic_run(spark, tables_dir, count_failed).metrics)
-        for split_data in ("chronological", "normal"):
-            cells.append(boosted_classifier_run(spark, tables_dir, count_failed, split_data).metrics)
-            cells.append(boosted_regressor_run(spark, tables_dir, count_failed, split_data).metrics)
+        for model_name in MODEL_NAMES:
+            splits_for_model = ("chronological", "normal") if model_name.startswith("XGB") else ("chronological",)
+            for split_data in splits_for_model:
+                result = train_and_evaluate(spark, tables_dir, model_name, count_failed, split_data, balance=True)
+                cells.append(result.metrics)
     out = cells[0]
     for c in cells[1:]:
         out = out.unionByName(c)
     return out.select("model_name", "count_failed_orders", "split_data", "accuracy", "f1_0", "f1_1", "auc")
+
+
+# Figures published for the original boosted classifier (failed attempts not
+# counted, chronological split, balanced classes) on its own order data.
+PUBLISHED_METRICS = {
+    "accuracy": 0.7630881662481883,
+    "f1_0": 0.8438562879407585,
+    "f1_1": 0.5092271520154265,
+    "auc": 0.7453,
+}
+
+
+def reference_metric_parity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Published metrics of the default boosted run next to this run's metrics on the given tables.
+
+    The published figures were measured on order data that is not available
+    here, so the numbers cannot be reproduced; the table shows each metric,
+    the published value, the measured value and their difference.
+    """
+    result = boosted_classifier_run(spark, tables_dir)
+    measured = result.metrics.select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(name).alias("metric"),
+                        F.lit(value).alias("published"),
+                        F.col(name).cast("double").alias("measured"),
+                    )
+                    for name, value in PUBLISHED_METRICS.items()
+                ]
+            )
+        )
+    )
+    return measured.withColumn("difference", F.col("measured") - F.col("published"))
+
+
+MODEL_NAMES = ("Baseline", "LogisticRegression", "XGBClassifier", "XGBRegressor")
+DEFAULT_MODEL = "XGBClassifier"
+
+
+def train_and_evaluate(
+    spark: SparkSession,
+    tables_dir: str,
+    model_name: str = DEFAULT_MODEL,
+    count_failed: bool = False,
+    split_data: str = "chronological",
+    balance: bool = True,
+) -> runs.RunResult:
+    """Run one named model end to end: fit, score the labelled customers, evaluate, store.
+
+    An unknown model name falls back to the default model with a warning (and
+    keeps the requested balancing); an unknown split raises ``ValueError``.
+    """
+    if model_name not in MODEL_NAMES:
+        warnings.warn(f"unknown model {model_name!r}; running {DEFAULT_MODEL}", stacklevel=2)
+        model_name = DEFAULT_MODEL
+    if split_data not in ("chronological", "normal", "random"):
+        raise ValueError(f"unknown split {split_data!r}; use 'chronological' or 'normal'")
+    if model_name == "Baseline":
+        return runs.baseline_run(spark, tables_dir, count_failed)
+    if model_name == "LogisticRegression":
+        return logistic_run(spark, tables_dir, count_failed)
+    if model_name == "XGBClassifier":
+        return boosted_classifier_run(spark, tables_dir, count_failed, split_data, balance)
+    return boosted_regressor_run(spark, tables_dir, count_failed, split_data)

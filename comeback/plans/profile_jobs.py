@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comeback.operators import history, profiling
 from comeback.plans.sql_parts import gaps_counting_failed
+from comeback.sources import store
 from comeback.sources.readers import read_order_log
 
 _GAPS = gaps_counting_failed("order_log")
@@ -22,9 +25,20 @@ def profile_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.column_types(read_order_log(spark, tables_dir))
 
 
+def _numeric_columns(spark: SparkSession, gaps: DataFrame) -> DataFrame:
+    """The six numeric columns written once under the shared folder.
+
+    Exact quartiles take a few passes over these columns; reading a written
+    table replays a scan instead of the gaps computation.
+    """
+    path = f"{store.store_folder(spark, 'work')}/profile-{uuid.uuid4().hex}"
+    gaps.select(*profiling.NUMERIC_COLUMNS).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def profile_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count, mean, sample deviation, min, quartiles and max of the six numeric columns."""
-    return profiling.numeric_summary(_profiled(spark, tables_dir))
+    return profiling.numeric_summary(_numeric_columns(spark, _profiled(spark, tables_dir)))
 
 
 def _numeric_sql() -> str:
@@ -164,7 +178,7 @@ def profile_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.concat(F.lit("non_null:"), F.col("data_type")).alias("item"),
         F.col("non_null").cast("double").alias("value"),
     )
-    numeric = profiling.numeric_summary(gaps)
+    numeric = profiling.numeric_summary(_numeric_columns(spark, gaps))
     stats = numeric.select(
         F.lit("numeric").alias("section"),
         "column_name",

@@ -293,6 +293,7 @@ def refresh_by_customer(
     file_glob: str = "order_feed*.parquet",
     root: str | None = None,
     max_files: int | None = None,
+    seed: DataFrame | None = None,
 ) -> tuple[str, DataFrame]:
     """Recompute ``compute`` for the customers each batch touches; return (folder, seed rows).
 
@@ -314,7 +315,7 @@ def refresh_by_customer(
         write_batch(compute(affected), rows_path, batch_id)
 
     run_stream(read_feed_stream(spark, feed_dir, file_glob, max_files), f"{folder}/_checkpoint", handle)
-    return folder, compute(log.select(*ORDER_COLUMNS))
+    return folder, (seed if seed is not None else compute(log.select(*ORDER_COLUMNS)))
 
 
 def merged_customer_rows(spark: SparkSession, folder: str, seed: DataFrame) -> DataFrame:
@@ -336,23 +337,34 @@ def streaming_gaps(spark: SparkSession, log: DataFrame, feed_dir: str, **kw) ->
     return merged_customer_rows(spark, folder, seed).select(*seed.columns)
 
 
-def incremental_features(spark: SparkSession, log: DataFrame, feed_dir: str, start_date: str = DEFAULT_START_DATE, **kw) -> DataFrame:
+def incremental_features(
+    spark: SparkSession,
+    log: DataFrame,
+    feed_dir: str,
+    start_date: str = DEFAULT_START_DATE,
+    stored: DataFrame | None = None,
+    stored_vocabulary: feats.Vocabulary | None = None,
+    **kw,
+) -> DataFrame:
     """The default feature table over log and feed, refreshed for customers with new events.
 
-    Touched customers' rows are recomputed with a vocabulary fitted on their
-    own rows; the merged table gets one indicator per code value seen on any
-    kept row of log or feed, so a value first seen in the feed adds a column,
-    0 on older rows.
+    ``stored`` is the feature table already built from the log (built here when
+    absent). Touched customers' rows are recomputed with a vocabulary fitted on
+    their own rows; the merged table gets one indicator per code value seen on
+    any dated row of log or feed, so a value first seen in the feed adds a
+    column, 0 on older rows.
     """
 
     def compute(rows: DataFrame) -> DataFrame:
         return feats.engineer_features(rows, count_failed=False, start_date=start_date)[0]
 
-    folder, seed = refresh_by_customer(spark, "features", log, feed_dir, compute, **kw)
+    if stored is None:
+        stored, stored_vocabulary = feats.engineer_features(log, count_failed=False, start_date=start_date)
+    folder, seed = refresh_by_customer(spark, "features", log, feed_dir, compute, seed=stored, **kw)
     merged = merged_customer_rows(spark, folder, seed)
     everything = log.select(*ORDER_COLUMNS).unionByName(landed_events(spark, folder).select(*ORDER_COLUMNS))
-    vocab = feats.fit_vocabulary(drop_duplicate_orders(filter_start_date(everything, start_date)))
-    seed_vocab = set(feats.fit_vocabulary(drop_duplicate_orders(filter_start_date(log.select(*ORDER_COLUMNS), start_date))).feature_names())
+    vocab = feats.fit_vocabulary(filter_start_date(everything, start_date))
+    seed_vocab = set((stored_vocabulary or feats.Vocabulary()).feature_names())
     fixed = [c for c in seed.columns if c not in seed_vocab]
     indicators = [
         (F.coalesce(F.col(n), F.lit(0)) if n in merged.columns else F.lit(0)).cast("int").alias(n)

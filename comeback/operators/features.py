@@ -104,14 +104,19 @@ def indicator_columns(vocabulary: Vocabulary) -> list:
     ]
 
 
-def feature_projection(gaps: DataFrame, vocabulary: Vocabulary, count_failed: bool) -> DataFrame:
-    """Gaps table to feature table: calendar and cyclic parts, indicators, raw columns dropped."""
+def feature_projection(gaps: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Gaps table to feature table: calendar and cyclic parts, indicators, raw columns dropped.
+
+    The failure flag stays; the mode that links successful attempts only drops
+    it together with the failed rows afterwards.
+    """
     cal = calendar_columns(F.col("order_date"))
     cyc = cyclic_columns(F.col("order_hour"), cal["day_of_month"], cal["day_of_week"], cal["month"])
-    fixed = ["customer_id", "order_time", "customer_order_rank"]
-    if count_failed:
-        fixed.append("is_failed")
-    fixed += [
+    fixed = [
+        "customer_id",
+        "order_time",
+        "customer_order_rank",
+        "is_failed",
         "voucher_amount",
         "delivery_fee",
         "amount_paid",
@@ -147,7 +152,7 @@ def engineer_features(
     gaps = order_gaps(
         kept, count_failed=count_failed, horizon_hours=horizon_hours, hot_key_rows=hot_key_rows, hot_key_source=dated
     )
-    table = feature_projection(gaps, vocab, count_failed=True)
+    table = feature_projection(gaps, vocab)
     if not count_failed:
         table = table.where(F.col("is_failed") == 0).drop("is_failed")
     return table, vocab

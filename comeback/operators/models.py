@@ -38,6 +38,8 @@ MAX_ROUNDS = 100
 TREE_DEPTH = 6
 STEP_SIZE = 0.3
 PATIENCE = 20
+# The first fit covers a best round up to this number: patience + slack rounds.
+FIRST_FIT_SLACK = 10
 # Inverse regularisation strengths: ten values log-spaced from 1e-4 to 1e4.
 C_GRID = [10.0 ** (-4 + 8 * i / 9) for i in range(10)]
 
@@ -118,8 +120,8 @@ def fit_boosted(
     """Fit boosted trees on ``train`` with rounds chosen on ``valid`` by the patience rule.
 
     Boosting without subsampling is deterministic, so a fit with m rounds is
-    the first m trees of any longer fit. The fit starts with ``patience + 1``
-    rounds and is redone with more rounds only while the rule has not stopped:
+    the first m trees of any longer fit. The fit starts with ``patience + 10``
+    rounds (enough when the best round is among the first ten) and is redone with more rounds only while the rule has not stopped:
     best + patience once the loss has turned, double while it still falls at
     the last round (never beyond ``max_rounds``); per-round losses on both parts
     come from ``evaluateEachIteration`` (mean log-loss for the classifier,
@@ -139,7 +141,7 @@ def fit_boosted(
             return [x / 2.0 for x in model.evaluateEachIteration(data)]
         return list(model.evaluateEachIteration(data, "squared"))
 
-    rounds = min(max_rounds, patience + 1)
+    rounds = min(max_rounds, patience + FIRST_FIT_SLACK)
     while True:
         full = _boosted(kind, rounds, weighted, seed, label).fit(train_v)
         valid_loss = losses(full, valid_v)

@@ -29,36 +29,53 @@ def validation_size(n: int, fraction: float) -> int:
     return int(math.ceil(round(x, 9)))
 
 
+def _first_reaching(counts: DataFrame, order_col: str, need: int) -> tuple[object, int] | None:
+    """The first value of ``order_col`` whose running count reaches ``need``, and the rows still needed there.
+
+    ``counts`` has one row per distinct value with its row count ``_n``; the
+    unpartitioned window runs over that summary, never over the rows.
+    """
+    running = Window.orderBy(order_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cum = counts.withColumn("_cum", F.sum("_n").over(running))
+    hit = cum.where(F.col("_cum") >= need).orderBy(order_col).limit(1).collect()
+    if not hit:
+        return None
+    row = hit[0]
+    return row[order_col], int(need - (row["_cum"] - row["_n"]))
+
+
 def split_chronological(
     df: DataFrame,
     fraction: float = 0.2,
     time_col: str = "order_time",
-    tie_cols: tuple[str, ...] = ("customer_id", "customer_order_rank"),
+    customer_col: str = "customer_id",
+    rank_col: str = "customer_order_rank",
 ) -> DataFrame:
-    """The earliest ``round(n*(1-f))`` rows by (time, ties) train; the rest validate.
+    """The earliest ``round(n*(1-f))`` rows by (time, customer, rank) train; the rest validate.
 
-    The per-hour count table is bounded by the number of distinct times, not by
-    the number of rows; only the boundary hour is ranked row by row.
+    The cut is found in three narrowing steps, each over a small summary: rows
+    per time, then rows per customer within the boundary time, then the rank
+    order within the boundary customer at that time. Only that last group,
+    one customer's attempts in one hour, is ranked row by row.
     """
     per_time = df.groupBy(time_col).agg(F.count(F.lit(1)).alias("_n"))
-    running = Window.orderBy(time_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = per_time.withColumn("_cum", F.sum("_n").over(running))
-    total = cum.agg(F.coalesce(F.max("_cum"), F.lit(0))).first()[0]
-    n_train = train_size(int(total), fraction)
-    boundary = cum.where(F.col("_cum") >= n_train).orderBy(time_col).limit(1).collect()
-    if n_train == 0 or not boundary:
-        flag = F.lit(n_train == 0 and total > 0)
-        return df.withColumn(SPLIT_COL, flag if n_train == 0 else F.lit(False))
-    b_time, b_n, b_cum = boundary[0][time_col], boundary[0]["_n"], boundary[0]["_cum"]
-    need = n_train - (b_cum - b_n)
-    t = F.col(time_col)
-    inside = df.where(t == F.lit(b_time))
-    ranked = inside.withColumn(
-        "_r", F.row_number().over(Window.partitionBy(time_col).orderBy(*[F.col(c).asc_nulls_last() for c in tie_cols]))
+    total = int(per_time.agg(F.coalesce(F.sum("_n"), F.lit(0))).first()[0])
+    n_train = train_size(total, fraction)
+    if n_train == 0:
+        return df.withColumn(SPLIT_COL, F.lit(True))
+    b_time, need_time = _first_reaching(per_time, time_col, n_train)
+    t, c = F.col(time_col), F.col(customer_col)
+    in_time = df.where(t.eqNullSafe(F.lit(b_time)))
+    per_customer = in_time.groupBy(customer_col).agg(F.count(F.lit(1)).alias("_n"))
+    b_cust, need_cust = _first_reaching(per_customer, customer_col, need_time)
+    boundary = in_time.where(c.eqNullSafe(F.lit(b_cust)))
+    ranked = boundary.withColumn(
+        SPLIT_COL, F.row_number().over(Window.partitionBy(customer_col).orderBy(F.col(rank_col).asc_nulls_last())) > need_cust
     )
-    boundary_rows = ranked.withColumn(SPLIT_COL, F.col("_r") > need).drop("_r")
-    others = df.where(t != F.lit(b_time)).withColumn(SPLIT_COL, t > F.lit(b_time))
-    return others.unionByName(boundary_rows)
+    at_boundary = t.eqNullSafe(F.lit(b_time)) & c.eqNullSafe(F.lit(b_cust))
+    later = (t > F.lit(b_time)) | (t.eqNullSafe(F.lit(b_time)) & (c > F.lit(b_cust)))
+    others = df.where(~at_boundary).withColumn(SPLIT_COL, F.coalesce(later, F.lit(False)))
+    return others.unionByName(ranked)
 
 
 def _row_hash(df: DataFrame, seed: int) -> F.Column:

@@ -19,14 +19,8 @@ from comeback.sources.readers import read_customer_labels
 
 
 def _scratch_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` under the shared folder and read it back, cutting its lineage.
-
-    Training scans its input many times; reading a written table replays a
-    Parquet scan instead of the feature pipeline, and survives executor loss.
-    """
-    path = f"{store.store_folder(spark, 'work')}/{name}-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    """Training and scoring results are read several times; write them once."""
+    return store.write_scratch(spark, df, name)
 
 
 @dataclass

@@ -18,6 +18,7 @@ from comeback.operators import evaluation as ev
 from comeback.operators import features as feats
 from comeback.plans import evaluation_jobs, feature_jobs
 from comeback.session import new_run_id
+from comeback.sources import store
 from comeback.sources.readers import read_customer_labels
 
 
@@ -66,7 +67,7 @@ def baseline_run(
     """The rule-baseline run: a return is predicted when the latest kept order is not the first."""
     table, _ = feature_jobs.materialize(spark, tables_dir, count_failed=count_failed, store_root=store_root)
     scoring = feats.scoring_set(read_customer_labels(spark, tables_dir), table)
-    predictions = feature_jobs.baseline_predictions(scoring)
+    predictions = store.write_scratch(spark, feature_jobs.baseline_predictions(scoring), "baseline-scores", store_root)
     run_id = new_run_id()
     metrics = record_run(spark, run_id, predictions, "Baseline", count_failed, "none", False, store_root)
     return RunResult(run_id, predictions, metrics)

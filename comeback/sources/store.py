@@ -89,6 +89,18 @@ def commit_build(spark: SparkSession, catalog_dir: str, table_key: str, params:
     spark.createDataFrame(row, CATALOG_SCHEMA).coalesce(1).write.mode("append").json(catalog_dir)
 
 
+def write_scratch(spark: SparkSession, df: DataFrame, name: str, root: str | None = None) -> DataFrame:
+    """Write ``df`` under the shared folder and read it back, cutting its lineage.
+
+    Used where a result feeds several actions (evaluation, storage, training
+    passes): each then replays a Parquet scan instead of the plan that made it,
+    and the written table survives the loss of an executor.
+    """
+    path = f"{store_folder(spark, 'work', root)}/{name}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def new_build_path(folder: str, table_key: str) -> str:
     return f"{folder}/{table_key}/build-{uuid.uuid4().hex}"
 

@@ -1,5 +1,8 @@
 """Physical plans: built-in expressions only, no join in the gaps window, no single-partition steps."""
 
+import contextlib
+import io
+
 from comeback.operators import features as feats
 from comeback.operators import history
 from comeback.sources.readers import read_customer_labels, read_order_log
@@ -8,8 +11,11 @@ from tests.compare import data_dir
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
 
 
-def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+def _plan(df, mode: str = "simple") -> str:
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode)
+    return out.getvalue()
 
 
 def test_gaps_plain_plan_is_one_window_without_join(spark, data_root):
@@ -29,7 +35,10 @@ def test_feature_and_scoring_plans(spark, data_root):
         plan = _plan(df)
         assert not any(node in plan for node in PYTHON_NODES)
         assert "SinglePartition" not in plan
-    formatted = table._jdf.queryExecution().explainString(
-        spark._jvm.org.apache.spark.sql.execution.FormattedMode$.MODULE$
-    )
-    assert "PushedFilters: [IsNotNull(order_date), GreaterThanOrEqual(order_date,2015-03-01)]" in formatted
+    formatted = _plan(table, "formatted")
+    pushed = [line for line in formatted.splitlines() if line.startswith("PushedFilters")]
+    assert pushed and all("GreaterThanOrEqual(order_date,2015-03-01)" in line for line in pushed)
+    # Only successful attempts are linked, so the failure filter reaches the scan too.
+    assert all("EqualTo(is_failed,0)" in line for line in pushed)
+    schemas = [line for line in formatted.splitlines() if line.startswith("ReadSchema")]
+    assert "ReadSchema: struct<customer_id:string,order_date:date,is_failed:int>" in schemas

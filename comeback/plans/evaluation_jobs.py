@@ -177,8 +177,8 @@ FROM m JOIN model_runs r ON r.run_id = m.run_id WHERE r.status = 'FINISHED' AND
 
 def store_evaluation(spark: SparkSession, predictions: DataFrame, root: str | None = None) -> tuple[str, str]:
     """Write per-run confusion matrices and reports; rewriting a run replaces its rows."""
-    base = (root or store.storage_root(spark)).rstrip("/")
-    cm_path, report_path = f"{base}/confusion_matrices", f"{base}/classification_reports"
+    cm_path = store.store_folder(spark, "confusion_matrices", root)
+    report_path = store.store_folder(spark, "classification_reports", root)
     store.replace_partitions(ev.confusion_matrix(predictions), cm_path)
     store.replace_partitions(ev.classification_report(predictions), report_path)
     return cm_path, report_path

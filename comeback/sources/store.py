@@ -57,8 +57,13 @@ def code_version() -> str:
 _CODE_VERSION: str | None = None
 
 
+# Everything the library stores lives under this folder of the shared folder.
+NAMESPACE = "comeback"
+
+
 def store_folder(spark: SparkSession, name: str, root: str | None = None) -> str:
-    return f"{(root or storage_root(spark)).rstrip('/')}/{name}"
+    """Folder ``name`` for stored tables: under ``root`` if given, else the shared folder."""
+    return f"{(root or storage_root(spark)).rstrip('/')}/{NAMESPACE}/{name}"
 
 
 def params_key(params: dict) -> str:

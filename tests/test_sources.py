@@ -42,3 +42,54 @@ def test_feature_store_reuses_only_committed_builds(spark, data_root):
     assert rebuilt.inputFiles() != first.inputFiles()
     assert dict(rebuilt.dtypes)["order_time"] == "timestamp_ntz"
     assert rebuilt.where(F.col("time_since_last_order").isNull()).count() > 0
+
+
+def test_ingest_rules_account_for_every_row(spark, data_root):
+    from comeback.sources.ingest import order_reject_reason, split_by_rules
+
+    # Made-up broken rows next to the real ones.
+    log = read_order_log(spark, data_dir("odd"))
+    broken = spark.createDataFrame(
+        [
+            ("", None, 3, 1, 0, 0.0, 0.0, 1.0, 1, 1, 1, 1, 1),
+            ("x", None, 25, None, 1, 0.0, 0.0, 1.0, 1, 1, 1, 1, 1),
+            ("y", None, 5, None, 0, 0.0, 0.0, 1.0, 1, 1, 1, 1, 1),
+            ("z", None, 5, 0, 0, 0.0, 0.0, 1.0, 1, 1, 1, 1, 1),
+            ("w", None, 5, 2, 1, 0.0, 0.0, 1.0, 1, 1, 1, 1, 1),
+        ],
+        ORDER_LOG_SCHEMA,
+    ).withColumn("order_date", F.lit("2016-01-01").cast("date"))
+    rows = log.unionByName(broken)
+    accepted, rejected = split_by_rules(rows, order_reject_reason())
+    assert accepted.count() + rejected.count() == rows.count()
+    assert rejected.where(F.col("customer_id").isin("", "x", "y", "z", "w")).count() == 5
+    assert rejected.where(F.col("reject_reason").isNull()).count() == 0
+
+
+def test_feed_ingest_law_across_batches(spark, data_root):
+    import pyarrow.parquet as pq
+
+    from comeback.streaming import feed
+
+    table = pq.read_table(os.path.join(data_dir("odd"), "order_feed.parquet")).sort_by("received_at")
+    folder = tempfile.mkdtemp(prefix="feed-")
+    half = table.num_rows // 2
+    pq.write_table(table.slice(0, half), os.path.join(folder, "order_feed_0.parquet"))
+    pq.write_table(table.slice(half), os.path.join(folder, "order_feed_1.parquet"))
+    out = feed.ingest_feed(spark, folder, root=tempfile.mkdtemp(prefix="ing-"), max_files=1)
+    accepted = feed.read_batches(spark, f"{out}/accepted").count()
+    rejected_df = feed.read_batches(spark, f"{out}/rejected")
+    rejected = rejected_df.count() if rejected_df is not None else 0
+    assert accepted + rejected == table.num_rows
+
+
+def test_labels_with_conflicts_are_rejected(spark):
+    from comeback.sources.ingest import ingest_labels
+
+    labels = spark.createDataFrame(
+        [("a", 1), ("a", 1), ("b", 0), ("b", 1), ("", 0), ("c", 2), ("d", 0)],
+        "customer_id string, is_returning_customer int",
+    )
+    accepted, rejected = ingest_labels(labels)
+    assert sorted(tuple(r) for r in accepted.collect()) == [("a", 1), ("d", 0)]
+    assert rejected.where(F.col("customer_id") == "b").count() == 2

@@ -176,6 +176,28 @@ def internal_nodes(model: PipelineModel) -> int:
     return sum((t.numNodes - 1) // 2 for t in model.stages[-1].trees)
 
 
+def _bytes(text: str) -> int:
+    units = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
+    text = text.strip().lower().rstrip("b")
+    return int(float(text[:-1]) * units[text[-1]]) if text and text[-1] in units else int(text or 0)
+
+
+def fit_concurrency(spark, rows: int, width: int, share: float = 0.3, cap: int = 50) -> int:
+    """How many model fits may run at once: each holds its own blocked copy of its rows.
+
+    The budget is a share of the memory Spark may use for it (the driver in
+    local mode, all executors otherwise), divided by one copy's size.
+    """
+    conf = spark.sparkContext.getConf()
+    if (spark.sparkContext.master or "").startswith("local"):
+        memory = _bytes(conf.get("spark.driver.memory", "1g"))
+    else:
+        per_executor = _bytes(conf.get("spark.executor.memory", "1g"))
+        memory = per_executor * max(1, int(conf.get("spark.executor.instances", "1")))
+    per_fit = max(1, rows * (width + 2) * 8 * 2)
+    return max(2, min(cap, int(memory * share // per_fit)))
+
+
 @dataclass
 class LogisticFit:
     model: PipelineModel
@@ -189,7 +211,7 @@ def fit_logistic_cv(
     fold_col: str = "fold",
     folds: int = 5,
     c_values: list[float] | None = None,
-    parallelism: int = 10,
+    parallelism: int | None = None,
     max_iter: int = 100,
     tol: float = 1e-4,
 ) -> LogisticFit:
@@ -229,6 +251,8 @@ def fit_logistic_cv(
         return ci, k, float(hit or 0.0)
 
     tasks = [(ci, k) for ci in range(len(grid_c)) for k in range(folds)]
+    if parallelism is None:
+        parallelism = fit_concurrency(table.sparkSession, n, len(features))
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tasks)))) as pool:
         results = list(pool.map(fold_accuracy, tasks))
     for train in trains:

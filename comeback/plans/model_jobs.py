@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import uuid
 import warnings
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -241,13 +242,18 @@ def new_id() -> str:
 
 def run_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every model in both failure-counting modes and both split kinds, with their metrics."""
-    cells = []
-    for count_failed in (False, True):
-        for model_name in MODEL_NAMES:
-            splits_for_model = ("chronological", "normal") if model_name.startswith("XGB") else ("chronological",)
-            for split_data in splits_for_model:
-                result = train_and_evaluate(spark, tables_dir, model_name, count_failed, split_data, balance=True)
-                cells.append(result.metrics)
+    grid = [
+        (model_name, count_failed, split_data)
+        for count_failed in (False, True)
+        for model_name in MODEL_NAMES
+        for split_data in (("chronological", "normal") if model_name.startswith("XGB") else ("chronological",))
+    ]
+    # Cells are independent runs made of many small Spark jobs; a few run at once.
+    with ThreadPoolExecutor(max_workers=GRID_CONCURRENCY) as pool:
+        results = list(
+            pool.map(lambda cell: train_and_evaluate(spark, tables_dir, cell[0], cell[1], cell[2], balance=True), grid)
+        )
+    cells = [r.metrics for r in results]
     out = cells[0]
     for c in cells[1:]:
         out = out.unionByName(c)
@@ -290,6 +296,7 @@ def reference_metric_parity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 MODEL_NAMES = ("Baseline", "LogisticRegression", "XGBClassifier", "XGBRegressor")
+GRID_CONCURRENCY = 4
 DEFAULT_MODEL = "XGBClassifier"
 
 

@@ -16,6 +16,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import json
+import threading
 import uuid
 from pathlib import Path
 
@@ -57,6 +58,11 @@ def code_version() -> str:
 _CODE_VERSION: str | None = None
 
 
+# Writes into shared tables (appends and partition replacements) from several
+# threads of one application are serialised; they would otherwise share the
+# output committer's temporary folder.
+SHARED_WRITE_LOCK = threading.RLock()
+
 # Everything the library stores lives under this folder of the shared folder.
 NAMESPACE = "comeback"
 
@@ -91,7 +97,8 @@ def commit_build(spark: SparkSession, catalog_dir: str, table_key: str, params:
     """Append the catalog entry that makes a finished build visible."""
     now = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%S.%fZ")
     row = [(table_key, json.dumps(params, sort_keys=True, default=str), path, json.dumps(vocabulary), now)]
-    spark.createDataFrame(row, CATALOG_SCHEMA).coalesce(1).write.mode("append").json(catalog_dir)
+    with SHARED_WRITE_LOCK:
+        spark.createDataFrame(row, CATALOG_SCHEMA).coalesce(1).write.mode("append").json(catalog_dir)
 
 
 def write_scratch(spark: SparkSession, df: DataFrame, name: str, root: str | None = None) -> DataFrame:
@@ -112,13 +119,14 @@ def new_build_path(folder: str, table_key: str) -> str:
 
 def replace_partitions(df: DataFrame, path: str, partition_col: str = "run_id") -> None:
     """Write ``df`` partitioned by ``partition_col``, replacing only the partitions it holds."""
-    (
-        df.repartition(partition_col)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
+    with SHARED_WRITE_LOCK:
+        (
+            df.repartition(partition_col)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(partition_col)
+            .parquet(path)
+        )
 
 
 def read_partitioned(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:

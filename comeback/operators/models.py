@@ -182,7 +182,7 @@ def _bytes(text: str) -> int:
     return int(float(text[:-1]) * units[text[-1]]) if text and text[-1] in units else int(text or 0)
 
 
-def fit_concurrency(spark, rows: int, width: int, share: float = 0.3, cap: int = 50) -> int:
+def fit_concurrency(spark, rows: int, width: int, share: float = 0.3, cap: int = 10) -> int:
     """How many model fits may run at once: each holds its own blocked copy of its rows.
 
     The budget is a share of the memory Spark may use for it (the driver in

@@ -22,6 +22,9 @@ from pyspark.sql import functions as F
 # of a narrow order row sort comfortably inside one task.
 DEFAULT_HOT_KEY_ROWS = 10_000_000
 
+# Up to this many hot keys are split off with a literal filter instead of a join.
+MAX_LITERAL_KEYS = 64
+
 POSITION = "_seq_position"
 PREV_TIME = "_seq_prev_time"
 NEXT_TIME = "_seq_next_time"
@@ -91,13 +94,33 @@ def with_sequence(
     ``hot_key_source`` may name a cheaper relation with at least the rows of
     ``df`` per key (for example the rows before copies were removed) on which
     to count keys; it only decides which path a key takes.
+
+    The hot keys are counted first (one small job over the key columns). With
+    none, the plan is the plain window alone; with a few, they are split off by
+    a literal filter; with many (at most rows / ``hot_key_rows``), by a
+    broadcast join.
     """
     if hot_key_rows is None:
         return _plain_sequence(df, keys, time_col, tiebreak)
     source = df if hot_key_source is None else hot_key_source
-    flagged = df.join(F.broadcast(hot_keys(source, keys, hot_key_rows)), on=keys, how="left")
-    cold = flagged.where(F.col("_hot").isNull()).drop("_hot")
-    hot = flagged.where(F.col("_hot").isNotNull()).drop("_hot")
+    hot = hot_keys(source, keys, hot_key_rows)
+    found = hot.select(*keys).limit(MAX_LITERAL_KEYS + 1).collect()
+    if not found:
+        return _plain_sequence(df, keys, time_col, tiebreak)
+    if len(found) <= MAX_LITERAL_KEYS:
+        is_hot = None
+        for row in found:
+            match = None
+            for k in keys:
+                eq = F.col(k) == F.lit(row[k])
+                match = eq if match is None else (match & eq)
+            is_hot = match if is_hot is None else (is_hot | match)
+        cold = df.where(~is_hot)
+        hot_rows = df.where(is_hot)
+    else:
+        flagged = df.join(F.broadcast(hot), on=keys, how="left")
+        cold = flagged.where(F.col("_hot").isNull()).drop("_hot")
+        hot_rows = flagged.where(F.col("_hot").isNotNull()).drop("_hot")
     return _plain_sequence(cold, keys, time_col, tiebreak).unionByName(
-        _bucketed_sequence(hot, keys, time_col, tiebreak)
+        _bucketed_sequence(hot_rows, keys, time_col, tiebreak)
     )

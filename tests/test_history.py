@@ -101,11 +101,16 @@ def test_edge_cases_successful_only(spark):
 
 
 @pytest.mark.parametrize("count_failed", [True, False])
-def test_hot_key_split_gives_same_rows(spark, data_root, count_failed):
-    """Splitting busy customers by hour changes where work runs, not the result."""
+@pytest.mark.parametrize("threshold", [3, 40, 10**9])
+def test_hot_key_split_gives_same_rows(spark, data_root, count_failed, threshold):
+    """Splitting busy customers by hour changes where work runs, not the result.
+
+    A low threshold makes many customers hot (broadcast join path), a middle
+    one a few (literal filter path), a huge one none (plain window).
+    """
     log = read_order_log(spark, data_dir("odd"))
     plain = history.order_gaps(log, count_failed=count_failed, hot_key_rows=None).collect()
-    split = history.order_gaps(log, count_failed=count_failed, hot_key_rows=3).collect()
+    split = history.order_gaps(log, count_failed=count_failed, hot_key_rows=threshold).collect()
     assert normalised(plain) == normalised(split)
 
 

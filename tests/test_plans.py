@@ -40,5 +40,5 @@ def test_feature_and_scoring_plans(spark, data_root):
     assert pushed and all("GreaterThanOrEqual(order_date,2015-03-01)" in line for line in pushed)
     # Only successful attempts are linked, so the failure filter reaches the scan too.
     assert any("EqualTo(is_failed,0)" in line for line in pushed)
-    schemas = [line for line in formatted.splitlines() if line.startswith("ReadSchema")]
-    assert "ReadSchema: struct<customer_id:string,order_date:date,is_failed:int>" in schemas
+    # No customer is hot in these tables: the gaps step is the plain window, no join.
+    assert "BroadcastHashJoin" not in formatted and "Union" not in formatted

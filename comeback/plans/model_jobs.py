@@ -270,7 +270,7 @@ PUBLISHED_METRICS = {
 }
 
 
-def reference_metric_parity(spark: SparkSession, tables_dir: str) -> DataFrame:
+def published_metric_parity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Published metrics of the default boosted run next to this run's metrics on the given tables.
 
     The published figures were measured on order data that is not available

@@ -1,4 +1,4 @@
-"""Shared pieces of the reference SQL statements (DuckDB dialect)."""
+"""Shared pieces of the SQL statements that state job results (DuckDB dialect)."""
 
 # Whole hours since 1970-01-01 of an attempt's date and hour.
 HOUR_INDEX = "((order_date - DATE '1970-01-01') * 24 + order_hour)"

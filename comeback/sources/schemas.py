@@ -1,7 +1,7 @@
 """Declared schemas of the input tables.
 
 Inputs are always read under these schemas, never inferred, so a file whose
-columns drift from the contract fails loudly instead of changing types.
+columns drift from these declarations fails loudly instead of changing types.
 """
 
 from __future__ import annotations

@@ -7,6 +7,7 @@ time zone nor daylight-saving changes can move a gap across the horizon edge.
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 from pyspark.sql import Column
@@ -37,6 +38,17 @@ def hour_index(date_col: str | Column = "order_date", hour_col: str | Column = "
     return days * HOURS_PER_DAY + hour_c.cast("long")
 
 
+def ntz_literal(value) -> Column:
+    """A wall-clock value collected from a ``timestamp_ntz`` column, as a literal again.
+
+    ``F.lit`` of a Python datetime makes a zoned timestamp; going through text
+    keeps the wall clock whatever the session zone.
+    """
+    if isinstance(value, dt.datetime):
+        return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+    return F.lit(value)
+
+
 def epoch_micros(ts: str | Column) -> Column:
     """Microseconds since 1970-01-01 00:00 of a ``timestamp_ntz`` value.
 

@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from comeback.functions.time import ntz_literal
+
 # Keys with at least this many rows are split by time bucket. Ten million rows
 # of a narrow order row sort comfortably inside one task.
 DEFAULT_HOT_KEY_ROWS = 10_000_000
@@ -112,7 +114,7 @@ def with_sequence(
         for row in found:
             match = None
             for k in keys:
-                eq = F.col(k) == F.lit(row[k])
+                eq = F.col(k) == ntz_literal(row[k])
                 match = eq if match is None else (match & eq)
             is_hot = match if is_hot is None else (is_hot | match)
         cold = df.where(~is_hot)

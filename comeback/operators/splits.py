@@ -13,6 +13,8 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from comeback.functions.time import ntz_literal
+
 SPLIT_COL = "is_validation"
 # Hash buckets for random splits: the boundary bucket holds about n / 65536 rows.
 HASH_BUCKET_BITS = 16
@@ -65,15 +67,17 @@ def split_chronological(
         return df.withColumn(SPLIT_COL, F.lit(True))
     b_time, need_time = _first_reaching(per_time, time_col, n_train)
     t, c = F.col(time_col), F.col(customer_col)
-    in_time = df.where(t.eqNullSafe(F.lit(b_time)))
+    time_lit = ntz_literal(b_time)
+    in_time = df.where(t.eqNullSafe(time_lit))
     per_customer = in_time.groupBy(customer_col).agg(F.count(F.lit(1)).alias("_n"))
     b_cust, need_cust = _first_reaching(per_customer, customer_col, need_time)
-    boundary = in_time.where(c.eqNullSafe(F.lit(b_cust)))
+    cust_lit = ntz_literal(b_cust)
+    boundary = in_time.where(c.eqNullSafe(cust_lit))
     ranked = boundary.withColumn(
         SPLIT_COL, F.row_number().over(Window.partitionBy(customer_col).orderBy(F.col(rank_col).asc_nulls_last())) > need_cust
     )
-    at_boundary = t.eqNullSafe(F.lit(b_time)) & c.eqNullSafe(F.lit(b_cust))
-    later = (t > F.lit(b_time)) | (t.eqNullSafe(F.lit(b_time)) & (c > F.lit(b_cust)))
+    at_boundary = t.eqNullSafe(time_lit) & c.eqNullSafe(cust_lit)
+    later = (t > time_lit) | (t.eqNullSafe(time_lit) & (c > cust_lit))
     others = df.where(~at_boundary).withColumn(SPLIT_COL, F.coalesce(later, F.lit(False)))
     return others.unionByName(ranked)
 

@@ -8,7 +8,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from comeback.functions.time import add_hours, round_to_midnight
+from comeback.functions.time import add_hours, ntz_literal, round_to_midnight
 from comeback.operators import features as feats
 from comeback.operators import splits
 from comeback.operators.cleaning import DEFAULT_START_DATE
@@ -407,7 +407,7 @@ def label_by_horizon(predicted: DataFrame, end: DataFrame) -> DataFrame:
     return predicted.select(
         "customer_id",
         "is_returning_customer",
-        F.when(F.col("predicted_order_time") <= F.lit(end_date), 1).otherwise(0).cast("int").alias("prediction"),
+        F.when(F.col("predicted_order_time") <= ntz_literal(end_date), 1).otherwise(0).cast("int").alias("prediction"),
         F.lit(None).cast("double").alias("score"),
     )
 

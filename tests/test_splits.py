@@ -3,6 +3,7 @@
 import datetime as dt
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from comeback.operators import splits
@@ -23,8 +24,14 @@ def test_chronological_half_to_even(spark):
         assert out.count() == n
 
 
-def test_chronological_training_precedes_validation(spark):
-    out = splits.split_chronological(_table(spark, 200), fraction=0.2)
+@pytest.mark.parametrize("zone", ["UTC", "Europe/Berlin", "America/New_York"])
+def test_chronological_training_precedes_validation(spark, zone):
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        out = splits.split_chronological(_table(spark, 200), fraction=0.2).cache()
+        out.count()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
     latest_train = out.where(~F.col("is_validation")).agg(F.max("order_time")).first()[0]
     earliest_valid = out.where(F.col("is_validation")).agg(F.min("order_time")).first()[0]
     assert latest_train <= earliest_valid

@@ -72,3 +72,24 @@ def test_single_class_run_has_no_auc(spark):
     preds = spark.createDataFrame(rows, "run_id string, customer_id string, is_returning_customer int, prediction int, score double")
     assert ev.roc_auc(preds).first()["auc"] is None
     assert ev.roc_curve(preds).count() == 0
+
+
+def test_stored_evaluation_replaces_only_rewritten_runs(spark):
+    import tempfile
+
+    from comeback.plans import evaluation_jobs
+
+    root = tempfile.mkdtemp(prefix="eval-")
+    schema = "run_id string, customer_id string, is_returning_customer int, prediction int, score double"
+    first = spark.createDataFrame([("a", "x", 1, 1, None), ("b", "y", 0, 1, None)], schema)
+    cm_path, report_path = evaluation_jobs.store_evaluation(spark, first, root)
+    again = spark.createDataFrame([("a", "x", 1, 0, None)], schema)
+    evaluation_jobs.store_evaluation(spark, again, root)
+    cm = {
+        (r["run_id"], r["true_class"], r["predicted_class"]): r["rows"]
+        for r in spark.read.parquet(cm_path).collect()
+    }
+    assert cm[("a", 1, 0)] == 1 and cm[("a", 1, 1)] == 0
+    assert cm[("b", 0, 1)] == 1
+    reports = spark.read.parquet(report_path)
+    assert reports.select("run_id").distinct().count() == 2

@@ -7,8 +7,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comeback.llm import packing, simhash, token_files
+from comeback.llm import embedding_dedup, exact_dedup, language, mixing, packing, sharding, simhash, token_files
 from comeback.llm.common import read_documents, tokenizer_json
+from comeback.sources.readers import table_path
 from comeback.sources.store import store_folder
 
 END_ID = 1
@@ -33,3 +34,37 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "window", "step_id"
     )
+
+
+def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the one that stays for its text, white space aside."""
+    return exact_dedup.duplicate_groups(read_documents(spark, tables_dir))
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Put all documents into eight shards of near equal bytes, each with its place in its shard."""
+    path = f"{store_folder(spark, 'slot-maps')}/{uuid.uuid4().hex}"
+    placed = sharding.shard_documents(read_documents(spark, tables_dir), path, shards=8)
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("position").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"), "virtual_slot",
+    )
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mix the sources 3 : 1 : 2 to one and a half times all words; how many words each document gives."""
+    mixed = mixing.mix_sources(read_documents(spark, tables_dir))
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def embedding_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector with its links at a cosine of 0.93 or more within its label, and its group."""
+    return embedding_dedup.near_duplicates(spark.read.parquet(table_path(tables_dir, "embeddings")))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predict every document's language from its text; a quarter of the documents is held out of training."""
+    docs = read_documents(spark, tables_dir)
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4)) == 2
+    found = language.identify_languages(docs, language.learn_languages(docs, ~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous")

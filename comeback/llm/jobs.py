@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comeback.llm import embedding_dedup, exact_dedup, language, mixing, packing, sharding, simhash, token_files
+from comeback.llm import embedding_dedup, exact_dedup, language, mixing, packing, page_text, sharding, simhash, token_files
 from comeback.llm.common import read_documents, tokenizer_json
 from comeback.sources.readers import table_path
 from comeback.sources.store import store_folder
@@ -68,3 +68,8 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4)) == 2
     found = language.identify_languages(docs, language.learn_languages(docs, ~held_out))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return page_text.extract_pages(spark.read.parquet(table_path(tables_dir, "pages")))

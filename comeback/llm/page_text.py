@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from comeback.llm.common import bound_batches
 
 MAIN, PLAIN = 1, 0
+BY_TAG, BY_MARK = 2, 1
 CHUNK_PAGES = 2048
 HOT_HOSTS = 10_000
 
@@ -46,7 +47,7 @@ class PageBlocks(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[int, str]] = []
         self.words: list[str] = []
-        self.open: list[tuple[str, bool, bool]] = []  # name, hidden, in the article
+        self.open: list[tuple[str, int, bool]] = []  # name, why it is left out, whether in the article
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
@@ -57,13 +58,14 @@ class PageBlocks(HTMLParser):
             return
         if self.open and self.open[-1][0] in SIBLINGS.get(tag, ()):
             self.open.pop()
-        _, hidden, main = self.open[-1] if self.open else ("", False, False)
-        if tag in ("article", "main"):
-            main = True
-        elif tag not in ("html", "body"):
-            hidden = hidden or tag in FURNITURE or any(
-                name == "hidden" or name in ("class", "id", "role") and value and MARKS.search(value) for name, value in attrs
-            )
+        _, hidden, main = self.open[-1] if self.open else ("", 0, False)
+        if tag in ("article", "main"):  # a wrapper's class may speak of its sidebar, not of the article
+            hidden, main = hidden if hidden == BY_TAG else 0, True
+        if tag in FURNITURE:
+            hidden = BY_TAG
+        elif not hidden and tag not in ("html", "body"):
+            marked = (name == "hidden" or name in ("class", "id", "role") and value and MARKS.search(value) for name, value in attrs)
+            hidden = BY_MARK if any(marked) else 0
         if tag not in INLINE or hidden:
             self.open.append((tag, hidden, main))
 

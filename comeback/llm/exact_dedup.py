@@ -11,6 +11,7 @@ form the chain's next link.
 from __future__ import annotations
 
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from comeback.llm.common import SPACES, whole_text
 from comeback.sources.store import write_scratch
 
-HISTOGRAM_BITS = 12
+HISTOGRAM_BITS = 16
 
 
 def without_spaces(text: Column) -> Column:
@@ -33,13 +34,13 @@ def split_buckets(counts: dict[int, int], capacity: int, max_depth: int = HISTOG
     Starting from one bucket, each one over ``capacity`` splits in two by its
     next bit, until all fit or the prefix is used up.
     """
+    before = [0, *accumulate(counts.get(prefix, 0) for prefix in range(1 << max_depth))]
     buckets, open_buckets = [], [(0, 0)]
     while open_buckets:
         prefix, depth = open_buckets.pop()
         width = max_depth - depth
         first, last = prefix << width, ((prefix + 1) << width) - 1
-        held = sum(n for p, n in counts.items() if first <= p <= last)
-        if held > capacity and depth < max_depth:
+        if before[last + 1] - before[first] > capacity and depth < max_depth:
             open_buckets += [(2 * prefix + 1, depth + 1), (2 * prefix, depth + 1)]
         else:
             buckets.append((first, last))
@@ -66,7 +67,7 @@ def build_index(entries: DataFrame, chains: DataFrame, capacity: int) -> DataFra
     return write_scratch(entries.sparkSession, owned.repartition("bucket").sortWithinPartitions("key"), "exact-index")
 
 
-def duplicate_groups(docs: DataFrame, capacity: int = 1 << 20, key: Column | None = None) -> DataFrame:
+def duplicate_groups(docs: DataFrame, capacity: int = 1 << 17, key: Column | None = None) -> DataFrame:
     """One row per document with the document that stays for its text.
 
     Texts are equal when they are identical without ASCII white space; null

@@ -27,6 +27,8 @@ HOT_HOSTS = 10_000
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strong sub sup time tt u var wbr".split())
+# Elements that don't end the block around them.
+WITHIN_BLOCKS = INLINE | frozenset("button canvas img input label object script select style svg template noscript".split())
 FURNITURE = frozenset(
     "aside button canvas datalist dialog footer form head header iframe label menu nav noscript object option script select style svg template textarea title".split()
 )
@@ -50,7 +52,7 @@ class PageBlocks(HTMLParser):
         self.open: list[tuple[str, int, bool]] = []  # name, why it is left out, whether in the article
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag not in INLINE:
+        if tag not in WITHIN_BLOCKS:
             self.end_block()
         elif tag == "br":
             self.words.append(" ")
@@ -70,7 +72,7 @@ class PageBlocks(HTMLParser):
             self.open.append((tag, hidden, main))
 
     def handle_endtag(self, tag: str) -> None:
-        if tag not in INLINE:
+        if tag not in WITHIN_BLOCKS:
             self.end_block()
         if any(name == tag for name, _, _ in self.open):
             while self.open.pop()[0] != tag:

@@ -49,13 +49,18 @@ def _net(points: np.ndarray, radius: float, step: int = 256) -> tuple[np.ndarray
 
 
 class CoverTree:
-    """Levels from coarse to fine: the nodes' centres, covering radii and parents; ``leaf`` is each point's finest node."""
+    """Levels from coarse to fine: the nodes' centres, covering radii and parents; ``leaf`` is each point's finest node.
+
+    Coarse levels that would merge nothing are left out, so trees differ in depth.
+    """
 
     def __init__(self, points: np.ndarray):
         self.points, self.levels = points, []
         centres, below = np.arange(len(points)), np.arange(len(points))
         for radius in LEVELS:
             chosen, home = _net(points[centres], radius)
+            if self.levels and len(chosen) > 0.9 * len(centres):
+                break  # nothing left to merge: coarser levels would only repeat this one
             if self.levels:
                 self.levels[-1][2] = home
             else:
@@ -70,21 +75,24 @@ class CoverTree:
 def close_pairs(one: CoverTree, other: CoverTree, least_cosine: float) -> tuple[np.ndarray, np.ndarray]:
     """All pairs of points with a cosine of at least ``least_cosine``, found by descending both trees at once."""
     threshold = np.sqrt(max(0.0, 2 - 2 * least_cosine)) + SLACK
-    alive = np.ones((1, 1), bool)
-    for (a, a_reach, a_parent), (b, b_reach, b_parent) in zip(one.levels, other.levels):
-        i, j = np.nonzero(alive[np.ix_(a_parent, b_parent)])
-        cosine = _cosines(one.points, a[i], other.points, b[j])
-        near = np.sqrt(np.maximum(0, 2 - 2 * cosine)) <= a_reach[i] + b_reach[j] + threshold
-        alive = np.zeros((len(a), len(b)), bool)
-        alive[i[near], j[near]] = True
-    i, j = np.nonzero(alive[np.ix_(one.leaf, other.leaf)])
-    linked = _cosines(one.points, i, other.points, j) >= least_cosine
-    return i[linked], j[linked]
-
-
-def _cosines(a: np.ndarray, i: np.ndarray, b: np.ndarray, j: np.ndarray) -> np.ndarray:
-    parts = [np.einsum("nd,nd->n", a[i[k : k + PAIR_CHUNK]], b[j[k : k + PAIR_CHUNK]]) for k in range(0, len(i), PAIR_CHUNK)]
-    return np.concatenate(parts) if parts else np.zeros(0)
+    alive, depth = np.ones((1, 1), bool), max(len(one.levels), len(other.levels))
+    root = [np.array([0]), np.array([2.0]), np.array([0])]  # covers all; the shallower tree waits there
+    tops = ([root] * (depth - len(tree.levels)) + tree.levels for tree in (one, other))
+    for (a, a_reach, a_parent), (b, b_reach, b_parent) in zip(*tops):
+        reach = a_reach[:, None] + b_reach + threshold  # members are no nearer than this lets their centres be
+        alive = _at_least(one.points[a], other.points[b], 1 - reach * reach / 2, alive[np.ix_(a_parent, b_parent)])
+    return np.nonzero(_at_least(one.points, other.points, least_cosine, alive[np.ix_(one.leaf, other.leaf)]))
+
+
+def _at_least(a: np.ndarray, b: np.ndarray, cosine: np.ndarray | float, alive: np.ndarray) -> np.ndarray:
+    """Which of the ``alive`` pairs of unit vectors reach ``cosine``; a single matrix product if most are alive."""
+    if 16 * np.count_nonzero(alive) > alive.size:
+        return alive & (a @ b.T >= cosine)
+    i, j = np.nonzero(alive)
+    for k in range(0, len(i), PAIR_CHUNK):
+        m, n = i[k : k + PAIR_CHUNK], j[k : k + PAIR_CHUNK]
+        alive[m, n] = np.einsum("nd,nd->n", a[m], b[n]) >= (cosine[m, n] if isinstance(cosine, np.ndarray) else cosine)
+    return alive
 
 
 def near_duplicates(vectors: DataFrame, least_cosine: float = 0.93, block_rows: int = 2048, sample_rows: int = 8192) -> DataFrame:

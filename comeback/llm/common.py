@@ -15,7 +15,7 @@ from comeback.sources.readers import table_path
 SPACES = " \t\n\x0b\x0c\r"
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
-BATCH_BYTES = 32 << 20
+BATCH_BYTES = 16 << 20
 
 
 def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 import functools
 import re
 from array import array
+from collections.abc import Iterator
 
 from tokenizers import Tokenizer
 
@@ -17,6 +18,10 @@ from tokenizers import Tokenizer
 # A piece starts with white space and ends before the next; no token spans two pieces.
 PIECE = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 
+# Where a text may be cut: after a word, before white space.
+CUT = re.compile(r"(?<=[\S\x1c-\x1f])(?=[^\S\x1c-\x1f])")
+STRETCH = 1 << 20
+
 
 class Encoder:
     """Encodes texts as bytes: their ids as little-endian unsigned 32-bit integers.
@@ -26,13 +31,32 @@ class Encoder:
     are encoded as ordinary text.
     """
 
-    def __init__(self, definition: str, max_pieces: int = 800_000):
+    def __init__(self, definition: str, max_pieces: int = 400_000):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.max_pieces = max_pieces
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each whole text. Texts are taken about STRETCH characters at a time, long ones in parts."""
+        found: list[list[bytes]] = [[] for _ in texts]
+        owners, parts, size = [], [], 0
+        for owner, text in enumerate(texts):
+            for part in _stretches(text):
+                owners.append(owner)
+                parts.append(part)
+                size += len(part)
+                if size >= STRETCH:
+                    self._encode_parts(parts, owners, found)
+                    owners, parts, size = [], [], 0
+        self._encode_parts(parts, owners, found)
+        return [b"".join(ids) for ids in found]
+
+    def _encode_parts(self, parts: list[str], owners: list[int], found: list[list[bytes]]) -> None:
+        for owner, ids in zip(owners, self._encode_split(parts)):
+            found[owner].append(ids)
+
+    def _encode_split(self, texts: list[str]) -> list[bytes]:
         split = [_pieces(text) for text in texts]
         ids = [list(map(self.known.get, pieces)) for pieces in split]
         new = {piece for pieces, found in zip(split, ids) if None in found for piece, known in zip(pieces, found) if known is None}
@@ -51,6 +75,14 @@ class Encoder:
         return {piece: array("I", e.ids).tobytes() for piece, e in zip(pieces, encoded)}
 
 
+def _stretches(text: str) -> Iterator[str]:
+    start = 0
+    while len(text) - start > STRETCH and (cut := CUT.search(text, start + STRETCH)):
+        yield text[start : cut.start()]
+        start = cut.start()
+    yield text[start:]
+
+
 def _pieces(text: str) -> list[str]:
     """Split before single spaces and line ends; ``_written`` gives a piece's characters back.
 

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from comeback.llm import tokens
 from comeback.llm.common import tokenizer_json
 from comeback.llm.token_files import id_checksums, read_tokens, write_tokens
 from comeback.llm.tokens import Encoder
@@ -18,7 +19,9 @@ TEXTS = ["Hello, world!", None, "", "  two  spaces\n\n\nand lines \n", "é é 
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
-def test_encoder_equals_the_library(name):
+@pytest.mark.parametrize("stretch", [1 << 20, 5])
+def test_encoder_equals_the_library(name, stretch, monkeypatch):
+    monkeypatch.setattr(tokens, "STRETCH", stretch)
     definition = tokenizer_json(name)
     library = Tokenizer.from_str(definition)
     library.encode_special_tokens = True

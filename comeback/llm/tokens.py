@@ -10,6 +10,7 @@ from __future__ import annotations
 import functools
 import re
 from array import array
+from collections import ChainMap
 from collections.abc import Iterator
 
 from tokenizers import Tokenizer
@@ -21,17 +22,18 @@ PIECE = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 # Where a text may be cut: after a word, before white space.
 CUT = re.compile(r"(?<=[\S\x1c-\x1f])(?=[^\S\x1c-\x1f])")
 STRETCH = 1 << 20
+CLOSING = (",", ".")
 
 
 class Encoder:
     """Encodes texts as bytes: their ids as little-endian unsigned 32-bit integers.
 
-    Right for tokenizers that split at white space before merging, such as
-    byte-level BPE and BPE with word ends. Special tokens written out in a text
+    Right for tokenizers that split at white space and between letters and
+    punctuation before merging, as byte-level BPE and BPE with word ends do. Special tokens written out in a text
     are encoded as ordinary text.
     """
 
-    def __init__(self, definition: str, max_pieces: int = 400_000):
+    def __init__(self, definition: str, max_pieces: int = 1_000_000):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.max_pieces = max_pieces
@@ -71,8 +73,16 @@ class Encoder:
         return [b"".join(found) for found in ids]
 
     def _encode_new(self, pieces: list[str]) -> dict[str, bytes]:
-        encoded = self.tokenizer.encode_batch_fast([_written(p) for p in pieces], add_special_tokens=False)
-        return {piece: array("I", e.ids).tobytes() for piece, e in zip(pieces, encoded)}
+        """Ids of pieces not met before. A word's closing comma or stop is a token of its own, so the word may be known."""
+        stems = {piece: piece[:-1] if piece[-1:] in CLOSING and piece[-2:-1].isalpha() else piece for piece in pieces}
+        marks = {"\0" + mark for mark in CLOSING}
+        words = [word for word in marks.union(stems.values()) if word not in self.known]
+        encoded = self.tokenizer.encode_batch_fast([_written(word) for word in words], add_special_tokens=False)
+        fresh = {word: array("I", e.ids).tobytes() for word, e in zip(words, encoded)}
+        if len(self.known) < self.max_pieces:
+            self.known.update(fresh)
+        ids = ChainMap(fresh, self.known)
+        return {piece: ids[stem] if stem is piece else ids[stem] + ids["\0" + piece[-1]] for piece, stem in stems.items()}
 
 
 def _stretches(text: str) -> Iterator[str]:

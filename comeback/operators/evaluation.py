@@ -214,16 +214,21 @@ def roc_auc(predictions: DataFrame) -> DataFrame:
     return runs.join(area.select(RUN, auc.alias("auc")), RUN, "left").select(RUN, "scored_rows", "auc")
 
 
-def approx_roc_auc(predictions: DataFrame, bins: int = 10_000) -> DataFrame:
+def approx_roc_auc(predictions: DataFrame, bins: int = 500) -> DataFrame:
     """AUC per run from score histograms: one aggregate per (run, bin), no sort of rows.
 
-    Scores in the same bin count as ties, so the error is at most half the share
-    of positive-negative pairs that share a bin. The histogram has at most
-    ``bins + 1`` rows per run whatever the run size.
+    Bins hold about equally many rows, and a score heavy enough to be a bin's
+    edge has a bin of its own. Different scores in one bin count as ties; as the
+    larger class has at most about 2 / ``bins`` of its rows there, the error
+    stays near 1 / ``bins`` wherever the scores lie.
     """
     scored = predictions.where(F.col(SCORE).isNotNull())
-    b = F.floor(F.least(F.greatest(F.col(SCORE), F.lit(0.0)), F.lit(1.0)) * F.lit(bins)).cast("int")
-    hist = scored.groupBy(RUN, b.alias("_bin")).agg(
+    shares = F.array(*[F.lit(i / bins) for i in range(bins + 1)])
+    edges = scored.groupBy(RUN).agg(F.array_distinct(F.percentile_approx(SCORE, shares, 20 * bins)).alias("_edges"))
+    below_score = F.size(F.filter("_edges", lambda edge: edge < F.col(SCORE)))
+    on_edge = F.array_contains("_edges", F.col(SCORE)).cast("int")
+    # One row of edges per run.
+    hist = scored.join(F.broadcast(edges), RUN).groupBy(RUN, (2 * below_score + on_edge).alias("_bin")).agg(
         F.count_if(F.col(TRUTH) == 1).alias("pos"), F.count_if(F.col(TRUTH) != 1).alias("neg")
     )
     below = Window.partitionBy(RUN).orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)

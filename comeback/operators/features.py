@@ -34,9 +34,6 @@ CYCLIC_COLUMNS = [
     "month_sin",
     "month_cos",
 ]
-# A code column is a low-cardinality code; a vocabulary larger than this is a
-# data error, and it also bounds the width of the feature table.
-MAX_CODE_VALUES = 1000
 
 
 @dataclass(frozen=True)
@@ -84,14 +81,11 @@ def code_value_counts(kept: DataFrame) -> DataFrame:
 
 
 def fit_vocabulary(kept: DataFrame) -> Vocabulary:
-    """Collect the code vocabulary: a handful of values per column, checked against a bound."""
+    """Collect the code vocabulary: one entry for each indicator column the feature table gets."""
     rows = code_value_counts(kept).select("code_column", "code_value").collect()
     values: dict[str, list[int]] = {c: [] for c in CODE_COLUMNS}
     for r in rows:
         values[r["code_column"]].append(int(r["code_value"]))
-    for c, v in values.items():
-        if len(v) > MAX_CODE_VALUES:
-            raise ValueError(f"{c} has {len(v)} distinct values; expected a low-cardinality code")
     return Vocabulary({c: sorted(v) for c, v in values.items()})
 
 

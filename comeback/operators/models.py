@@ -220,20 +220,22 @@ def fit_logistic_cv(
     ``regParam = 1/(C*n)`` matches the penalty of a solver that weights the
     summed loss by C; features are not standardised. Every (fold, C) fit is an
     independent MLlib job, so they are submitted together from a thread pool
-    (each fit is many small Spark jobs, dominated by latency, not CPU). Each
-    fold's training rows are cached once and shared by its fits, so memory
-    holds the five training folds, not one copy per fit. The best C (highest
+    (each fit is many small Spark jobs, dominated by latency, not CPU). The
+    assembled vectors are cached once and filtered by fold; each fit's penalty
+    uses the number of rows it is fitted on. The best C (highest
     mean accuracy, smallest C on ties) is refit on all rows.
     """
     grid_c = c_values or C_GRID
     vec = assembler(features).transform(table).select(FEATURES_VEC, LABEL, fold_col)
-    n = vec.count()
+    vec = vec.persist(StorageLevel.MEMORY_AND_DISK)
+    held = {r[fold_col]: r["count"] for r in vec.groupBy(fold_col).count().collect()}
+    n = sum(held.values())
 
-    def estimator(c: float) -> LogisticRegression:
+    def estimator(c: float, rows: int) -> LogisticRegression:
         return LogisticRegression(
             featuresCol=FEATURES_VEC,
             labelCol=LABEL,
-            regParam=1.0 / (c * n),
+            regParam=1.0 / (c * max(rows, 1)),
             elasticNetParam=0.0,
             standardization=False,
             maxIter=max_iter,
@@ -241,12 +243,10 @@ def fit_logistic_cv(
             family="binomial",
         )
 
-    trains = [vec.where(F.col(fold_col) != k).persist(StorageLevel.MEMORY_AND_DISK) for k in range(folds)]
-
     def fold_accuracy(task: tuple[int, int]) -> tuple[int, int, float]:
         ci, k = task
         valid = vec.where(F.col(fold_col) == k)
-        model = estimator(grid_c[ci]).fit(trains[k])
+        model = estimator(grid_c[ci], n - held.get(k, 0)).fit(vec.where(F.col(fold_col) != k))
         hit = model.transform(valid).agg(F.avg((F.col("prediction") == F.col(LABEL)).cast("double"))).first()[0]
         return ci, k, float(hit or 0.0)
 
@@ -255,10 +255,9 @@ def fit_logistic_cv(
         parallelism = fit_concurrency(table.sparkSession, n, len(features))
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tasks)))) as pool:
         results = list(pool.map(fold_accuracy, tasks))
-    for train in trains:
-        train.unpersist()
     metrics = [sum(a for ci, _, a in results if ci == i) / folds for i in range(len(grid_c))]
     best = max(range(len(metrics)), key=lambda i: (metrics[i], -grid_c[i]))
-    final = estimator(grid_c[best]).fit(vec)
+    final = estimator(grid_c[best], n).fit(vec)
+    vec.unpersist()
     rows = [(float(c), float(m), i == best) for i, (c, m) in enumerate(zip(grid_c, metrics))]
     return LogisticFit(PipelineModel(stages=[assembler(features), final]), features, rows)

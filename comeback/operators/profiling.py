@@ -268,9 +268,10 @@ def distinct_counts(df: DataFrame, columns: list[str] = CATEGORICAL_COLUMNS) ->
     return out
 
 
-def approx_distinct_counts(df: DataFrame, columns: list[str] = CATEGORICAL_COLUMNS, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct counts per column with HyperLogLog++ sketches, one pass."""
-    row = df.agg(*[F.approx_count_distinct(F.col(c), rsd).alias(f"_d{i}") for i, c in enumerate(columns)])
+def approx_distinct_counts(df: DataFrame, columns: list[str] = CATEGORICAL_COLUMNS, log_buckets: int = 14) -> DataFrame:
+    """Estimated distinct counts per column with HyperLogLog sketches, one pass; small counts are exact."""
+    sketches = [F.hll_sketch_agg(F.col(c).cast("string"), log_buckets) for c in columns]
+    row = df.agg(*[F.coalesce(F.hll_sketch_estimate(s), F.lit(0)).alias(f"_d{i}") for i, s in enumerate(sketches)])
     cells = F.array(
         *[F.struct(F.lit(c).alias("column_name"), F.col(f"_d{i}").cast("long").alias("distinct_values")) for i, c in enumerate(columns)]
     )

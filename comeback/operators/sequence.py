@@ -56,6 +56,12 @@ def _plain_sequence(df: DataFrame, keys: list[str], time_col: str, tiebreak: lis
     )
 
 
+def _join_null_safe(left: DataFrame, right: DataFrame, on: list[str], how: str) -> DataFrame:
+    """Join on columns of equal names, null matching null; the left side's columns stay."""
+    renamed = right.withColumnsRenamed({c: f"_right_{c}" for c in on})
+    return left.join(renamed, [left[c].eqNullSafe(renamed[f"_right_{c}"]) for c in on], how).drop(*[f"_right_{c}" for c in on])
+
+
 def _bucketed_sequence(df: DataFrame, keys: list[str], time_col: str, tiebreak: list[Column]) -> DataFrame:
     """Sequence of hot keys computed per (key, time) bucket plus a bucket summary."""
     in_bucket = Window.partitionBy(*keys, time_col).orderBy(*tiebreak)
@@ -69,7 +75,7 @@ def _bucketed_sequence(df: DataFrame, keys: list[str], time_col: str, tiebreak:
         .withColumn("_bucket_prev", F.lag(time_col).over(across))
         .withColumn("_bucket_next", F.lead(time_col).over(across))
     )
-    joined = local.join(summary, on=[*keys, time_col], how="inner")
+    joined = _join_null_safe(local, summary, [*keys, time_col], "inner")
     t = F.col(time_col)
     return (
         joined.withColumn(POSITION, F.col("_rows_before") + F.col("_bucket_pos"))
@@ -90,8 +96,8 @@ def with_sequence(
     """Add the 1-based position and the previous and next row's time in each key's sequence.
 
     ``time_col`` must be a sortable column (here whole hours since the epoch);
-    ``tiebreak`` orders rows that share a time. Keys must not be null. Adds the
-    columns ``_seq_position``, ``_seq_prev_time`` and ``_seq_next_time``.
+    ``tiebreak`` orders rows that share a time. Null keys form a key of their
+    own, and null times come first. Adds the columns ``_seq_position``, ``_seq_prev_time`` and ``_seq_next_time``.
     ``hot_key_rows=None`` always uses the plain per-key window.
     ``hot_key_source`` may name a cheaper relation with at least the rows of
     ``df`` per key (for example the rows before copies were removed) on which
@@ -114,13 +120,13 @@ def with_sequence(
         for row in found:
             match = None
             for k in keys:
-                eq = F.col(k) == ntz_literal(row[k])
+                eq = F.col(k).eqNullSafe(ntz_literal(row[k]))
                 match = eq if match is None else (match & eq)
             is_hot = match if is_hot is None else (is_hot | match)
         cold = df.where(~is_hot)
         hot_rows = df.where(is_hot)
     else:
-        flagged = df.join(F.broadcast(hot), on=keys, how="left")
+        flagged = _join_null_safe(df, F.broadcast(hot), keys, "left")
         cold = flagged.where(F.col("_hot").isNull()).drop("_hot")
         hot_rows = flagged.where(F.col("_hot").isNotNull()).drop("_hot")
     return _plain_sequence(cold, keys, time_col, tiebreak).unionByName(

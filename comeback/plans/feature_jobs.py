@@ -46,7 +46,7 @@ def materialize(
 ) -> tuple[DataFrame, feats.Vocabulary]:
     """Return the stored feature table for these parameters, building it first if needed.
 
-    The key covers the input location, the mode, the start date and the
+    The key covers the input files, the mode, the start date and the
     horizon, so a copy built from other parameters is never returned; a build
     is visible only after its catalog entry is committed. The returned table is
     read back from storage, which also cuts the lineage of the build.
@@ -54,6 +54,7 @@ def materialize(
     folder = store.store_folder(spark, "feature_store", store_root)
     params = {
         "orders": table_path(tables_dir, "order_log"),
+        "orders_state": store.input_state(spark, table_path(tables_dir, "order_log")),
         "count_failed": bool(count_failed),
         "start_date": str(start_date),
         "horizon_hours": int(horizon_hours),

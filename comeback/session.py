@@ -77,12 +77,6 @@ def storage_root(spark: SparkSession) -> str:
 _LOCAL_ROOTS: dict[str, str] = {}
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint()`` usable: it writes under the shared folder."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(os.path.join(storage_root(spark), "checkpoints"))
-
-
 def new_run_id() -> str:
     """A fresh run identifier: 32 lower-case hex digits."""
     return uuid.uuid4().hex

@@ -18,7 +18,6 @@ import hashlib
 import json
 import threading
 import uuid
-from pathlib import Path
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -38,24 +37,16 @@ CATALOG_SCHEMA = T.StructType(
 )
 
 
-def code_version() -> str:
-    """Hash of the library's source files.
-
-    Stored results and stream progress are keyed by it, so state written by a
-    different version of the jobs is never resumed or reused.
-    """
-    global _CODE_VERSION
-    if _CODE_VERSION is None:
-        package = Path(__file__).resolve().parent.parent
-        digest = hashlib.sha256()
-        for path in sorted(package.rglob("*.py")):
-            digest.update(path.relative_to(package).as_posix().encode())
-            digest.update(path.read_bytes())
-        _CODE_VERSION = digest.hexdigest()[:12]
-    return _CODE_VERSION
+# Part of the key of stored results and stream progress. Raise it when what is
+# stored changes, so that older state is neither resumed nor reused.
+STORED_FORMAT = 2
 
 
-_CODE_VERSION: str | None = None
+def input_state(spark: SparkSession, path: str) -> str:
+    """A short text that changes when a file of the table at ``path`` is added, removed or replaced."""
+    files = spark.read.format("binaryFile").load(path).select(F.xxhash64("path", "length", "modificationTime").alias("file"))
+    state = files.agg(F.count("*"), F.sum(F.col("file").cast("decimal(38,0)"))).first()
+    return f"{state[0]}:{state[1]}"
 
 
 # Writes into shared tables (appends and partition replacements) from several
@@ -74,7 +65,7 @@ def store_folder(spark: SparkSession, name: str, root: str | None = None) -> str
 
 def params_key(params: dict) -> str:
     """A stable key for a parameter set (input location included by the caller)."""
-    text = json.dumps({**params, "code_version": code_version()}, sort_keys=True, default=str)
+    text = json.dumps({**params, "stored_format": STORED_FORMAT}, sort_keys=True, default=str)
     return hashlib.sha256(text.encode()).hexdigest()[:32]
 
 
@@ -130,5 +121,7 @@ def replace_partitions(df: DataFrame, path: str, partition_col: str = "run_id")
 
 
 def read_partitioned(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Read a table written by ``replace_partitions`` back with its columns in order."""
-    return spark.read.parquet(path).select(*columns)
+    """Read a table written by ``replace_partitions`` back with its columns in order; run ids stay strings."""
+    found = spark.read.parquet(path).schema
+    schema = T.StructType([T.StructField(f.name, T.StringType() if f.name == "run_id" else f.dataType) for f in found])
+    return spark.read.schema(schema).parquet(path).select(*columns)

@@ -39,16 +39,19 @@ LATE_HOURS = 24
 
 
 def read_feed_stream(spark: SparkSession, feed_dir: str, file_glob: str = "order_feed*.parquet", max_files: int | None = None) -> DataFrame:
-    """The feed folder as a stream of events under the declared schema."""
-    reader = spark.readStream.schema(ORDER_FEED_SCHEMA).option("pathGlobFilter", file_glob)
+    """The feed as a stream of events under the declared schema.
+
+    What ``file_glob`` matches in the folder may be files or folders of part files.
+    """
+    reader = spark.readStream.schema(ORDER_FEED_SCHEMA)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(feed_dir)
+    return reader.parquet(f"{feed_dir.rstrip('/')}/{file_glob}")
 
 
 def stream_folder(spark: SparkSession, job: str, source: str, root: str | None = None) -> str:
     """Folder holding a job's checkpoint and tables, keyed by the job and its input."""
-    key = hashlib.sha256(f"{source}|{store.code_version()}".encode()).hexdigest()[:16]
+    key = hashlib.sha256(f"{source}|{store.STORED_FORMAT}".encode()).hexdigest()[:16]
     return store.store_folder(spark, f"streams/{job}-{key}", root)
 
 
@@ -70,6 +73,12 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def landed_batches(spark: SparkSession, path: str) -> DataFrame:
+    """Events written by ``write_batch`` with their batch; no rows if every batch so far was empty."""
+    found = read_batches(spark, path)
+    return spark.createDataFrame([], ORDER_FEED_SCHEMA).withColumn(BATCH, F.lit(0).cast("long")) if found is None else found
+
+
 def run_stream(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None]) -> None:
     """Process all available input through ``handle`` and wait for it to finish."""
     query = (
@@ -141,7 +150,7 @@ def land_and_apply(
     def handle(batch: DataFrame, batch_id: int) -> None:
         fresh = new_events(spark, batch, landed_path, batch_id)
         write_batch(fresh, landed_path, batch_id)
-        landed = read_batches(spark, landed_path).where(F.col(BATCH) == batch_id).drop(BATCH)
+        landed = landed_batches(spark, landed_path).where(F.col(BATCH) == batch_id).drop(BATCH)
         for name, fn in outputs.items():
             write_batch(fn(landed), f"{folder}/{name}", batch_id)
 
@@ -155,10 +164,7 @@ def land_feed(spark: SparkSession, feed_dir: str, file_glob: str = "order_feed*.
 
 
 def landed_events(spark: SparkSession, folder: str) -> DataFrame:
-    landed = read_batches(spark, f"{folder}/landed")
-    if landed is None:
-        return spark.createDataFrame([], ORDER_FEED_SCHEMA)
-    return landed.select(*FEED_COLUMNS)
+    return landed_batches(spark, f"{folder}/landed").select(*FEED_COLUMNS)
 
 
 def quarantined_late(spark: SparkSession, folder: str) -> DataFrame:
@@ -182,12 +188,6 @@ def ingest_feed(spark: SparkSession, feed_dir: str, file_glob: str = "order_feed
     return folder
 
 
-def latest_per_key(deltas: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of the latest batch that wrote each key (merge on read)."""
-    last = deltas.groupBy(*keys).agg(F.max(BATCH).alias("_last"))
-    return deltas.join(last, keys).where(F.col(BATCH) == F.col("_last")).drop("_last")
-
-
 def hourly_counts(spark: SparkSession, feed_dir: str, file_glob: str = "order_feed*.parquet", root: str | None = None, max_files: int | None = None) -> DataFrame:
     """Orders, failures and takings per order hour, revised as late events arrive.
 
@@ -308,7 +308,7 @@ def refresh_by_customer(
     def handle(batch: DataFrame, batch_id: int) -> None:
         fresh = new_events(spark, batch, landed_path, batch_id)
         write_batch(fresh, landed_path, batch_id)
-        landed = read_batches(spark, landed_path).where(F.col(BATCH) <= batch_id)
+        landed = landed_batches(spark, landed_path).where(F.col(BATCH) <= batch_id)
         touched = landed.where(F.col(BATCH) == batch_id).select("customer_id").distinct()
         history_rows = log.select(*ORDER_COLUMNS).unionByName(landed.select(*ORDER_COLUMNS))
         affected = history_rows.join(touched, "customer_id", "left_semi")

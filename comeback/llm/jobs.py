@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comeback.llm import embedding_dedup, exact_dedup, language, mixing, packing, page_text, sharding, simhash, token_files
+from comeback.llm import embedding_dedup, exact_dedup, language, line_dedup, mixing, packing, page_text, sharding, simhash, token_files
 from comeback.llm.common import read_documents, tokenizer_json
 from comeback.sources.readers import table_path
 from comeback.sources.store import store_folder
@@ -73,3 +73,9 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page."""
     return page_text.extract_pages(spark.read.parquet(table_path(tables_dir, "pages")))
+
+
+def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the numbers of its lines that nearly repeat an earlier line of the corpus."""
+    found = line_dedup.repeated_lines(read_documents(spark, tables_dir), least_similarity=0.8)
+    return found.select("doc_id", "n_lines", F.size("removed").alias("n_removed"), "removed")

@@ -175,6 +175,24 @@ def cumulative_from_top(score_counts: DataFrame) -> DataFrame:
     )
 
 
+def calibration(predictions: DataFrame, groups: int = 10) -> DataFrame:
+    """Mean score beside the observed return rate for each score decile of each run.
+
+    A row's decile follows from the share of the run's rows with a strictly lower score.
+    """
+    counted = cumulative_from_top(_score_counts(predictions))
+    size, rows = F.col("positives") + F.col("negatives"), F.col("pos") + F.col("neg")
+    lower = size - F.col("pos_at_or_above") - F.col("neg_at_or_above")
+    decile = (F.floor((lower * groups - F.pmod(lower * groups, size)) / size) + 1).cast("int")
+    return counted.groupBy(RUN, decile.alias("decile")).agg(
+        F.sum(rows).alias("rows"),
+        F.min(SCORE).alias("min_score"),
+        F.max(SCORE).alias("max_score"),
+        (F.sum(F.col(SCORE) * rows) / F.sum(rows)).alias("mean_score"),
+        (F.sum("pos") / F.sum(rows)).alias("return_rate"),
+    )
+
+
 def roc_curve(predictions: DataFrame) -> DataFrame:
     """False- and true-positive rates at each distinct score, plus the origin, per run.
 

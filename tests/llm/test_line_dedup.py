@@ -2,6 +2,9 @@
 
 import random
 
+import pytest
+
+from comeback.llm import line_dedup
 from comeback.llm.line_dedup import repeated_lines, without_lines
 
 
@@ -18,7 +21,9 @@ def plain(texts, least):
     return removed
 
 
-def test_matches_all_pairs(spark):
+@pytest.mark.parametrize("cell_entries", [line_dedup.CELL_ENTRIES, 20])  # the small one splits common words
+def test_matches_all_pairs(spark, monkeypatch, cell_entries):
+    monkeypatch.setattr(line_dedup, "CELL_ENTRIES", cell_entries)
     rng = random.Random(2)
     base = [[f"w{int(rng.expovariate(0.02))}" for _ in range(rng.choice([1, 4, 5, 12, 30]))] for _ in range(40)]
     texts = [None, "", "\n \n", "é\x1fx\né\x1fx"]

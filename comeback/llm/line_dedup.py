@@ -2,7 +2,7 @@
 
 A line is the set of its words, ordered from rare to common. Two sets that are
 similar enough must share a word among their first few, so lines meet through
-those prefixes only. Their lengths, the place of the shared word and 64-bit
+those prefixes only. Their lengths, the place of the shared word and bit
 signatures rule out most of the rest before the sets are compared. Of two similar
 lines the later goes.
 """
@@ -23,6 +23,7 @@ from comeback.sources.store import write_scratch
 
 COUNT_BUCKETS = 1 << 20
 MARKS = 1 << 22
+MAP_BITS = 1 << 15  # of one bitmap in Spark
 HASH_SEED = 42
 CELL_ENTRIES = 1 << 19
 PAIRS_AT_ONCE = 1 << 21
@@ -30,7 +31,10 @@ LINE_SCHEMA = "doc_id long, place long, line int, set_key long, tokens binary"
 LAST = (1 << 63) - 1  # the place of documents without an id: after all others
 
 # One set's entry under one word of its prefix.
-ENTRY = np.dtype([("token", "<u4"), ("size", "<u4"), ("at", "<u4"), ("line", "<i4"), ("place", "<i8"), ("key", "<i8"), ("bits", "<u8")])
+ENTRY = np.dtype([("token", "<u4"), ("size", "<u4"), ("at", "<u4"), ("line", "<i4"), ("place", "<i8"), ("key", "<i8"), ("bits", "<u8", 4)])
+# A signature has a bit for the parity of each class of words. Sets over these sizes need 128 and 256 bits
+# to be told apart; folding a wider signature gives the narrower one.
+TWO_WORDS, FOUR_WORDS = 80, 200
 
 
 def _words(lines: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -122,7 +126,12 @@ def prefix_entries(batch: pa.RecordBatch, least: float) -> np.ndarray:
     place, line, key = place[first], line[first], key[first]
     tokens, size = _tokens(batch.column("tokens").take(pa.array(first)))
     starts = np.cumsum(size) - size
-    bits = np.bitwise_xor.reduceat(np.uint64(1) << (tokens & 63).astype("uint64"), starts)
+    bit, part = np.uint64(1) << (tokens & 63).astype("uint64"), tokens >> 6 & 3
+    bits = np.stack([np.bitwise_xor.reduceat(np.where(part == i, bit, np.uint64(0)), starts) for i in range(4)], axis=1)
+    for width, largest in ((2, FOUR_WORDS), (1, TWO_WORDS)):
+        short = size <= largest
+        bits[short, :width] ^= bits[short, width : 2 * width]
+        bits[short, width:] = 0
     length = size - np.ceil(least * size - 1e-9).astype("int64") + 1
     owner = np.repeat(np.arange(len(size)), length)
     at = np.arange(len(owner)) - np.repeat(np.cumsum(length) - length, length)
@@ -144,6 +153,8 @@ def close_sets(entries: np.ndarray, least: float, open_keys: np.ndarray | None)
     entries = entries[np.concatenate([[True], ~same])]
     token, size, at, line, place, key, bits = (np.ascontiguousarray(entries[name]) for name in ENTRY.names)
     size, at = size.astype("int64"), at.astype("int64")
+    halves = bits[:, :2] ^ bits[:, 2:]
+    folded = halves[:, 0] ^ halves[:, 1]
     group = token.astype("int64") << 31
     # By length: partners of a set are at most 1 / least times as long.
     partners = np.searchsorted(group + size, group + np.floor(size / least + 1e-9).astype("int64"), "right") - np.arange(len(size)) - 1
@@ -155,9 +166,14 @@ def close_sets(entries: np.ndarray, least: float, open_keys: np.ndarray | None)
         b = a + 1 + np.arange(len(a)) - np.repeat(np.cumsum(n) - n, n)
         start = stop
         both = size[a] + size[b]
-        apart = np.bitwise_count(bits[a] ^ bits[b])
-        fits = apart <= (1 - least) / (1 + least) * both + 1e-9
-        a, b, both, apart = a[fits], b[fits], both[fits], apart[fits]
+        most = (1 - least) / (1 + least) * both + 1e-9
+        apart = np.bitwise_count(folded[a] ^ folded[b]).astype("int64")
+        for shortest, wide in ((0, None), (TWO_WORDS, halves), (FOUR_WORDS, bits)):
+            if wide is not None:
+                long = np.flatnonzero(size[a] > shortest)  # the first of a pair is the shorter
+                apart[long] = np.bitwise_count(wide[a[long]] ^ wide[b[long]]).sum(axis=1)
+            fits = apart <= most
+            a, b, both, most, apart = a[fits], b[fits], both[fits], most[fits], apart[fits]
         fits = np.minimum(size[a] - at[a], size[b] - at[b]) >= least / (1 + least) * both - 1e-9
         a, b, apart = a[fits], b[fits], apart[fits]
         turned = (place[a] > place[b]) | (place[a] == place[b]) & (line[a] > line[b])
@@ -247,28 +263,42 @@ def _candidates(lines: DataFrame, least: float, words: int, open_keys: np.ndarra
 
 def _pack(entries: np.ndarray) -> bytes:
     """Entries column by column, which compresses better than row by row."""
-    return b"".join(np.ascontiguousarray(entries[name]).tobytes() for name in ENTRY.names)
+    return b"".join(entries[name].T.tobytes() for name in ENTRY.names)
 
 
 def _unpack(packed: bytes) -> np.ndarray:
     entries, at = np.empty(len(packed) // ENTRY.itemsize, ENTRY), 0
     for name in ENTRY.names:
-        entries[name] = np.frombuffer(packed, ENTRY[name], len(entries), at)
-        at += len(entries) * ENTRY[name].itemsize
+        if name == "bits":
+            entries[name] = np.frombuffer(packed, "<u8", offset=at).reshape(4, -1).T
+        else:
+            entries[name] = np.frombuffer(packed, ENTRY[name], len(entries), at)
+            at += len(entries) * ENTRY[name].itemsize
     return entries
 
 
 def _open_tokens(lines: DataFrame, least: float, open_keys: np.ndarray) -> np.ndarray:
     """Marks of the words in the prefixes of the marked sets."""
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = np.zeros(MARKS, "int64")
+        held = np.zeros(MARKS, bool)
         for batch in batches:
             chosen = batch.filter(pa.array(open_keys[batch.column("set_key").to_numpy() & (MARKS - 1)]))
             if chosen.num_rows:
-                held[prefix_entries(chosen, least)["token"] & (MARKS - 1)] = 1
-        yield _sparse(held)
+                held[prefix_entries(chosen, least)["token"] & (MARKS - 1)] = True
+        maps = np.packbits(held.reshape(-1, MAP_BITS), axis=1, bitorder="little")
+        used = np.flatnonzero(maps.any(axis=1))
+        yield pa.RecordBatch.from_arrays([pa.array(used, "int64"), pa.array([maps[i].tobytes() for i in used], "binary")], names=["part", "marks"])
+
+    maps = lines.mapInArrow(mark, "part long, marks binary")
+    return _marks(maps.groupBy("part").agg(F.bitmap_or_agg("marks").alias("marks")))
+
 
-    return _dense(lines.mapInArrow(mark, "cell long, n long"), MARKS) > 0
+def _marks(maps: DataFrame) -> np.ndarray:
+    """MARKS booleans from bitmaps of MAP_BITS bits each."""
+    held = np.zeros((MARKS // MAP_BITS, MAP_BITS), bool)
+    for row in maps.collect():  # at most MARKS / MAP_BITS rows
+        held[row.part] = np.unpackbits(np.frombuffer(row.marks, "uint8"), bitorder="little")
+    return held.ravel()
 
 
 def _similar(lines: DataFrame, pairs: DataFrame, least: float) -> DataFrame:
@@ -311,8 +341,9 @@ def repeated_lines(docs: DataFrame, least_similarity: float = 0.8) -> DataFrame:
     pairs = write_scratch(spark, _candidates(lines, least, words), "line-pairs")
     similar = write_scratch(spark, _similar(lines, pairs, least), "similar-lines")
     undecided = pairs.where("more").select(F.col("later").alias("set_key")).distinct().join(similar, "set_key", "left_anti")
-    marks = undecided.select(F.col("set_key").bitwiseAND(F.lit(MARKS - 1)).alias("cell"), F.lit(1).alias("n"))
-    open_keys = _dense(marks, MARKS) > 0
+    mark = F.col("set_key").bitwiseAND(F.lit(MARKS - 1))
+    maps = undecided.groupBy(F.floor(mark / MAP_BITS).alias("part")).agg(F.bitmap_construct_agg(F.pmod(mark, F.lit(MAP_BITS))).alias("marks"))
+    open_keys = _marks(maps)
     if open_keys.any():
         rest = write_scratch(spark, _candidates(lines, least, words, open_keys), "more-line-pairs")
         similar = similar.union(_similar(lines, rest, least)).distinct()

@@ -25,7 +25,7 @@ def plain(texts, least):
 def test_matches_all_pairs(spark, monkeypatch, cell_entries):
     monkeypatch.setattr(line_dedup, "CELL_ENTRIES", cell_entries)
     rng = random.Random(2)
-    base = [[f"w{int(rng.expovariate(0.02))}" for _ in range(rng.choice([1, 4, 5, 12, 30]))] for _ in range(40)]
+    base = [[f"w{int(rng.expovariate(0.02))}" for _ in range(rng.choice([1, 4, 5, 12, 30, 110, 260]))] for _ in range(40)]
     texts = [None, "", "\n \n", "é\x1fx\né\x1fx"]
     for _ in range(70):
         lines = []
@@ -46,5 +46,20 @@ def test_matches_all_pairs(spark, monkeypatch, cell_entries):
         assert r.text == (lines and "\n".join(lines) or texts[r.doc_id] and "")  or r.text == texts[r.doc_id]
 
 
+def test_undecided_lines_meet_all_candidates(spark, monkeypatch):
+    """A closest candidate that isn't similar leaves a line undecided; the others must still be compared."""
+    compare, calls = line_dedup._similar, []
+
+    def first_time_none(lines, pairs, least):
+        calls.append(pairs)
+        return compare(lines, pairs if len(calls) > 1 else pairs.where("false"), least)
+
+    monkeypatch.setattr(line_dedup, "_similar", first_time_none)
+    words = [f"w{i}" for i in range(20)]
+    texts = [" ".join(words + ["a"]), " ".join(words + ["b"]), " ".join(words + ["c"]), "alone"]
+    rows = repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.removed for r in rows}[2] == [0] and len(calls) == 2
+
+
 def test_empty_table(spark):
     assert repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0

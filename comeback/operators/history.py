@@ -133,9 +133,9 @@ def latest_feature_row(features: DataFrame) -> DataFrame:
     return _last_in_sequence(features, ordering)
 
 
-def customer_history(gaps: DataFrame, customer_id: str) -> DataFrame:
-    """One customer's rows of a gaps table (the id matches exactly)."""
-    return gaps.where(F.col("customer_id") == F.lit(customer_id))
+def customer_history(orders: DataFrame, customer_id: str | None) -> DataFrame:
+    """One customer's rows (the id matches exactly); none for a null id."""
+    return orders.where(F.col("customer_id") == F.lit(customer_id))
 
 
 def busiest_customer(orders: DataFrame) -> DataFrame:

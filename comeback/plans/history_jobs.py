@@ -143,11 +143,11 @@ ORDER_GAPS_SUCCESSFUL_ONLY_SQL = gaps_successful_only("order_log")
 def customer_history(spark: SparkSession, tables_dir: str, customer_id: str | None = None) -> DataFrame:
     """One customer's gaps rows; by default the customer with most attempts (ties: smallest id)."""
     log = read_order_log(spark, tables_dir)
-    gaps = history.order_gaps(log, count_failed=True)
-    if customer_id is not None:
-        return history.customer_history(gaps, customer_id)
-    # One row, so the broadcast is bounded.
-    return gaps.join(F.broadcast(history.busiest_customer(log)), "customer_id", "left_semi")
+    if customer_id is None:
+        busiest = history.busiest_customer(log).first()
+        customer_id = busiest.customer_id if busiest else None
+    # Filtered first: the id reaches the scan, and only this customer's rows are put in sequence.
+    return history.order_gaps(history.customer_history(log, customer_id), count_failed=True)
 
 
 CUSTOMER_HISTORY_SQL = f"""

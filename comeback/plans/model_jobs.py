@@ -117,6 +117,15 @@ def train_boosted_regressor(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def regressor_feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of split nodes using each feature in the kept boosted regressor, stored with the model."""
+    prep, fit = boosted_regressor(spark, tables_dir)
+    path = save_model(spark, fit.model, fit.features, prep.vocabulary, models.TREE_MISSING_GAP, "boosted_regressor")
+    counts = spark.createDataFrame(models.split_counts(fit.model, fit.features), "feature string, splits bigint")
+    counts.coalesce(1).write.parquet(f"{path}/split_counts")
+    return spark.read.parquet(f"{path}/split_counts")
+
+
 def _scoring(spark: SparkSession, tables_dir: str, table: DataFrame, fill: float) -> DataFrame:
     return models.fill_gap(feats.scoring_set(read_customer_labels(spark, tables_dir), table), fill)
 

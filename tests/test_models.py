@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from comeback.operators import evaluation as ev
 from comeback.operators import models
+from comeback.plans import model_jobs
+from tests.compare import data_dir
 
 
 def _planted(spark, customers=600):
@@ -88,3 +90,10 @@ def test_logistic_cv_chooses_one_strength(spark):
     fit = models.fit_logistic_cv(data, ["time_since_last_order", "amount_paid"], c_values=[1e-4, 1.0], max_iter=20)
     assert sum(1 for _, _, chosen in fit.grid if chosen) == 1
     assert max(m for _, m, _ in fit.grid) > 0.8
+
+
+def test_regressor_splits_name_model_features_only(spark, data_root):
+    rows = model_jobs.regressor_feature_importance(spark, data_dir("sf0.001")).collect()
+    names = [r.feature for r in rows]
+    assert names and len(set(names)) == len(names) and all(r.splits > 0 for r in rows)
+    assert not {"time_to_next_order", "is_returning_customer", "customer_id", "order_time"} & set(names)

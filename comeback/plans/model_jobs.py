@@ -6,7 +6,7 @@ import json
 import uuid
 import warnings
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from comeback.operators import features as feats
 from comeback.operators import models, splits
 from comeback.plans import feature_jobs, runs
+from comeback.plans.runs import RunSettings
+from comeback.session import new_run_id
 from comeback.sources import store
 from comeback.sources.readers import read_customer_labels
 
@@ -37,20 +39,17 @@ def prepare_boosted(
     spark: SparkSession,
     tables_dir: str,
     kind: str = "classifier",
-    count_failed: bool = False,
-    split_data: str = "chronological",
-    balance: bool = True,
-    seed: int = 42,
-    fraction: float = 0.2,
+    settings: RunSettings = RunSettings(),
 ) -> Prepared:
     """Feature table, fixed feature list, split, weights and target, written once for training."""
-    table, vocab = feature_jobs.materialize(spark, tables_dir, count_failed=count_failed)
+    seed, fraction, split_data = settings.random_seed, settings.validation_data_size, settings.split_data
+    table, vocab = feature_jobs.materialize(spark, tables_dir, count_failed=settings.count_failed_orders)
     features = feats.select_features(table)
     prepared = models.fill_gap(table, models.TREE_MISSING_GAP)
     if kind == "regressor":
         prepared = prepared.withColumn(
             "target_hours",
-            F.coalesce(F.col("time_to_next_order"), F.lit(int(models.DEFAULT_GAP_SENTINEL)).cast("long")),
+            F.coalesce(F.col("time_to_next_order"), F.lit(settings.inf_time_to_next_order).cast("long")),
         ).withColumn("_target", F.col("target_hours").cast("double"))
     if split_data == "chronological":
         split = splits.split_chronological(prepared, fraction)
@@ -63,7 +62,7 @@ def prepare_boosted(
     else:
         raise ValueError(f"unknown split {split_data!r}; use 'chronological' or 'normal'")
     if kind == "classifier":
-        split = feature_jobs.with_class_weights(split, balance)
+        split = feature_jobs.with_class_weights(split, settings.balance_classes)
     written = _scratch_table(spark, split, f"{kind}-split")
     return Prepared(
         table,
@@ -74,17 +73,35 @@ def prepare_boosted(
     )
 
 
-def boosted_classifier(spark: SparkSession, tables_dir: str, **kw) -> tuple[Prepared, models.BoostedFit]:
-    balance = kw.pop("balance", True)
-    prep = prepare_boosted(spark, tables_dir, "classifier", balance=balance, **kw)
-    fit = models.fit_boosted(prep.train, prep.valid, prep.features, "classifier", weighted=balance)
+def boosted_classifier(
+    spark: SparkSession, tables_dir: str, settings: RunSettings = RunSettings()
+) -> tuple[Prepared, models.BoostedFit]:
+    prep = prepare_boosted(spark, tables_dir, "classifier", settings)
+    fit = models.fit_boosted(
+        prep.train,
+        prep.valid,
+        prep.features,
+        "classifier",
+        weighted=settings.balance_classes,
+        seed=settings.random_seed,
+        patience=settings.early_stopping_rounds,
+    )
     return prep, fit
 
 
-def boosted_regressor(spark: SparkSession, tables_dir: str, **kw) -> tuple[Prepared, models.BoostedFit]:
-    kw.pop("balance", None)
-    prep = prepare_boosted(spark, tables_dir, "regressor", **kw)
-    fit = models.fit_boosted(prep.train, prep.valid, prep.features, "regressor", label="_target")
+def boosted_regressor(
+    spark: SparkSession, tables_dir: str, settings: RunSettings = RunSettings()
+) -> tuple[Prepared, models.BoostedFit]:
+    prep = prepare_boosted(spark, tables_dir, "regressor", settings)
+    fit = models.fit_boosted(
+        prep.train,
+        prep.valid,
+        prep.features,
+        "regressor",
+        label="_target",
+        seed=settings.random_seed,
+        patience=settings.early_stopping_rounds,
+    )
     return prep, fit
 
 
@@ -192,14 +209,14 @@ def train_logistic_cv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(fit.grid, "c_value double, mean_accuracy double, chosen boolean")
 
 
-def logistic_run(spark: SparkSession, tables_dir: str, count_failed: bool = False) -> runs.RunResult:
-    table, vocab, fit = logistic_fit(spark, tables_dir, count_failed)
+def logistic_run(spark: SparkSession, tables_dir: str, settings: RunSettings = RunSettings()) -> runs.RunResult:
+    table, vocab, fit = logistic_fit(spark, tables_dir, settings.count_failed_orders)
     scoring = _scoring(spark, tables_dir, table, models.DEFAULT_GAP_SENTINEL)
-    predictions = _scratch_table(spark, customer_scores(fit.model, scoring), "logistic-scores")
-    run_id = new_id()
+    run_id = new_run_id()
+    predictions = runs.store_predictions(spark, run_id, customer_scores(fit.model, scoring))
     save_model(spark, fit.model, fit.features, vocab, models.DEFAULT_GAP_SENTINEL, f"logistic-{run_id}")
-    metrics = runs.record_run(spark, run_id, predictions, "LogisticRegression", count_failed, "none", False)
-    return runs.RunResult(run_id, predictions, metrics)
+    metrics = runs.record_run(spark, run_id, predictions, "LogisticRegression", runs.unsplit(settings))
+    return runs.RunResult(run_id, "LogisticRegression", predictions, metrics)
 
 
 def logistic_evaluation_run(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -207,18 +224,16 @@ def logistic_evaluation_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return logistic_run(spark, tables_dir).predictions
 
 
-def boosted_classifier_run(
-    spark: SparkSession, tables_dir: str, count_failed: bool = False, split_data: str = "chronological", balance: bool = True
-) -> runs.RunResult:
-    prep, fit = boosted_classifier(spark, tables_dir, count_failed=count_failed, split_data=split_data, balance=balance)
+def boosted_classifier_run(spark: SparkSession, tables_dir: str, settings: RunSettings = RunSettings()) -> runs.RunResult:
+    prep, fit = boosted_classifier(spark, tables_dir, settings)
     scoring = _scoring(spark, tables_dir, prep.table, models.TREE_MISSING_GAP)
-    predictions = _scratch_table(spark, customer_scores(fit.model, scoring), "boosted-scores")
-    run_id = new_id()
+    run_id = new_run_id()
+    predictions = runs.store_predictions(spark, run_id, customer_scores(fit.model, scoring))
     path = save_model(spark, fit.model, fit.features, prep.vocabulary, models.TREE_MISSING_GAP, f"boosted-{run_id}")
     importance = spark.createDataFrame(models.split_counts(fit.model, fit.features), "feature string, splits bigint")
     importance.coalesce(1).write.parquet(f"{path}/feature_importance")
-    metrics = runs.record_run(spark, run_id, predictions, "XGBClassifier", count_failed, split_data, balance)
-    return runs.RunResult(run_id, predictions, metrics)
+    metrics = runs.record_run(spark, run_id, predictions, "XGBClassifier", settings)
+    return runs.RunResult(run_id, "XGBClassifier", predictions, metrics, prep.train.count(), prep.valid.count())
 
 
 def boosted_classifier_evaluation_run(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -226,18 +241,16 @@ def boosted_classifier_evaluation_run(spark: SparkSession, tables_dir: str) -> D
     return boosted_classifier_run(spark, tables_dir).predictions
 
 
-def boosted_regressor_run(
-    spark: SparkSession, tables_dir: str, count_failed: bool = False, split_data: str = "chronological"
-) -> runs.RunResult:
-    prep, fit = boosted_regressor(spark, tables_dir, count_failed=count_failed, split_data=split_data)
+def boosted_regressor_run(spark: SparkSession, tables_dir: str, settings: RunSettings = RunSettings()) -> runs.RunResult:
+    prep, fit = boosted_regressor(spark, tables_dir, settings)
     scoring = _scoring(spark, tables_dir, prep.table, models.TREE_MISSING_GAP)
     hours = fit.model.transform(scoring).withColumn("predicted_hours", F.col("prediction")).drop("prediction")
     labelled = feature_jobs.label_by_horizon(feature_jobs.predicted_times(hours), feature_jobs.horizon_end(prep.table))
-    predictions = _scratch_table(spark, labelled, "regressor-scores")
-    run_id = new_id()
+    run_id = new_run_id()
+    predictions = runs.store_predictions(spark, run_id, labelled)
     save_model(spark, fit.model, fit.features, prep.vocabulary, models.TREE_MISSING_GAP, f"regressor-{run_id}")
-    metrics = runs.record_run(spark, run_id, predictions, "XGBRegressor", count_failed, split_data, False)
-    return runs.RunResult(run_id, predictions, metrics)
+    metrics = runs.record_run(spark, run_id, predictions, "XGBRegressor", settings)
+    return runs.RunResult(run_id, "XGBRegressor", predictions, metrics, prep.train.count(), prep.valid.count())
 
 
 def boosted_regressor_evaluation_run(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -245,23 +258,17 @@ def boosted_regressor_evaluation_run(spark: SparkSession, tables_dir: str) -> Da
     return boosted_regressor_run(spark, tables_dir).predictions
 
 
-def new_id() -> str:
-    return uuid.uuid4().hex
-
-
 def run_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every model in both failure-counting modes and both split kinds, with their metrics."""
     grid = [
-        (model_name, count_failed, split_data)
+        (model_name, RunSettings(count_failed_orders=count_failed, split_data=split_data))
         for count_failed in (False, True)
         for model_name in MODEL_NAMES
         for split_data in (("chronological", "normal") if model_name.startswith("XGB") else ("chronological",))
     ]
     # Cells are independent runs made of many small Spark jobs; a few run at once.
     with ThreadPoolExecutor(max_workers=GRID_CONCURRENCY) as pool:
-        results = list(
-            pool.map(lambda cell: train_and_evaluate(spark, tables_dir, cell[0], cell[1], cell[2], balance=True), grid)
-        )
+        results = list(pool.map(lambda cell: train_and_evaluate(spark, tables_dir, *cell), grid))
     cells = [r.metrics for r in results]
     out = cells[0]
     for c in cells[1:]:
@@ -310,27 +317,51 @@ DEFAULT_MODEL = "XGBClassifier"
 
 
 def train_and_evaluate(
-    spark: SparkSession,
-    tables_dir: str,
-    model_name: str = DEFAULT_MODEL,
-    count_failed: bool = False,
-    split_data: str = "chronological",
-    balance: bool = True,
+    spark: SparkSession, tables_dir: str, model_name: str = DEFAULT_MODEL, settings: RunSettings = RunSettings()
 ) -> runs.RunResult:
     """Run one named model end to end: fit, score the labelled customers, evaluate, store.
 
-    An unknown model name falls back to the default model with a warning (and
-    keeps the requested balancing); an unknown split raises ``ValueError``.
+    An unknown model name falls back to the default model with a warning and
+    keeps all settings; an unknown split raises ``ValueError``.
     """
     if model_name not in MODEL_NAMES:
         warnings.warn(f"unknown model {model_name!r}; running {DEFAULT_MODEL}", stacklevel=2)
         model_name = DEFAULT_MODEL
-    if split_data not in ("chronological", "normal", "random"):
-        raise ValueError(f"unknown split {split_data!r}; use 'chronological' or 'normal'")
-    if model_name == "Baseline":
-        return runs.baseline_run(spark, tables_dir, count_failed)
-    if model_name == "LogisticRegression":
-        return logistic_run(spark, tables_dir, count_failed)
-    if model_name == "XGBClassifier":
-        return boosted_classifier_run(spark, tables_dir, count_failed, split_data, balance)
-    return boosted_regressor_run(spark, tables_dir, count_failed, split_data)
+    if settings.split_data not in ("chronological", "normal", "random"):
+        raise ValueError(f"unknown split {settings.split_data!r}; use 'chronological' or 'normal'")
+    run = {
+        "Baseline": runs.baseline_run,
+        "LogisticRegression": logistic_run,
+        "XGBClassifier": boosted_classifier_run,
+        "XGBRegressor": boosted_regressor_run,
+    }[model_name]
+    return run(spark, tables_dir, settings)
+
+
+# Settings away from the defaults: a larger random validation part and less patience.
+SHORT_RANDOM_RUN = RunSettings(
+    random_seed=7, split_data="normal", validation_data_size=0.25, early_stopping_rounds=5, inf_time_to_next_order=30000
+)
+
+
+def configured_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two runs with their own settings, one under an unknown model name; settings and metrics of each."""
+    requested = [("XGBRegressor", SHORT_RANDOM_RUN), ("Unknown", replace(SHORT_RANDOM_RUN, balance_classes=False))]
+    rows = []
+    for name, settings in requested:
+        result = train_and_evaluate(spark, tables_dir, name, settings)
+        rows.append(
+            result.metrics.select(
+                F.lit(name).alias("requested_model"),
+                "model_name",
+                *asdict(settings),
+                F.lit(result.train_rows).cast("bigint").alias("train_rows"),
+                F.lit(result.validation_rows).cast("bigint").alias("validation_rows"),
+                F.col("rows").alias("scored_customers"),
+                "accuracy",
+                "f1_0",
+                "f1_1",
+                "auc",
+            )
+        )
+    return rows[0].unionByName(rows[1])

@@ -9,7 +9,7 @@ with its feature list and vocabulary.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,11 +22,40 @@ from comeback.sources import store
 from comeback.sources.readers import read_customer_labels
 
 
+@dataclass(frozen=True)
+class RunSettings:
+    """What a training run can be told; every setting is stored with the run's metrics.
+
+    ``inf_time_to_next_order`` is the number of hours that stands for a missing
+    next order when the regressor is trained.
+    """
+
+    random_seed: int = 42
+    split_data: str = "chronological"
+    validation_data_size: float = 0.2
+    early_stopping_rounds: int = 20
+    inf_time_to_next_order: int = 20000
+    count_failed_orders: bool = False
+    balance_classes: bool = True
+
+
 @dataclass
 class RunResult:
+    """A finished run. Runs that split their rows also say how many trained and validated."""
+
     run_id: str
+    model_name: str
     predictions: DataFrame
     metrics: DataFrame
+    train_rows: int | None = None
+    validation_rows: int | None = None
+
+
+def store_predictions(spark: SparkSession, run_id: str, predictions: DataFrame, store_root: str | None = None) -> DataFrame:
+    """Write a run's customer scores to a folder of their own and read them back."""
+    path = f"{store.store_folder(spark, 'predictions', store_root)}/run_id={run_id}"
+    predictions.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def record_run(
@@ -34,26 +63,14 @@ def record_run(
     run_id: str,
     predictions: DataFrame,
     model_name: str,
-    count_failed: bool,
-    split_data: str,
-    balance: bool,
+    settings: RunSettings,
     store_root: str | None = None,
 ) -> DataFrame:
     """Store the run's matrix and report and append its metrics row; return the metrics row."""
     tagged = predictions.select(F.lit(run_id).alias("run_id"), "customer_id", "is_returning_customer", "prediction", "score")
     evaluation_jobs.store_evaluation(spark, tagged, store_root)
-    scores = ev.run_metrics(tagged)
-    metrics = scores.select(
-        "run_id",
-        F.lit(model_name).alias("model_name"),
-        F.lit(bool(count_failed)).alias("count_failed_orders"),
-        F.lit(split_data).alias("split_data"),
-        F.lit(bool(balance)).alias("balance_classes"),
-        "rows",
-        "accuracy",
-        "f1_0",
-        "f1_1",
-        "auc",
+    metrics = ev.run_metrics(tagged).withColumns(
+        {"model_name": F.lit(model_name), **{name: F.lit(value) for name, value in asdict(settings).items()}}
     )
     return evaluation_jobs.store_run_metrics(spark, metrics, store_root)
 
@@ -61,16 +78,21 @@ def record_run(
 def baseline_run(
     spark: SparkSession,
     tables_dir: str,
-    count_failed: bool = False,
+    settings: RunSettings = RunSettings(),
     store_root: str | None = None,
 ) -> RunResult:
     """The rule-baseline run: a return is predicted when the latest kept order is not the first."""
-    table, _ = feature_jobs.materialize(spark, tables_dir, count_failed=count_failed, store_root=store_root)
+    table, _ = feature_jobs.materialize(spark, tables_dir, count_failed=settings.count_failed_orders, store_root=store_root)
     scoring = feats.scoring_set(read_customer_labels(spark, tables_dir), table)
-    predictions = store.write_scratch(spark, feature_jobs.baseline_predictions(scoring), "baseline-scores", store_root)
     run_id = new_run_id()
-    metrics = record_run(spark, run_id, predictions, "Baseline", count_failed, "none", False, store_root)
-    return RunResult(run_id, predictions, metrics)
+    predictions = store_predictions(spark, run_id, feature_jobs.baseline_predictions(scoring), store_root)
+    metrics = record_run(spark, run_id, predictions, "Baseline", unsplit(settings), store_root)
+    return RunResult(run_id, "Baseline", predictions, metrics)
+
+
+def unsplit(settings: RunSettings) -> RunSettings:
+    """The settings of a model that uses all rows as they are: no split, no class balancing."""
+    return replace(settings, split_data="none", balance_classes=False)
 
 
 def baseline_evaluation_run(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from comeback.operators import evaluation as ev
 from comeback.operators import models
 from comeback.plans import model_jobs
+from comeback.plans.feature_jobs import materialize_features
 from tests.compare import data_dir
 
 
@@ -97,3 +98,16 @@ def test_regressor_splits_name_model_features_only(spark, data_root):
     names = [r.feature for r in rows]
     assert names and len(set(names)) == len(names) and all(r.splits > 0 for r in rows)
     assert not {"time_to_next_order", "is_returning_customer", "customer_id", "order_time"} & set(names)
+
+
+def test_configured_runs_follow_and_store_their_settings(spark, data_root):
+    with pytest.warns(UserWarning, match="unknown model 'Unknown'"):
+        rows = {r.requested_model: r for r in model_jobs.configured_runs(spark, data_dir("sf0.001")).collect()}
+    regressor, fallback = rows["XGBRegressor"], rows["Unknown"]
+    assert (regressor.model_name, fallback.model_name) == ("XGBRegressor", "XGBClassifier")
+    assert (regressor.balance_classes, fallback.balance_classes) == (True, False)
+    assert regressor.auc is None and 0 <= fallback.auc <= 1
+    orders = materialize_features(spark, data_dir("sf0.001")).count()
+    for row in rows.values():
+        assert (row.random_seed, row.early_stopping_rounds, row.inf_time_to_next_order) == (7, 5, 30000)
+        assert row.validation_rows == -(-orders // 4) and row.train_rows == orders - row.validation_rows

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from comeback.operators import evaluation as ev
 from comeback.sources import store
@@ -25,11 +24,22 @@ METRIC_COLUMNS = [
     "auc",
 ]
 # The stored run-metrics table: the metrics and every setting of the run.
-STORED_METRICS_SCHEMA = T.StructType.fromDDL(
-    "run_id string, model_name string, count_failed_orders boolean, split_data string, balance_classes boolean, "
-    "random_seed int, early_stopping_rounds int, validation_data_size double, inf_time_to_next_order int, "
-    "rows bigint, accuracy double, f1_0 double, f1_1 double, auc double"
-)
+STORED_METRICS_TYPES = {
+    "run_id": "string",
+    "model_name": "string",
+    "count_failed_orders": "boolean",
+    "split_data": "string",
+    "balance_classes": "boolean",
+    "random_seed": "int",
+    "early_stopping_rounds": "int",
+    "validation_data_size": "double",
+    "inf_time_to_next_order": "int",
+    "rows": "bigint",
+    "accuracy": "double",
+    "f1_0": "double",
+    "f1_1": "double",
+    "auc": "double",
+}
 
 DISTINCT_PREDICTIONS_SQL = "(SELECT DISTINCT run_id, customer_id, is_returning_customer, prediction, score FROM run_predictions)"
 
@@ -126,8 +136,8 @@ SELECT DISTINCT run_id, CAST(NULL AS DOUBLE), 0.0, 0.0 FROM c WHERE tp > 0 AND t
 
 def metrics_with_params(predictions: DataFrame, runs: DataFrame) -> DataFrame:
     """Run metrics joined to the tracked run parameters; runs without parameters drop out."""
-    params = runs.select(*[c for c in runs.columns if c in STORED_METRICS_SCHEMA.fieldNames()])
-    return ev.run_metrics(predictions).join(params, "run_id", "inner").select(*STORED_METRICS_SCHEMA.fieldNames())
+    params = runs.select(*[c for c in runs.columns if c in STORED_METRICS_TYPES])
+    return ev.run_metrics(predictions).join(params, "run_id", "inner").select(*STORED_METRICS_TYPES)
 
 
 def store_run_metrics(spark: SparkSession, metrics: DataFrame, root: str | None = None) -> DataFrame:
@@ -136,12 +146,11 @@ def store_run_metrics(spark: SparkSession, metrics: DataFrame, root: str | None
     Returns the stored rows of the runs just written, read back.
     """
     path = store.store_folder(spark, "run_metrics", root)
-    columns = [F.col(f.name).cast(f.dataType) for f in STORED_METRICS_SCHEMA]
+    columns = [F.col(name).cast(kind) for name, kind in STORED_METRICS_TYPES.items()]
     store.replace_partitions(metrics.select(*columns), path)
     written = metrics.select("run_id").distinct()
-    return spark.read.schema(STORED_METRICS_SCHEMA).parquet(path).join(written, "run_id", "left_semi").select(
-        *STORED_METRICS_SCHEMA.fieldNames()
-    )
+    schema = ", ".join(f"{name} {kind}" for name, kind in STORED_METRICS_TYPES.items())
+    return spark.read.schema(schema).parquet(path).join(written, "run_id", "left_semi").select(*STORED_METRICS_TYPES)
 
 
 def run_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:

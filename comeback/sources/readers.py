@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from comeback.sources.schemas import SCHEMAS
 
@@ -37,15 +38,20 @@ def read_run_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "run_predictions")
 
 
-def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read a (possibly gzip) CSV export with a header under the declared schema.
+def read_csv_lines(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """A CSV export with a header, one row per data line, typed as table ``name`` declares.
 
-    A gzip file cannot be split, so a large export lands in one task; convert it
-    to Parquet once (``ingest_order_log``) and read the Parquet copy afterwards.
+    Beside the table's columns each row carries its original text in ``line``
+    and, in ``misfit``, whether a field doesn't fit its type or the number of
+    fields is wrong; such fields are null. Empty fields are null as well. A
+    record is one line: line breaks inside quotes are not supported, and a line
+    equal to the header is a header. Lines are dealt anew after reading, since a
+    gzip file cannot be split and would otherwise stay in one task.
     """
-    return (
-        spark.read.schema(SCHEMAS[name])
-        .option("header", True)
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
+    columns = SCHEMAS[name].fieldNames()
+    header = ",".join(columns)
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SCHEMAS[name]) + ", _misfit string"
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_misfit", "dateFormat": "yyyy-MM-dd", "escape": '"'}
+    lines = spark.read.text(path).where(F.col("value") != header).hint("rebalance")
+    parsed = lines.select(F.col("value").alias("line"), F.from_csv("value", schema, options).alias("_row"))
+    return parsed.select(*[f"_row.{c}" for c in columns], F.col("_row._misfit").isNotNull().alias("misfit"), "line")

@@ -1,13 +1,15 @@
 """Readers keep declared types; stored tables replace only the runs they hold."""
 
+import gzip
 import os
 import tempfile
 
 from pyspark.sql import functions as F
 
+from comeback.plans.landing import land_exports
 from comeback.sources import store
-from comeback.sources.readers import read_csv_table, read_order_log
-from comeback.sources.schemas import ORDER_LOG_SCHEMA
+from comeback.sources.readers import read_csv_lines, read_order_log
+from comeback.sources.schemas import ORDER_COLUMNS, ORDER_LOG_SCHEMA
 from tests.compare import data_dir, normalised
 
 
@@ -15,11 +17,47 @@ def test_gzip_csv_round_trip(spark, data_root):
     log = read_order_log(spark, data_dir("odd"))
     folder = os.path.join(tempfile.mkdtemp(prefix="csv-"), "order_log")
     log.write.option("header", True).option("compression", "gzip").csv(folder)
-    back = read_csv_table(spark, folder, "order_log")
-    assert back.schema == ORDER_LOG_SCHEMA
+    back = read_csv_lines(spark, folder, "order_log")
+    assert back.where("misfit").count() == 0
+    back = back.select(*ORDER_COLUMNS)
+    assert back.dtypes == log.dtypes
     assert normalised(back.collect()) == normalised(log.collect())
 
 
+def _gzip_lines(folder, name, lines):
+    path = os.path.join(folder, name)
+    with gzip.open(path, "wt") as out:
+        out.writelines(line + "\n" for line in lines)
+    return path
+
+
+def test_landing_accounts_for_every_line(spark):
+    folder = tempfile.mkdtemp(prefix="exports-")
+    # Made-up orders; all but the first two are broken on purpose.
+    orders = [
+        "007,2016-05-01,12,1,0,0.0,0.1,10.3,5,6,7,8,9",
+        '"a,""b",2016-05-01,12,,1,0.0,0.0,1e-3,,,,,',
+        "c,2016-02-30,12,1,0,0.0,0.0,10.0,5,6,7,8,9",
+        "c,2016-02-03,12,1,0.5,0.0,0.0,10.0,5,6,7,8,9",
+        "c,2016-02-03,24,1,0,0.0,0.0,10.0,5,6,7,8,9",
+        "c,2016-02-03",
+        "",
+    ]
+    labels = ["007,1", "007,1", "b,0", "b,1", "c,yes", ",1"]
+    landed = land_exports(
+        spark,
+        _gzip_lines(folder, "orders.csv.gz", [",".join(ORDER_COLUMNS), *orders]),
+        _gzip_lines(folder, "labels.csv.gz", ["customer_id,is_returning_customer", *labels]),
+    )
+    kept = {r.customer_id: r for r in landed.orders.collect()}
+    assert kept.keys() == {"007", 'a,"b'} and kept["007"].delivery_fee == 0.1 and kept['a,"b'].restaurant_id is None
+    rejected = {r.line: r.reject_reason for r in landed.rejected_orders.collect()}
+    assert rejected.keys() == set(orders[2:]) and rejected[orders[4]] == "order_hour outside 0-23"
+    assert landed.order_lines().count() == len(orders)
+    assert [tuple(r) for r in landed.labels.collect()] == [("007", 1)]
+    assert sorted(r.line for r in landed.rejected_labels.collect()) == sorted(labels[2:])
+
+
 def test_replace_partitions_keeps_other_runs(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="runs-"), "metrics")
     first = spark.createDataFrame([("a", 1.0), ("b", 2.0)], "run_id string, value double")

@@ -18,7 +18,8 @@ from comeback.plans import feature_jobs, runs
 from comeback.plans.runs import RunSettings
 from comeback.session import new_run_id
 from comeback.sources import store
-from comeback.sources.readers import read_customer_labels
+from comeback.sources.readers import read_customer_labels, read_order_log, table_path
+from comeback.streaming import feed
 
 
 def _scratch_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
@@ -172,6 +173,41 @@ def load_model(spark: SparkSession, path: str) -> tuple[PipelineModel, dict]:
     return PipelineModel.load(f"{path}/pipeline"), meta
 
 
+def stored_classifier(spark: SparkSession, tables_dir: str) -> str:
+    """Where the default boosted classifier of this order log is stored; fitted first if it isn't yet."""
+    catalog = f"{store.store_folder(spark, 'models')}/_catalog"
+    log_path = table_path(tables_dir, "order_log")
+    params = {"model": "boosted_classifier", "orders": log_path, "orders_state": store.input_state(spark, log_path)}
+    key = store.params_key(params)
+    entry = store.latest_committed(spark, catalog, key)
+    if entry is not None:
+        return entry["path"]
+    prep, fit = boosted_classifier(spark, tables_dir)
+    path = save_model(spark, fit.model, fit.features, prep.vocabulary, models.TREE_MISSING_GAP, "boosted_classifier")
+    store.commit_build(spark, catalog, key, params, path, prep.vocabulary.to_json())
+    return path
+
+
+def customer_scoring_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores of customers with new orders in the feed, from the stored boosted classifier.
+
+    The classifier is not fitted again as orders arrive. A code value that it
+    doesn't know sets none of its indicators.
+    """
+    path = stored_classifier(spark, tables_dir)
+    model, meta = load_model(spark, path)
+
+    def score(rows: DataFrame) -> DataFrame:
+        scored = models.positive_score(model.transform(models.fill_gap(rows, meta["gap_fill"])))
+        return scored.select("customer_id", "order_time", "prediction", "score")
+
+    vocabulary = feats.Vocabulary.from_json(meta["vocabulary"])
+    # The scores belong to this model, so their stream starts anew with it.
+    return feed.refreshed_scores(
+        spark, read_order_log(spark, tables_dir), tables_dir, vocabulary, score, file_glob=feed.FEED_GLOB, log_version=path
+    )
+
+
 def model_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customer scores from the boosted classifier after storing and reloading it.
 

@@ -31,7 +31,13 @@ from comeback.sources import store
 from comeback.sources.ingest import order_reject_reason, split_by_rules
 from comeback.sources.schemas import FEED_COLUMNS, ORDER_COLUMNS, ORDER_FEED_SCHEMA
 
+# The feed table of a folder. A pattern, because a stream takes a single file only that way; it also matches a folder of part files.
+FEED_GLOB = "order_feed.parque[t]"
 BATCH = "batch_id"
+BUCKET = "bucket"
+# Customers are dealt into this many stored parts; a batch reads and rewrites only the parts it touches.
+CUSTOMER_BUCKETS = 64
+BEFORE_FIRST_BATCH = -1
 # The label window: orders dated from this day through the following 179 days.
 WINDOW_START = "2017-03-01"
 WINDOW_DAYS = 180
@@ -55,17 +61,52 @@ def stream_folder(spark: SparkSession, job: str, source: str, root: str | None =
     return store.store_folder(spark, f"streams/{job}-{key}", root)
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one batch's rows as partition ``batch_id``; a replay replaces it."""
+def write_batch(df: DataFrame, path: str, batch_id: int, *parts: str) -> None:
+    """Write one batch's rows as partition ``batch_id``, split further by ``parts``; a replay replaces it."""
     (
         df.withColumn(BATCH, F.lit(int(batch_id)).cast("long"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH)
+        .partitionBy(BATCH, *parts)
         .parquet(path)
     )
 
 
+def by_bucket(df: DataFrame) -> DataFrame:
+    """Rows with the bucket of their customer, gathered by it; large buckets are split over several tasks."""
+    bucket = F.pmod(F.xxhash64("customer_id"), F.lit(CUSTOMER_BUCKETS)).cast("int")
+    return df.withColumn(BUCKET, bucket).hint("rebalance", BUCKET)
+
+
+def current_rows(spark: SparkSession, path: str, before: int | None = None, buckets: list[int] | None = None) -> DataFrame | None:
+    """A table kept by ``upsert_customers``: of each bucket the version written last (by a batch below ``before``)."""
+    found = read_batches(spark, path)
+    if found is None:
+        return None
+    if before is not None:
+        found = found.where(F.col(BATCH) < before)
+    if buckets is not None:
+        found = found.where(F.col(BUCKET).isin(buckets))
+    # One row per bucket.
+    newest = found.groupBy(BUCKET).agg(F.max(BATCH).alias(BATCH)).collect()
+    current = F.lit(False)
+    for row in newest:
+        current = current | ((F.col(BATCH) == row[BATCH]) & (F.col(BUCKET) == row[BUCKET]))
+    return found.where(current).drop(BATCH, BUCKET)
+
+
+def upsert_customers(spark: SparkSession, rows: DataFrame, customers: DataFrame, path: str, batch_id: int, buckets: list[int]) -> None:
+    """Replace all rows of ``customers`` by ``rows`` in the table at ``path``.
+
+    The touched ``buckets`` are written anew as versions of this batch, from
+    the versions of earlier batches, so a replay gives the same table.
+    """
+    earlier = current_rows(spark, path, before=batch_id, buckets=buckets)
+    if earlier is not None:
+        rows = earlier.join(customers, "customer_id", "left_anti").unionByName(rows, allowMissingColumns=True)
+    write_batch(by_bucket(rows), path, batch_id, BUCKET)
+
+
 def read_batches(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.option("mergeSchema", "true").parquet(path)
@@ -257,33 +298,6 @@ def _sequence_key() -> F.Column:
     )
 
 
-def latest_order_upsert(spark: SparkSession, log: DataFrame, feed_dir: str, file_glob: str = "order_feed*.parquet", root: str | None = None, max_files: int | None = None) -> DataFrame:
-    """Each customer's last attempt over the log and the feed, merged as events arrive.
-
-    Each batch writes, per customer among its new events, the greatest attempt
-    by sequence order; the result keeps the greatest over the log's attempts and
-    all batch rows, so a late event older than the kept attempt changes nothing.
-    """
-    payload = F.struct(*[F.col(c) for c in ORDER_COLUMNS])
-
-    def last_attempt(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("customer_id").agg(F.max_by(payload, _sequence_key()).alias("_row")).select("_row.*")
-
-    folder = land_and_apply(spark, "latest_order", feed_dir, {"latest": last_attempt}, file_glob, root, max_files)
-    candidates = last_attempt(log.select(*ORDER_COLUMNS))
-    deltas = read_batches(spark, f"{folder}/latest")
-    if deltas is not None:
-        candidates = candidates.unionByName(deltas.select(*ORDER_COLUMNS))
-    return last_attempt(candidates).select(
-        "customer_id",
-        order_time("order_date", "order_hour").alias("order_time"),
-        "customer_order_rank",
-        "is_failed",
-        "amount_paid",
-        "restaurant_id",
-    )
-
-
 def refresh_by_customer(
     spark: SparkSession,
     job: str,
@@ -293,48 +307,79 @@ def refresh_by_customer(
     file_glob: str = "order_feed*.parquet",
     root: str | None = None,
     max_files: int | None = None,
-    seed: DataFrame | None = None,
-) -> tuple[str, DataFrame]:
-    """Recompute ``compute`` for the customers each batch touches; return (folder, seed rows).
-
-    Each batch lands its new events, then recomputes ``compute`` over the order
-    log and all landed events of just the touched customers and writes those
-    customers' rows as the batch's output. Customers never touched keep the
-    result computed on the log alone.
+    start: DataFrame | None = None,
+    touches: str = "true",
+    log_version: str = "",
+) -> str:
+    """Keep ``compute`` current for the customers whose events arrive; return the stream's folder.
+
+    The stream starts from a copy of the order log stored by customer bucket and
+    from the ``start`` rows, if given, as the first content of table ``rows``.
+    Under another ``log_version`` a new stream starts from the first event.
+    Each batch lands its new events, recomputes ``compute`` over the log and all
+    landed events of the customers it touches (those with a new event for which
+    ``touches`` holds), reading only their buckets, and replaces these
+    customers' rows in ``rows``.
     """
-    folder = stream_folder(spark, job, f"{feed_dir}|{file_glob}", root)
-    landed_path, rows_path = f"{folder}/landed", f"{folder}/rows"
+    folder = stream_folder(spark, job, f"{feed_dir}|{file_glob}|{log_version}", root)
+    landed_path, log_path, rows_path = f"{folder}/landed", f"{folder}/log", f"{folder}/rows"
+    # Nothing landed yet: whatever an interrupted start left is replaced.
+    if read_batches(spark, landed_path) is None:
+        write_batch(by_bucket(log.select(*ORDER_COLUMNS)), log_path, BEFORE_FIRST_BATCH, BUCKET)
+        if start is not None:
+            write_batch(by_bucket(start), rows_path, BEFORE_FIRST_BATCH, BUCKET)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = new_events(spark, batch, landed_path, batch_id)
-        write_batch(fresh, landed_path, batch_id)
-        landed = landed_batches(spark, landed_path).where(F.col(BATCH) <= batch_id)
-        touched = landed.where(F.col(BATCH) == batch_id).select("customer_id").distinct()
-        history_rows = log.select(*ORDER_COLUMNS).unionByName(landed.select(*ORDER_COLUMNS))
-        affected = history_rows.join(touched, "customer_id", "left_semi")
-        write_batch(compute(affected), rows_path, batch_id)
+        write_batch(by_bucket(new_events(spark, batch, landed_path, batch_id)), landed_path, batch_id, BUCKET)
+        landed = read_batches(spark, landed_path)
+        if landed is None:
+            return
+        landed = landed.where(F.col(BATCH) <= batch_id)
+        fresh = landed.where((F.col(BATCH) == batch_id) & F.expr(touches))
+        buckets = [row[BUCKET] for row in fresh.select(BUCKET).distinct().collect()]
+        if not buckets:
+            return
+        touched = fresh.select("customer_id").distinct()
+        in_buckets = F.col(BUCKET).isin(buckets)
+        past = spark.read.parquet(log_path).where(in_buckets).select(*ORDER_COLUMNS)
+        known = past.unionByName(landed.where(in_buckets).select(*ORDER_COLUMNS))
+        rows = compute(known.join(touched, "customer_id", "left_semi"))
+        upsert_customers(spark, rows, touched, rows_path, batch_id, buckets)
 
     run_stream(read_feed_stream(spark, feed_dir, file_glob, max_files), f"{folder}/_checkpoint", handle)
-    return folder, (seed if seed is not None else compute(log.select(*ORDER_COLUMNS)))
+    return folder
 
 
-def merged_customer_rows(spark: SparkSession, folder: str, seed: DataFrame) -> DataFrame:
-    """Seed rows of untouched customers plus, per touched customer, its latest batch's rows."""
-    deltas = read_batches(spark, f"{folder}/rows")
-    if deltas is None:
-        return seed
-    touched = deltas.groupBy("customer_id").agg(F.max(BATCH).alias("_last"))
-    latest = deltas.join(touched, "customer_id").where(F.col(BATCH) == F.col("_last")).drop("_last", BATCH)
-    untouched = seed.join(touched.select("customer_id"), "customer_id", "left_anti")
-    return untouched.unionByName(latest, allowMissingColumns=True)
+def stored_rows(spark: SparkSession, folder: str, like: DataFrame) -> DataFrame:
+    """The stream's table ``rows`` with the columns of ``like``; no rows if nothing was stored."""
+    stored = current_rows(spark, f"{folder}/rows")
+    return spark.createDataFrame([], like.schema) if stored is None else stored.select(*like.columns)
+
+
+def latest_order_upsert(spark: SparkSession, log: DataFrame, feed_dir: str, **kw) -> DataFrame:
+    """Each customer's last attempt over the log and the feed, merged as events arrive.
+
+    A late event older than the stored attempt changes nothing.
+    """
+    payload = F.struct(order_time("order_date", "order_hour").alias("order_time"), *[F.col(c) for c in LATEST_COLUMNS if c != "order_time"])
+
+    def last_attempt(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("customer_id").agg(F.max_by(payload, _sequence_key()).alias("_row")).select("_row.*").select(*LATEST_COLUMNS)
+
+    start = last_attempt(log.select(*ORDER_COLUMNS))
+    folder = refresh_by_customer(spark, "latest_order", log, feed_dir, last_attempt, start=start, **kw)
+    return stored_rows(spark, folder, start)
 
 
 def streaming_gaps(spark: SparkSession, log: DataFrame, feed_dir: str, **kw) -> DataFrame:
     """Gaps and labels over successful attempts, kept current as events arrive."""
-    folder, seed = refresh_by_customer(
-        spark, "order_gaps", log, feed_dir, lambda rows: history.order_gaps(rows, count_failed=False), **kw
-    )
-    return merged_customer_rows(spark, folder, seed).select(*seed.columns)
+
+    def compute(rows: DataFrame) -> DataFrame:
+        return history.order_gaps(rows, count_failed=False)
+
+    start = compute(log.select(*ORDER_COLUMNS))
+    folder = refresh_by_customer(spark, "order_gaps", log, feed_dir, compute, start=start, **kw)
+    return stored_rows(spark, folder, start)
 
 
 def incremental_features(
@@ -360,14 +405,42 @@ def incremental_features(
 
     if stored is None:
         stored, stored_vocabulary = feats.engineer_features(log, count_failed=False, start_date=start_date)
-    folder, seed = refresh_by_customer(spark, "features", log, feed_dir, compute, seed=stored, **kw)
-    merged = merged_customer_rows(spark, folder, seed)
+    folder = refresh_by_customer(spark, "features", log, feed_dir, compute, start=stored, **kw)
+    found = current_rows(spark, f"{folder}/rows")
+    merged = stored if found is None else found
     everything = log.select(*ORDER_COLUMNS).unionByName(landed_events(spark, folder).select(*ORDER_COLUMNS))
     vocab = feats.fit_vocabulary(filter_start_date(everything, start_date))
     seed_vocab = set((stored_vocabulary or feats.Vocabulary()).feature_names())
-    fixed = [c for c in seed.columns if c not in seed_vocab]
+    fixed = [c for c in stored.columns if c not in seed_vocab]
     indicators = [
         (F.coalesce(F.col(n), F.lit(0)) if n in merged.columns else F.lit(0)).cast("int").alias(n)
         for n in vocab.feature_names()
     ]
     return merged.select(*fixed, *indicators)
+
+
+def refreshed_scores(
+    spark: SparkSession,
+    log: DataFrame,
+    feed_dir: str,
+    vocabulary: feats.Vocabulary,
+    score: Callable[[DataFrame], DataFrame],
+    start_date: str = DEFAULT_START_DATE,
+    **kw,
+) -> DataFrame:
+    """One stored score per customer with new successful orders, replaced whenever more arrive.
+
+    ``score`` turns feature rows, built with the given code ``vocabulary``,
+    into (customer_id, order_time, prediction, score); it gets the last row of
+    each customer. Failed attempts change no feature of this mode, so they
+    cause no new score.
+    """
+
+    def compute(rows: DataFrame) -> DataFrame:
+        features, _ = feats.engineer_features(rows, count_failed=False, start_date=start_date, vocabulary=vocabulary)
+        return score(history.latest_feature_row(features))
+
+    folder = refresh_by_customer(spark, "scores", log, feed_dir, compute, touches="is_failed = 0", **kw)
+    stored = current_rows(spark, f"{folder}/rows")
+    columns = "customer_id string, order_time timestamp_ntz, prediction int, score double"
+    return spark.createDataFrame([], columns) if stored is None else stored.select("customer_id", "order_time", "prediction", "score")

@@ -7,7 +7,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from comeback.sources.readers import read_order_feed, read_order_log
+from comeback.operators import features as feats
+from comeback.operators import history
+from comeback.sources.readers import read_order_log
+from comeback.sources.schemas import ORDER_COLUMNS
 from comeback.streaming import feed
 from tests.compare import data_dir, normalised
 
@@ -44,9 +47,6 @@ def test_restart_neither_loses_nor_repeats(spark, split_feed):
 
 
 def test_streaming_gaps_match_batch_recompute(spark, split_feed, data_root):
-    from comeback.operators import history
-    from comeback.sources.schemas import ORDER_COLUMNS
-
     log = read_order_log(spark, data_dir("odd"))
     root = tempfile.mkdtemp(prefix="s4-")
     streamed = feed.streaming_gaps(spark, log, split_feed, root=root, max_files=1)
@@ -69,3 +69,20 @@ def test_returning_flags_only_rise(spark, split_feed, data_root):
     flags = feed.returning_flags(spark, log, split_feed, root=tempfile.mkdtemp(prefix="s7-"), max_files=1)
     assert flags.where((F.col("is_returning_customer") == 1) & (F.col("window_orders") == 0)).count() == 0
     assert flags.select("customer_id").distinct().count() == flags.count()
+
+
+def test_scores_follow_all_orders_of_customers_with_new_successes(spark, split_feed, data_root):
+    log = read_order_log(spark, data_dir("odd"))
+    vocabulary = feats.Vocabulary({"payment_id": [1], "platform_id": [], "transmission_id": []})
+
+    def score(rows):
+        gap = F.coalesce(F.col("time_since_last_order"), F.lit(-1)).cast("double")
+        return rows.select("customer_id", "order_time", F.lit(1).alias("prediction"), gap.alias("score"))
+
+    streamed = feed.refreshed_scores(spark, log, split_feed, vocabulary, score, root=tempfile.mkdtemp(prefix="s8-"), max_files=1)
+    landed = feed.earliest_deliveries(spark.read.parquet(split_feed))
+    orders = log.select(*ORDER_COLUMNS).unionByName(landed.select(*ORDER_COLUMNS))
+    table, _ = feats.engineer_features(orders, count_failed=False, vocabulary=vocabulary)
+    new = landed.where("is_failed = 0").select("customer_id").distinct()
+    expected = score(history.latest_feature_row(table)).join(new, "customer_id", "left_semi")
+    assert _rows(streamed) == _rows(expected) and expected.count() > 0

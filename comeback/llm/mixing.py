@@ -2,7 +2,7 @@
 
 A source's words are counted by exact document length. Whole passes over the
 source are taken first, then an even share of every length, and the few words
-that are left are fitted by a bounded knapsack over the lengths still available.
+that are left are fitted by a bounded knapsack over the documents still available.
 Which documents of a length are taken is decided by a seeded hash.
 """
 
@@ -36,49 +36,90 @@ def source_targets(sizes: Sequence[int], weights: Sequence[float], total: float,
     return targets
 
 
-def fit_counts(lengths: np.ndarray, counts: np.ndarray, budget: int, exact_words: int = 1 << 15) -> np.ndarray:
-    """How many documents of each length to take so that their words come as near ``budget`` as can be found.
+def even_share(lengths: np.ndarray, counts: np.ndarray, words: int, offset: float) -> np.ndarray:
+    """How many documents of each length to take for about ``words``, every length giving the same share.
 
-    An even share of every length is taken first, carrying what rounding leaves
-    from length to length, until ``exact_words`` or fewer are left. A bounded
-    knapsack then finds the best sum of the lengths still available.
+    The share is added up from length to length and rounded there, starting at
+    ``offset`` (0 to 1), so lengths that a single document has give theirs too.
+    The sum is off by less than the longest length.
     """
-    order = np.argsort(-lengths, kind="stable")
-    taken, left = np.zeros(len(lengths), "int64"), budget
     room = int((lengths * counts).sum())
-    for i in order:
-        n, length = int(counts[i]), int(lengths[i])
-        spare = max(0, left - exact_words // 2)
-        taken[i] = min(n, spare * n // room) if room else 0
-        left -= int(taken[i]) * length
-        room -= n * length
-    for i in order:  # rounding may leave more than the knapsack is given
-        more = min(int(counts[i] - taken[i]), max(0, left - exact_words) // int(lengths[i]))
-        taken[i] += more
-        left -= more * int(lengths[i])
-    return taken + _knapsack(lengths, counts - taken, min(max(left, 0), exact_words))
-
-
-def _knapsack(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
-    """Bounded knapsack: the counts whose sum comes nearest to ``budget`` from below."""
+    if words >= room:
+        return counts.copy()
+    order, taken = np.argsort(lengths, kind="stable"), np.zeros(len(lengths), "int64")
+    start = int(offset * room)
+    marks = [(words * seen + start) // room for seen in [0, *np.cumsum(counts[order]).tolist()]]
+    taken[order] = np.diff(marks)
+    return taken
+
+
+def fit_counts(lengths: np.ndarray, counts: np.ndarray, budget: int, seed: int = 42, exact_words: int = 1 << 15) -> np.ndarray:
+    """How many documents of each length to take so that their words come as near ``budget`` as can be found.
+
+    Very long documents are settled first, then an even share of every other
+    length is taken, up to a few documents' words. A bounded knapsack finds the
+    best sum of what is still available. If that misses the budget, it is given
+    more words, ``exact_words`` or little more.
+    """
+    rng = np.random.default_rng(seed)
+    offset, room = rng.random(), int((lengths * counts).sum())
+    long_counts = np.where(lengths > exact_words // 2, counts, 0)
+    long_words = int((lengths * long_counts).sum())
+    first = even_share(lengths, long_counts, budget * long_words // max(room, 1), offset)
+    for_short = budget - int((first * lengths).sum())
+    while for_short < 0:  # rounding may take one too many
+        held = np.flatnonzero(first)
+        enough = held[lengths[held] >= -for_short]
+        i = enough[lengths[enough].argmin()] if len(enough) else held[lengths[held].argmax()]
+        first[i] -= 1
+        for_short += int(lengths[i])
+    for i in rng.permutation(np.flatnonzero(long_counts)):  # or too few: what the short ones cannot fill
+        more = min(int(counts[i] - first[i]), max(0, for_short - (room - long_words)) // int(lengths[i]))
+        first[i] += more
+        for_short -= more * int(lengths[i])
+
+    short_counts = counts - long_counts
+    longest = int(lengths[short_counts > 0].max(initial=0))
+    best, missed = first, for_short
+    for window in (min(8 * longest, exact_words), exact_words):
+        taken = first + even_share(lengths, short_counts, max(0, for_short - window), offset)
+        left = budget - int((taken * lengths).sum())
+        taken += _knapsack(lengths, counts - taken, min(left, 2 * exact_words), rng)
+        left = budget - int((taken * lengths).sum())
+        if left < missed:
+            best, missed = taken, left
+        if not missed:
+            break
+    return best
+
+
+def _knapsack(lengths: np.ndarray, counts: np.ndarray, budget: int, rng: np.random.Generator) -> np.ndarray:
+    """Bounded knapsack: the counts whose sum comes nearest to ``budget`` from below.
+
+    Documents of a length are offered in chunks of 1, 2, 4 and so on. The chunks
+    of all lengths come in random order, as the first that reach the budget are taken.
+    """
     reach = np.zeros(budget + 1, bool)
     reach[0] = True
+    offers, rest, size = [np.zeros((0, 2), "int64")], counts, 1
+    while True:
+        chunk = np.minimum(rest, size)
+        fits = np.flatnonzero((chunk > 0) & (lengths * chunk <= budget))
+        if not len(fits):
+            break
+        offers.append(np.column_stack([fits, chunk[fits]]))
+        rest, size = rest - chunk, 2 * size
     steps: list[tuple[int, int, np.ndarray]] = []
-    for i in np.argsort(lengths, kind="stable"):
-        length, available = int(lengths[i]), int(counts[i])
-        chunk = 1
-        while available > 0 and length * chunk <= budget and not reach[budget]:
-            chunk = min(chunk, available)
-            added = np.zeros_like(reach)
-            added[length * chunk :] = reach[: budget + 1 - length * chunk]
-            added &= ~reach
-            if added.any():
-                steps.append((int(i), chunk, np.packbits(added)))
-                reach |= added
-            available -= chunk
-            chunk *= 2
+    for i, chunk in rng.permutation(np.concatenate(offers)).tolist():
         if reach[budget]:
             break
+        words = int(lengths[i]) * chunk
+        added = np.zeros_like(reach)
+        added[words:] = reach[: budget + 1 - words]
+        added &= ~reach
+        if added.any():
+            steps.append((i, chunk, np.packbits(added)))
+            reach |= added
     taken, at = np.zeros(len(lengths), "int64"), int(np.flatnonzero(reach)[-1])
     for i, chunk, added in reversed(steps):
         if added[at >> 3] >> (7 - (at & 7)) & 1:
@@ -118,7 +159,7 @@ def mix_sources(
         first = frames.iloc[0]
         budget = round(first.target) - int(first.passes) * int(first.source_size)
         frames = frames.sort_values("size", ignore_index=True)
-        frames["extra"] = fit_counts(frames["size"].to_numpy(), frames["rows"].to_numpy(), budget)
+        frames["extra"] = fit_counts(frames["size"].to_numpy(), frames["rows"].to_numpy(), budget, seed)
         return frames[["source", "size", "rows", "extra", "source_size", "target", "passes"]]
 
     same_source = lengths["source"].eqNullSafe(plan["source"])

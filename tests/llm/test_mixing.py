@@ -38,6 +38,24 @@ def test_large_budgets_are_met_exactly_and_evenly():
     assert abs(taken / counts - share).mean() < 0.01
 
 
+@pytest.mark.parametrize("longest, copies", [(100, 1), (1000, 1), (5000, 1), (300, 3)])
+def test_long_documents_get_their_share(longest, copies):
+    lengths, counts = np.arange(1, longest + 1), np.full(longest, copies)
+    budget = int((lengths * counts).sum()) // 2
+    found = np.array([fit_counts(lengths, counts, budget, seed) for seed in range(40)])
+    assert (found @ lengths == budget).all() and (found <= counts).all()
+    assert len(np.unique(found, axis=0)) > 20
+    for fifth in np.array_split(found.mean(axis=0) / copies, 5):
+        assert 0.4 < fifth.mean() < 0.6
+
+
+def test_very_long_documents_are_taken_now_and_then():
+    lengths, counts = np.array([*range(1, 1001), 150_000, 400_000]), np.ones(1002, "int64")
+    found = np.array([fit_counts(lengths, counts, 500_000, seed) for seed in range(60)])
+    assert (found @ lengths == 500_000).all()
+    assert (found[:, -2:].mean(axis=0) > 0.2).all() and (found[:, -2:].mean(axis=0) < 0.8).all()
+
+
 @pytest.mark.parametrize("bucket_rows", [50_000, 20])
 def test_mix(spark, monkeypatch, bucket_rows):
     monkeypatch.setattr(mixing, "BUCKET_ROWS", bucket_rows)

@@ -173,24 +173,30 @@ def mix_sources(
     return _choose(sizes, write_scratch(spark, fitted, "mix-counts"), plan, seed)
 
 
-def _choose(sizes: DataFrame, fitted: DataFrame, plan: DataFrame, seed: int) -> DataFrame:
-    """Take the first ``extra`` documents of each source and length in seeded order.
+def rank_documents(sizes: DataFrame, fitted: DataFrame, seed: int) -> DataFrame:
+    """Documents with words, and whether each is among the first ``extra`` of its source and length in seeded order.
 
     Lengths with very many documents are ranked in hash buckets of bounded size.
     """
-    buckets = F.ceil(F.col("rows") / BUCKET_ROWS)
     keys = ["source_key", "size"]
     named = F.xxhash64(F.coalesce("source", F.lit("")), F.col("source").isNull()).alias("source_key")
-    ranked = sizes.select("doc_id", "source", "size", named).join(
-        fitted.select(named, "size", "rows", "extra"), keys, "left"
-    ).withColumn("hash", F.xxhash64(F.lit(seed), "doc_id")).withColumn("bucket", F.pmod("hash", F.coalesce(buckets, F.lit(1))))
+    ranked = sizes.where("size > 0").select("doc_id", "source", "size", named).join(
+        fitted.select(named, "size", "rows", "extra"), keys
+    ).withColumn("hash", F.xxhash64(F.lit(seed), "doc_id")).withColumn("bucket", F.pmod("hash", F.ceil(F.col("rows") / BUCKET_ROWS)))
     before = Window.partitionBy(*keys).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = ranked.where(f"rows > {BUCKET_ROWS}").groupBy(*keys, "bucket").count()
     starts = starts.select(*keys, "bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("before"))
     place = F.row_number().over(Window.partitionBy(*keys, "bucket").orderBy("hash", "doc_id"))
     placed = ranked.withColumn("place", place).join(starts, [*keys, "bucket"], "left")
-    extra = (F.coalesce("before", F.lit(0)) + F.col("place") <= F.coalesce("extra", F.lit(0))).cast("int")
-    copies = F.when(F.col("size") > 0, F.col("passes") + extra).otherwise(0)
+    chosen = (F.coalesce("before", F.lit(0)) + F.col("place") <= F.col("extra")).cast("int")
+    return placed.select("doc_id", "source", "size", chosen.alias("chosen"))
+
+
+def _choose(sizes: DataFrame, fitted: DataFrame, plan: DataFrame, seed: int) -> DataFrame:
+    """The copies of every document; those without words need no place in the order and get none."""
+    wordless = sizes.where("size = 0").select("doc_id", "source", "size", F.lit(0).alias("chosen"))
+    copies = F.when(F.col("size") > 0, F.col("passes") + F.col("chosen")).otherwise(0)
+    placed = rank_documents(sizes, fitted, seed).unionByName(wordless)
     return placed.join(F.broadcast(plan.withColumnRenamed("source", "name")), F.col("source").eqNullSafe(F.col("name"))).select(
         "doc_id", "size", "source", "source_size", "target", copies.alias("copies"), (copies * F.col("size")).cast("long").alias("taken")
     )

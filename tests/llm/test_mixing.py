@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from comeback.llm import mixing
-from comeback.llm.mixing import fit_counts, mix_sources, source_targets
+from comeback.llm.mixing import fit_counts, mix_sources, rank_documents, source_targets
 
 
 def test_targets_share_the_excess():
@@ -78,5 +78,12 @@ def test_mix(spark, monkeypatch, bucket_rows):
         assert target[source] == pytest.approx(words) and abs(taken[source] - words) <= 1
 
 
+def test_only_documents_with_words_are_ranked(spark):
+    sizes = spark.createDataFrame([(i, "a", i % 3) for i in range(30)], "doc_id long, source string, size long")
+    fitted = spark.createDataFrame([("a", 1, 10, 4), ("a", 2, 10, 7)], "source string, size long, rows long, extra long")
+    found = rank_documents(sizes, fitted, seed=1).groupBy("size").agg({"*": "count", "chosen": "sum"}).collect()
+    assert sorted(map(tuple, found)) == [(1, 10, 4), (2, 10, 7)]
+
+
 def test_empty_table(spark):
     assert mix_sources(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from comeback.llm.common import bound_batches
 
 MAIN, PLAIN = 1, 0
-BY_TAG, BY_MARK = 2, 1
 CHUNK_PAGES = 2048
 HOT_HOSTS = 10_000
 
@@ -30,9 +29,9 @@ INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img
 # Elements that don't end the block around them.
 WITHIN_BLOCKS = INLINE | frozenset("button canvas img input label object script select style svg template noscript".split())
 FURNITURE = frozenset(
-    "aside button canvas datalist dialog footer form head header iframe label menu nav noscript object option script select style svg template textarea title".split()
+    "aside button canvas datalist dialog footer head header iframe label menu nav noscript object option script select style svg template textarea title".split()
 )
-# Words of class, id and role attributes that mark parts around the article.
+# Words of class, id and role attributes that mark parts around the article, or a layout that has such parts.
 MARKS = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|header|masthead|menu|modal|nav\w*|"
     r"newsletter|notices?|pagination|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?:$|[\s_-])",
@@ -43,61 +42,93 @@ SIBLINGS = {"p": ("p",), "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"),
 
 
 class PageBlocks(HTMLParser):
-    """Collects a page's blocks of text as (place, text); parts around the article are left out."""
+    """Collects a page's blocks of text; most parts around the article are left out at once.
+
+    Forms, and elements whose attributes speak of such parts, may also be the
+    layout around the whole page. Their text is kept with the number of its
+    holder, the innermost such element; 0 stands for none.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[int, str]] = []
-        self.words: list[str] = []
-        self.open: list[tuple[str, int, bool]] = []  # name, why it is left out, whether in the article
+        self.blocks: list[tuple[int, list[tuple[int, str]]]] = []  # place, and text by holder
+        self.parts: list[tuple[int, str]] = []
+        self.open: list[tuple[str, bool, int, bool]] = []  # name, whether left out, holder, whether in the article
+        self.parents, self.forms = [0], [0]  # of each holder: the next one around it, the form that it is or is in
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in WITHIN_BLOCKS:
             self.end_block()
         elif tag == "br":
-            self.words.append(" ")
+            self.parts.append((0, " "))
         if tag in VOID:
             return
         if self.open and self.open[-1][0] in SIBLINGS.get(tag, ()):
             self.open.pop()
-        _, hidden, main = self.open[-1] if self.open else ("", 0, False)
+        _, left_out, holder, main = self.open[-1] if self.open else ("", False, 0, False)
         if tag in ("article", "main"):  # a wrapper's class may speak of its sidebar, not of the article
-            hidden, main = hidden if hidden == BY_TAG else 0, True
+            holder, main = self.forms[holder], True
         if tag in FURNITURE:
-            hidden = BY_TAG
-        elif not hidden and tag not in ("html", "body"):
+            left_out = True
+        elif not left_out and tag not in ("html", "body"):
             marked = (name == "hidden" or name in ("class", "id", "role") and value and MARKS.search(value) for name, value in attrs)
-            hidden = BY_MARK if any(marked) else 0
-        if tag not in INLINE or hidden:
-            self.open.append((tag, hidden, main))
+            if tag == "form" or any(marked):
+                self.parents.append(holder)
+                self.forms.append(len(self.forms) if tag == "form" else self.forms[holder])
+                holder = len(self.parents) - 1
+        if tag not in INLINE or left_out or holder:
+            self.open.append((tag, left_out, holder, main))
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in WITHIN_BLOCKS:
             self.end_block()
-        if any(name == tag for name, _, _ in self.open):
+        if any(name == tag for name, *_ in self.open):
             while self.open.pop()[0] != tag:
                 pass
 
     def handle_data(self, data: str) -> None:
-        if not (self.open and self.open[-1][1]):
-            self.words.append(data)
+        _, left_out, holder, _ = self.open[-1] if self.open else ("", False, 0, False)
+        if not left_out:
+            self.parts.append((holder, data))
 
     def end_block(self) -> None:
-        if self.words:
-            text = " ".join("".join(self.words).split())
-            self.words = []
-            if text:
-                self.blocks.append((MAIN if self.open and self.open[-1][2] else PLAIN, text))
+        if self.parts:
+            self.blocks.append((MAIN if self.open and self.open[-1][3] else PLAIN, self.parts))
+            self.parts = []
+
+    def layout(self) -> list[bool]:
+        """Of each holder: whether it and all around it hold over half of the page's text."""
+        sizes = [0] * len(self.parents)
+        for _, parts in self.blocks:
+            for holder, text in parts:
+                sizes[holder] += sum(map(len, text.split()))
+        total, shown = sum(sizes), [True]
+        for holder in range(len(sizes) - 1, 0, -1):
+            sizes[self.parents[holder]] += sizes[holder]
+        for holder in range(1, len(sizes)):
+            shown.append(shown[self.parents[holder]] and 2 * sizes[holder] > total)
+        return shown
+
+    def texts(self, shown: list[bool]) -> list[tuple[int, str]]:
+        """The blocks as (place, text), with the text of the holders that are ``shown``."""
+        found = ((place, " ".join("".join(text for holder, text in parts if shown[holder]).split())) for place, parts in self.blocks)
+        return [(place, text) for place, text in found if text]
 
 
 def page_blocks(html: str) -> list[tuple[int, str]]:
-    """Blocks of a page in order. If it has an article with text, these are the article's alone."""
+    """Blocks of a page in order. If it has an article with text, these are the article's alone.
+
+    Without one outside of forms and marked elements, those that hold most of
+    the page's text are taken for its layout and hide nothing.
+    """
     parser = PageBlocks()
     parser.feed(html)
     parser.close()
     parser.end_block()
-    main = [block for block in parser.blocks if block[0] == MAIN]
-    return main or parser.blocks
+    blocks = parser.texts([True] + [False] * (len(parser.parents) - 1))
+    if len(parser.parents) > 1 and not any(place == MAIN for place, _ in blocks):
+        blocks = parser.texts(parser.layout())
+    return [block for block in blocks if block[0] == MAIN] or blocks
 
 
 def repeated_words(pages: list[list[str]], least_words: int = 8, least_pages: int = 3) -> list[np.ndarray]:

@@ -3,7 +3,7 @@
 import random
 
 from comeback.llm import page_text
-from comeback.llm.page_text import extract_pages, repeated_words
+from comeback.llm.page_text import extract_pages, page_blocks, repeated_words
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{{}}</style><script>var t="</p><p>no";</script></head><body class="has-sidebar">
 <nav><ul><li><a href="/a">Menu</a></li></ul></nav><!-- note --><div class="ad top">Buy {0}</div>
@@ -37,6 +37,20 @@ def test_shared_runs_go_where_no_article_is_marked(spark, monkeypatch):
         assert found[99].text == notice
 
 
+def test_layout_around_the_page_hides_nothing():
+    aside = '<div class="sidebar"><p>More</p></div><form><p>Mail us</p></form>'
+    text = "<p>The text of this page is longer than all that stands beside it.</p>"
+    want = "The text of this page is longer than all that stands beside it."
+    for page in (
+        f'<div class="layout has-sidebar"><div class="content">{text}</div>{aside}</div>',
+        f'<form id="page"><div class="has-sidebar">{text}{aside}</div></form>',
+        f"<form><p>Before</p><article>{text}</article>{aside}</form>",
+        f"<p>{want}</p>{aside}",
+    ):
+        assert [block for _, block in page_blocks(page)] == [want]
+    assert [block for _, block in page_blocks(f'<article>Short</article><div class="comments">{text}</div>')] == ["Short"]
+
+
 def test_odd_pages(spark):
     html = [None, "", "plain text", "<p>open", "<<>&bogus; </div></p>", "<article></article><p>after</p>", "<p>a" * 3000]
     found = run(spark, [(i, None if i else "", h) for i, h in enumerate(html)])

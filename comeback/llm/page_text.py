@@ -2,7 +2,8 @@
 
 Pages of one host share menus, notices and adverts word for word. Their word
 streams are laid end to end and sorted by suffix; long runs of words found on
-several pages are boilerplate and go, unique runs stay. Markup decides where it
+several pages are boilerplate and go, unique runs stay. On hosts too large for
+one suffix array, the pages of every run are counted by its hash. Markup decides where it
 is clear: a passage inside the article stays even if other articles quote it,
 and navigation goes even if only one page has it.
 """
@@ -15,14 +16,16 @@ from html.parser import HTMLParser
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from comeback.llm.common import bound_batches
+from comeback.sources.store import write_scratch
 
 MAIN, PLAIN = 1, 0
 CHUNK_PAGES = 2048
-HOT_HOSTS = 10_000
+RUN_WORDS, RUN_PAGES = 8, 3
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strong sub sup time tt u var wbr".split())
@@ -131,7 +134,7 @@ def page_blocks(html: str) -> list[tuple[int, str]]:
     return [block for block in blocks if block[0] == MAIN] or blocks
 
 
-def repeated_words(pages: list[list[str]], least_words: int = 8, least_pages: int = 3) -> list[np.ndarray]:
+def repeated_words(pages: list[list[str]], least_words: int = RUN_WORDS, least_pages: int = RUN_PAGES) -> list[np.ndarray]:
     """For each page's words: whether a run of ``least_words`` or more that ``least_pages`` pages share covers them.
 
     The suffix array of all pages laid end to end is sorted by doubling the
@@ -163,9 +166,28 @@ def repeated_words(pages: list[list[str]], least_words: int = 8, least_pages: in
     return [covered[end - len(words) - 1 : end - 1] for end, words in zip(ends, pages)]
 
 
-def without_boilerplate(pages: list[list[tuple[int, str]]]) -> list[str]:
-    """Texts of one host's pages: blocks outside an article lose the runs that the pages share."""
-    covers = repeated_words([[word for _, text in blocks for word in text.split(" ")] for blocks in pages])
+def run_hashes(words: list[str]) -> np.ndarray:
+    """A 64-bit hash of each run of RUN_WORDS words, by its first word."""
+    hashes = np.array([xxhash.xxh64_intdigest(word) for word in words], "uint64")
+    found = np.zeros(max(0, len(words) - RUN_WORDS + 1), "uint64")
+    for i in range(RUN_WORDS if len(found) else 0):
+        found = found * np.uint64(0x9E3779B97F4A7C15) + hashes[i : i + len(found)]
+    return found.view("int64")
+
+
+def covered_words(words: list[str], runs: np.ndarray) -> np.ndarray:
+    """For each word: whether one of the ``runs``, given by hash, covers it."""
+    starts = np.flatnonzero(np.isin(run_hashes(words), runs))
+    covered = np.zeros(len(words), bool)
+    for i in range(RUN_WORDS):
+        covered[starts + i] = True
+    return covered
+
+
+def without_boilerplate(pages: list[list[tuple[int, str]]], runs: np.ndarray | None = None) -> list[str]:
+    """Texts of one host's pages: blocks outside an article lose the runs that the pages share, or else the given ``runs``."""
+    streams = [[word for _, text in blocks for word in text.split(" ")] for blocks in pages]
+    covers = repeated_words(streams) if runs is None else [covered_words(words, runs) for words in streams]
     texts = []
     for blocks, covered in zip(pages, covers):
         kept, start = [], 0
@@ -181,19 +203,42 @@ def without_boilerplate(pages: list[list[tuple[int, str]]]) -> list[str]:
     return texts
 
 
+def shared_runs(pages: DataFrame) -> DataFrame:
+    """Hashes of the runs that RUN_PAGES pages of a host share, for each ``host`` and ``part`` with a page to clean of them.
+
+    ``pages`` has ``host``, ``part``, ``places`` and ``texts``, a row for each
+    page. ``runs`` is spread over several rows, so that none grows with its part.
+    """
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                runs = np.unique(run_hashes([word for text in row["texts"] for word in text.split(" ")]))
+                same = [pa.repeat(pa.scalar(value, kind), len(runs)) for value, kind in (
+                    (row["host"], pa.string()), (row["part"], pa.int64()), (int(PLAIN in row["places"]), pa.int32())
+                )]
+                yield pa.RecordBatch.from_arrays([*same, pa.array(runs)], names=["host", "part", "plain", "run"])
+
+    found = pages.select("host", "part", "places", "texts").mapInArrow(hashed, "host string, part long, plain int, run long")
+    by_part = found.groupBy("host", "run", "part").agg(F.count("*").alias("pages"), F.max("plain").alias("plain"))
+    on_host = F.sum("pages").over(Window.partitionBy("host", "run"))  # a row for each part at most
+    shared = by_part.withColumn("pages", on_host).where((F.col("pages") >= RUN_PAGES) & (F.col("plain") == 1))
+    return shared.groupBy("host", "part", F.pmod("run", F.lit(64)).alias("slice")).agg(F.collect_list("run").alias("runs")).drop("slice")
+
+
 def extract_pages(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url``, ``text`` and ``n_chars`` (code points) of every page.
 
     Null and empty pages give an empty text; rows that repeat a page_id are
     extracted one by one and count as pages of their own. Null urls form one host.
-    The pages of a host are compared in groups of up to CHUNK_PAGES. The
-    hosts with most pages are spread over tasks; any other is streamed through
-    one task group by group.
+    Hosts with over CHUNK_PAGES pages are spread over tasks in parts of about
+    that size; what their pages share is counted over all parts.
     """
-    bound_batches(pages.sparkSession)
+    spark = pages.sparkSession
+    bound_batches(spark)
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^(?:[a-zA-Z][\w+.-]*:)?(?://)?([^/?#]*)", 1))
     sizes = pages.groupBy(host.alias("host")).count().where(F.col("count") > CHUNK_PAGES)
-    hot = sizes.orderBy(F.desc("count"), "host").limit(HOT_HOSTS).select("host", F.ceil(F.col("count") / CHUNK_PAGES).alias("groups"))
+    large = write_scratch(spark, sizes.select("host", F.ceil(F.col("count") / CHUNK_PAGES).alias("parts")), "large-hosts")
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -204,28 +249,46 @@ def extract_pages(pages: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*columns, places, texts], names=["page_id", "url", "host", "places", "texts"])
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group, current = [], None
+        group, runs, current = [], [], None
 
         def rows() -> pa.RecordBatch:
-            texts = without_boilerplate([list(zip(row["places"], row["texts"])) for row in group])
+            shared = np.concatenate(runs) if runs else None
+            texts = without_boilerplate([list(zip(row["places"], row["texts"])) for row in group], shared)
             columns = [pa.array([row["page_id"] for row in group], "int64"), pa.array([row["url"] for row in group], "string")]
             sizes = pa.array([len(text) for text in texts], "int64")
             return pa.RecordBatch.from_arrays([*columns, pa.array(texts, "string"), sizes], names=["page_id", "url", "text", "n_chars"])
 
         for batch in batches:
             for row in batch.to_pylist():
-                if group and ((row["host"], row["part"]) != current or len(group) >= 2 * CHUNK_PAGES):
+                other = (row["host"], row["part"]) != current
+                if group and (other or len(group) >= 2 * CHUNK_PAGES):
                     yield rows()
                     group = []
-                current = row["host"], row["part"]
-                group.append(row)
+                if other:
+                    runs, current = [], (row["host"], row["part"])
+                if row["runs"] is None:
+                    group.append(row)
+                else:  # these come before the part's pages
+                    runs.append(np.array(row["runs"], "int64"))
         if group:
             yield rows()
 
-    parsed = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), host.alias("host"), "html").mapInArrow(
-        parse, "page_id long, url string, host string, places array<tinyint>, texts array<string>"
-    )
-    part = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("groups", F.lit(1))).alias("part")
-    grouped = parsed.join(F.broadcast(hot), "host", "left").select("page_id", "url", "host", part, "places", "texts")
-    ordered = grouped.repartition("host", "part").sortWithinPartitions("host", "part", "page_id")
+    def parsed(some: DataFrame) -> DataFrame:
+        found = some.mapInArrow(parse, "page_id long, url string, host string, places array<tinyint>, texts array<string>")
+        part = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("parts", F.lit(1))).alias("part")
+        return found.join(F.broadcast(large), "host", "left").select("page_id", "url", "host", part, "places", "texts")
+
+    named = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), host.alias("host"), "html")
+
+    def of(hosts: DataFrame) -> DataFrame:
+        return parsed(named.join(F.broadcast(hosts.select("host")), "host", "left_semi").select(*named.columns))
+
+    dealt = parsed(named).withColumn("runs", F.lit(None).cast("array<long>"))
+    if not large.isEmpty():
+        # Pages are parsed again where needed, as storing their texts takes more disk than the input.
+        to_clean = of(large).where(F.array_contains("places", F.lit(PLAIN).cast("tinyint"))).select("host").distinct()
+        to_clean = write_scratch(spark, to_clean, "hosts-to-clean")
+        if not to_clean.isEmpty():
+            dealt = dealt.unionByName(shared_runs(of(to_clean)), allowMissingColumns=True)
+    ordered = dealt.repartition("host", "part").sortWithinPartitions("host", "part", F.col("runs").isNull(), "page_id")
     return ordered.mapInArrow(clean, "page_id long, url string, text string, n_chars long")

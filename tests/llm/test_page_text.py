@@ -37,6 +37,21 @@ def test_shared_runs_go_where_no_article_is_marked(spark, monkeypatch):
         assert found[99].text == notice
 
 
+def test_runs_of_few_pages_go_on_large_hosts_too(spark, monkeypatch):
+    rng = random.Random(2)
+    words = lambda count: " ".join("w%d" % rng.randrange(9000) for _ in range(count))
+    notices, bodies = [words(12) for _ in range(15)], [words(30) for _ in range(47)]
+    rows = [(i, "http://h.example/%d" % i, f"<div>{notices[i // 3]}</div><div>{b}</div>") for i, b in enumerate(bodies[:45])]
+    # Two pages are too few to share a run; an article keeps what others repeat.
+    rows += [(i, "http://h.example/%d" % i, f"<div>only on two pages of this host and so not taken out</div><div>{bodies[i]}</div>") for i in (45, 46)]
+    rows.append((47, "http://h.example/47", f"<article>{notices[0]}</article>"))
+    for pages in (2048, 4):
+        monkeypatch.setattr(page_text, "CHUNK_PAGES", pages)
+        found = run(spark, rows)
+        assert len(found) == 48 and [found[i].text for i in range(45)] == bodies[:45]
+        assert found[45].text.startswith("only on two pages") and found[47].text == notices[0]
+
+
 def test_layout_around_the_page_hides_nothing():
     aside = '<div class="sidebar"><p>More</p></div><form><p>Mail us</p></form>'
     text = "<p>The text of this page is longer than all that stands beside it.</p>"

@@ -1,11 +1,10 @@
-"""Exact duplicate documents by an extendible-hash index on shared files.
-
-The index maps 64-bit keys of normalised texts to buckets. A directory of key
-prefixes names each key's bucket; while a bucket holds too many different keys
-the directory doubles and the bucket splits. Buckets are key ranges, each
-written as files of its own by the task that owns it. Texts that share a key are
-chained: compared byte by byte with the first of them, and those that differ
-form the chain's next link.
+"""Exact duplicate documents by grouping whole texts, with the groups stored in buckets.
+
+Documents are grouped by the 64-bit key of their normalised text and the text
+itself, so different texts that share a key stay apart. The groups are then
+stored by key as an extendible-hash index: a directory of key prefixes names
+each key's bucket, and a bucket with too many different texts splits. The
+buckets only lay out the stored groups; they do not decide which texts are equal.
 """
 
 from __future__ import annotations

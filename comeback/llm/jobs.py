@@ -7,7 +7,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comeback.llm import embedding_dedup, exact_dedup, language, line_dedup, mixing, packing, page_text, sharding, simhash, token_files
+from comeback.llm import (
+    embedding_dedup, exact_dedup, language, line_dedup, manifest, mixing, packing, page_text, phrases, quality, sharding, simhash, token_files,
+)
 from comeback.llm.common import read_documents, tokenizer_json
 from comeback.sources.readers import table_path
 from comeback.sources.store import store_folder
@@ -79,3 +81,33 @@ def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the numbers of its lines that nearly repeat an earlier line of the corpus."""
     found = line_dedup.repeated_lines(read_documents(spark, tables_dir), least_similarity=0.8)
     return found.select("doc_id", "n_lines", F.size("removed").alias("n_removed"), "removed")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document's quality from its text; a fifth of the documents is held out of training."""
+    docs = read_documents(spark, tables_dir)
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5)) == 0
+    model = quality.learn_quality(docs, spark.read.parquet(table_path(tables_dir, "labels")), ~held_out)
+    return quality.score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 strongest collocations of each language, among phrases that occur a hundred times."""
+    return phrases.collocations(read_documents(spark, tables_dir), least=100, top=2000)
+
+
+def dataset_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place in the corpus manifest, and whether its proof notices a text that lost its line feeds.
+
+    Half of the documents, chosen by the checksum of their ids, are checked with
+    such a text; the others as they are.
+    """
+    chosen = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(2)) == 0
+    text = F.when(chosen, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    claimed = manifest.row_digest(*[text if name == "text" else F.col(name) for name in manifest.LEAF_COLUMNS]).alias("claimed")
+    leaves, nodes = manifest.corpus_manifest(read_documents(spark, tables_dir), [claimed])
+    checked = manifest.folded_roots(manifest.prove(leaves, nodes), "claimed")
+    return checked.select(
+        "doc_id", F.col("hash").alias("leaf"), "subroot", "root", F.sha2("proof", 256).alias("proof_sha256"), "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )

@@ -6,16 +6,17 @@ merged element by element. A merged stripe holds the counts of all phrases that
 extend its prefix by a word, and the greatest of them says whether the prefix
 occurs only as part of a longer phrase.
 
-Three passes over the texts count words, pairs and longer phrases. A phrase can
-only be frequent if all shorter ones inside it are, so a pass skips the places
-where the last one found no frequent phrase. It knows them by a bit table of
-fixed size; a place let through by chance is counted and then falls below the
-threshold.
+Stripes grow by one word per pass over the texts. A phrase can only be frequent
+if the two phrases one word shorter inside it are, so a pass skips all places
+where the last one found none. It knows them by a bit table of fixed size; a
+place let through by chance is counted and then falls below the threshold.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +31,9 @@ from comeback.sources.store import write_scratch
 LANGUAGE_UNKNOWN = "und"
 SLICE_BYTES = 16 << 20
 FILTER_BITS = 27
-WIDE_SHARE = 1000  # a prefix with over a thousandth of all words before it has its stripe cut into CELLS
+WIDE_SHARE = 1000  # the stripe of a prefix that holds over a thousandth of all words is cut into CELLS
 CELLS = 64
+PARTS = 64
 
 _GAP, _BREAK = 1, 2
 SEPARATORS = np.zeros(256, "uint8")
@@ -44,8 +46,6 @@ SPREAD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0
 _random = np.random.default_rng(0)
 BYTE_HASHES, PLACE_HASHES = _random.integers(1, 1 << 63, 256, "uint64"), _random.integers(1, 1 << 63, 4096, "uint64") | np.uint64(1)
 
-STRIPE_SCHEMA = "lang string, prefix_words int, prefix string, cell int, next array<string>, n array<long>"
-
 
 def split_words(data: np.ndarray) -> tuple[pa.StringArray, np.ndarray]:
     """The words of UTF-8 bytes, ASCII letters lower-cased, and the number of the piece that each lies in."""
@@ -53,28 +53,38 @@ def split_words(data: np.ndarray) -> tuple[pa.StringArray, np.ndarray]:
     inside = kinds == 0
     edges = np.flatnonzero(np.diff(np.concatenate([[False], inside, [False]]).astype("int8")))
     starts, ends = edges[::2], edges[1::2]
-    pieces = np.cumsum(kinds == _BREAK, dtype="int32")[starts] if len(starts) else np.zeros(0, "int32")
+    pieces = np.searchsorted(np.flatnonzero(kinds == _BREAK), starts)
     offsets = np.concatenate([[0], np.cumsum(ends - starts)]).astype("int32")
     return pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(LOWER[data[inside]])), pieces
 
 
 def slices(batches: Iterator[pa.RecordBatch], slice_bytes: int) -> Iterator[tuple[str, np.ndarray]]:
     """The whole texts of each language, joined and cut at piece ends into slices of about ``slice_bytes``."""
+    held: dict[str, list[bytes]] = {}
+    sizes: Counter[str] = Counter()
     for batch in batches:
-        by_lang: dict[str, list[bytes]] = {}
         for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").cast("binary").to_pylist()):
-            by_lang.setdefault(lang, []).append(text)
-        for lang, texts in by_lang.items():
-            data, start = np.frombuffer(b"\n".join(texts), "uint8"), 0
-            while start < len(data):
-                end = start + slice_bytes
-                while end < len(data):  # a piece may be longer than a slice
-                    found = np.flatnonzero(SEPARATORS[data[end : end + slice_bytes]] == _BREAK)
-                    end += int(found[0]) if len(found) else slice_bytes
-                    if len(found):
-                        break
-                yield lang, data[start:end]
-                start = end
+            held.setdefault(lang, []).append(text)
+            sizes[lang] += len(text)
+            full = [lang] if sizes[lang] >= slice_bytes else list(held) if sizes.total() >= 2 * slice_bytes else []
+            for name in full:
+                yield from _cut(name, b"\n".join(held.pop(name)), slice_bytes)
+                del sizes[name]
+    for lang, texts in held.items():
+        yield from _cut(lang, b"\n".join(texts), slice_bytes)
+
+
+def _cut(lang: str, text: bytes, slice_bytes: int) -> Iterator[tuple[str, np.ndarray]]:
+    data, start = np.frombuffer(text, "uint8"), 0
+    while start < len(data):
+        end = start + slice_bytes
+        while end < len(data):  # a piece may be longer than a slice
+            found = np.flatnonzero(SEPARATORS[data[end : end + slice_bytes]] == _BREAK)
+            end += int(found[0]) if len(found) else slice_bytes
+            if len(found):
+                break
+        yield lang, data[start:end]
+        start = end
 
 
 def word_hashes(words: pa.StringArray) -> np.ndarray:
@@ -89,59 +99,52 @@ def word_hashes(words: pa.StringArray) -> np.ndarray:
     return (mixed ^ (mixed >> np.uint64(32))) * SPREAD[0]
 
 
-def phrase_slots(hashes: list[np.ndarray], langs: np.ndarray) -> np.ndarray:
-    """Slots in the bit table for phrases given by the hashes of their first, second, ... words and of their language."""
-    mixed = langs
+def mix_words(hashes: list[np.ndarray], mixed: np.ndarray) -> np.ndarray:
+    """Hashes of phrases from those of their first, second, ... words, starting from ``mixed``."""
     for spread, word in zip(SPREAD, hashes):
         mixed = (mixed ^ word) * spread
         mixed = mixed ^ (mixed >> np.uint64(29))
-    return mixed >> np.uint64(64 - FILTER_BITS)
+    return mixed
+
+
+def phrase_slots(hashes: list[np.ndarray], langs: np.ndarray) -> np.ndarray:
+    """Slots in the bit table for phrases given by the hashes of their words and of their language."""
+    return mix_words(hashes, langs) >> np.uint64(64 - FILTER_BITS)
 
 
-def slice_stripes(
-    lang: str, data: np.ndarray, lengths: list[int], known_words: int = 0, known: np.ndarray | None = None, wide: list[str] = ()
-) -> Iterator[pa.Table]:
-    """Stripes of one slice of text, a table for each number of prefix words in ``lengths``.
+def slice_stripes(lang: str, data: np.ndarray, bundles: int, m: int, known: np.ndarray | None = None, wide: Sequence[str] = ()) -> pa.RecordBatch | None:
+    """Stripes of all prefixes of ``m`` words in one slice of text, packed into ``bundles`` by their prefix.
 
-    ``known`` is the bit table of the frequent phrases of ``known_words`` words;
-    a longer phrase counts only where all phrases of that length inside it are
-    known. Prefixes that begin with a ``wide`` phrase of that length have their
-    stripes cut into cells by the next word.
+    ``known`` is the bit table of the frequent phrases of ``m`` words. ``wide``
+    prefixes have their stripes cut by the next word and spread over CELLS bundles.
     """
     words, pieces = split_words(data)
     coded = words.dictionary_encode()
     codes, names = coded.indices.to_numpy(), coded.dictionary
-    if len(codes) <= known_words:
-        return
+    if len(codes) <= m:
+        return None
     hashes = word_hashes(names)
     at = np.arange(len(codes))
-    if known_words:
-        first, lang_hash = hashes[codes], word_hashes(pa.array([lang or " "]))
-        slots = phrase_slots([first[i : len(codes) - known_words + 1 + i] for i in range(known_words)], lang_hash)
+    if m:
+        worded = hashes[codes]
+        slots = phrase_slots([worded[i : len(codes) - m + 1 + i] for i in range(m)], word_hashes(pa.array([lang or " "])))
         found = (known[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype("uint8") & 1).astype(bool)
-        found &= pieces[: len(found)] == pieces[known_words - 1 :]
-        at = np.flatnonzero(found)
-    for m in lengths:
-        if known_words:  # the phrase of known length that starts so many words later must be known too
-            later = at + (m + 1 - known_words)
-            inside = later < len(found)
-            at = at[inside][found[later[inside]]]
-            at = at[pieces[at] == pieces[at + m]]
-        if not len(at):
-            return
-        keys = [f"w{i}" for i in range(m)]
-        counted = pa.table({f"w{i}": codes[at + i] for i in range(m + 1)}).group_by([*keys, f"w{m}"], use_threads=False).aggregate([([], "count_all")])
-        following = counted.column(f"w{m}").combine_chunks()
-        parts = [names.take(counted.column(key).combine_chunks()) for key in keys]
-        cells = np.zeros(len(following), "int32")
-        if wide:
-            start = _joined(parts[:known_words], len(following))
-            split = pc.is_in(start, pa.array(wide, "string")).to_numpy(zero_copy_only=False)
-            cells[split] = (hashes[following.to_numpy()[split]] % np.uint64(CELLS)).astype("int32")
-        entries = pa.table({"prefix": _joined(parts, len(following)), "cell": cells, "next": names.take(following), "n": counted.column("count_all")})
-        made = entries.group_by(["prefix", "cell"], use_threads=False).aggregate([("next", "list"), ("n", "list")])
-        langs, count = pa.array([lang] * made.num_rows, "string"), pa.array(np.full(made.num_rows, m, "int32"))
-        yield pa.table([langs, count, *(made.column(name) for name in ("prefix", "cell", "next_list", "n_list"))], names=["lang", "prefix_words", "prefix", "cell", "next", "n"])
+        at = np.flatnonzero(found[:-1] & found[1:] & (pieces[:-m] == pieces[m:]))
+    if not len(at):
+        return None
+    keys = [f"w{i}" for i in range(m)]
+    counted = pa.table({f"w{i}": codes[at + i] for i in range(m + 1)}).group_by([*keys, f"w{m}"], use_threads=False).aggregate([([], "count_all")])
+    following = counted.column(f"w{m}").combine_chunks()
+    prefix = _joined([names.take(counted.column(key).combine_chunks()) for key in keys], len(following))
+    mixed = mix_words([hashes[counted.column(key).to_numpy()] for key in keys], np.zeros(len(following), "uint64"))
+    split = pc.is_in(prefix, pa.array(wide, "string")).to_numpy(zero_copy_only=False)
+    mixed[split] += hashes[following.to_numpy()[split]] % np.uint64(CELLS)
+    entries = pa.table({"bundle": (mixed % np.uint64(bundles)).astype("int32"), "prefix": prefix, "next": names.take(following), "n": counted.column("count_all")})
+    stripes = entries.group_by(["bundle", "prefix"], use_threads=False).aggregate([("next", "list"), ("n", "list")]).sort_by("bundle").combine_chunks()
+    held, starts = np.unique(stripes.column("bundle").to_numpy(), return_index=True)
+    columns = [stripes.column(name).combine_chunks() for name in ("prefix", "next_list", "n_list")]
+    packed = pa.ListArray.from_arrays(pa.array([*starts, stripes.num_rows], "int32"), pa.StructArray.from_arrays(columns, ["prefix", "next", "n"]))
+    return pa.RecordBatch.from_arrays([pa.array([lang] * len(held), "string"), pa.array(held), packed], names=["lang", "bundle", "stripes"])
 
 
 def _joined(words: list[pa.StringArray], rows: int) -> pa.StringArray:
@@ -151,25 +154,27 @@ def _joined(words: list[pa.StringArray], rows: int) -> pa.StringArray:
     return pc.binary_join_element_wise(*words, " ")
 
 
-def count_stripes(
-    docs: DataFrame, slice_bytes: int, lengths: list[int], known_words: int = 0, known: np.ndarray | None = None, wide: set[tuple[str, str]] = frozenset()
+def merged_stripes(
+    docs: DataFrame, slice_bytes: int, prefix_words: int, known: np.ndarray | None = None, wide: set[tuple[str, str]] = frozenset()
 ) -> DataFrame:
-    """``slice_stripes`` of all texts; ``wide`` has languages and phrases."""
+    """The stripes of all texts merged: ``lang``, ``prefix``, ``next`` and ``n``. ``wide`` has languages and phrases.
+
+    Stripes travel in bundles, several for each shuffle partition; their
+    entries are summed where a bundle arrives.
+    """
     table = docs.sparkSession.sparkContext.broadcast(known)
+    bundles = 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, data in slices(batches, slice_bytes):
-            for made in slice_stripes(lang, data, lengths, known_words, table.value, [phrase for of, phrase in wide if of == lang]):
-                yield from made.combine_chunks().to_batches(max_chunksize=100_000)
-
-    return docs.mapInArrow(count, STRIPE_SCHEMA)
+            made = slice_stripes(lang, data, bundles, prefix_words, table.value, [phrase for of, phrase in wide if of == lang])
+            if made is not None:
+                yield made
 
-
-def merge_stripes(stripes: DataFrame) -> DataFrame:
-    """One count for each entry of each prefix's stripe. Stripes travel whole; their entries meet after the shuffle."""
-    dealt = stripes.repartition("lang", "prefix", "cell")
-    entries = dealt.select("lang", "prefix", "cell", "prefix_words", F.explode(F.arrays_zip("next", "n")).alias("entry"))
-    return entries.groupBy("lang", "prefix", "cell", "prefix_words", F.col("entry.next").alias("next")).agg(F.sum("entry.n").alias("n"))
+    stripes = docs.mapInArrow(count, "lang string, bundle int, stripes array<struct<prefix:string,next:array<string>,n:array<long>>>")
+    stripes = stripes.repartition("lang", "bundle").select("lang", "bundle", F.inline("stripes"))
+    entries = stripes.select("lang", "bundle", "prefix", F.explode(F.arrays_zip("next", "n")).alias("entry"))
+    return entries.groupBy("lang", "bundle", "prefix", F.col("entry.next").alias("next")).agg(F.sum("entry.n").alias("n")).drop("bundle")
 
 
 def bit_table(phrases: DataFrame) -> np.ndarray:
@@ -196,23 +201,20 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int, slice_bytes: int
     spark = docs.sparkSession
     bound_batches(spark)
     texts = docs.select(F.coalesce("lang", F.lit(LANGUAGE_UNKNOWN)).alias("lang"), whole_text().alias("text"))
-    phrase = F.when(F.col("prefix_words") == 0, F.col("next")).otherwise(F.concat_ws(" ", "prefix", "next"))
-
-    def frequent(stripes: DataFrame, name: str) -> DataFrame:
-        kept = merge_stripes(stripes).where(F.col("n") >= least)
-        return write_scratch(spark, kept.select("lang", phrase.alias("phrase"), (F.col("prefix_words") + 1).alias("words"), "prefix", "n"), name)
 
-    # All words are the stripe of the empty prefix; it is always cut into cells.
+    # All words are the stripe of the empty prefix; it is always cut.
     langs = [row["lang"] for row in texts.select("lang").distinct().collect()]
-    words = write_scratch(spark, merge_stripes(count_stripes(texts, slice_bytes, [0], wide={(lang, "") for lang in langs})), "phrase-words")
+    words = write_scratch(spark, merged_stripes(texts, slice_bytes, 0, wide={(lang, "") for lang in langs}), "phrase-words")
     sizes = write_scratch(spark, words.groupBy("lang").agg(F.sum("n").alias("total")), "phrase-sizes")
     share = (sizes.agg(F.sum("total")).first()[0] or 0) // WIDE_SHARE
-    found = [words.where(F.col("n") >= least).select("lang", phrase.alias("phrase"), F.lit(1).alias("words"), "prefix", "n")]
-    for known_words, lengths in ((1, [1]), (2, list(range(2, longest)))):
+    found = [words.where(F.col("n") >= least).select("lang", F.col("next").alias("phrase"), F.lit(1).alias("words"), "prefix", "n")]
+    for m in range(1, longest):
         # Fewer than WIDE_SHARE phrases of one length can hold that share of all words.
         wide = {(row["lang"], row["phrase"]) for row in found[-1].where(F.col("n") > share).collect()}
-        found.append(frequent(count_stripes(texts, slice_bytes, lengths, known_words, bit_table(found[-1]), wide), f"phrases-{known_words}"))
-    return found[0].unionByName(found[1]).unionByName(found[2]), sizes
+        longer = merged_stripes(texts, slice_bytes, m, bit_table(found[-1]), wide).where(F.col("n") >= least)
+        longer = longer.select("lang", F.concat_ws(" ", "prefix", "next").alias("phrase"), F.lit(m + 1).alias("words"), "prefix", "n")
+        found.append(write_scratch(spark, longer, f"phrases-{m + 1}"))
+    return reduce(DataFrame.unionByName, found), sizes
 
 
 def collocations(docs: DataFrame, least: int = 100, longest: int = 5, top: int = 2000, slice_bytes: int = SLICE_BYTES) -> DataFrame:
@@ -251,7 +253,7 @@ def collocations(docs: DataFrame, least: int = 100, longest: int = 5, top: int =
 
     # First the best of each of many parts, so that no task sorts all phrases of a language.
     order = [F.desc("score"), F.desc("a"), F.asc("phrase")]
-    part = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(CELLS))).orderBy(*order)
+    part = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(PARTS))).orderBy(*order)
     best = ranked.withColumn("rank", F.row_number().over(part)).where(F.col("rank") <= top)
     best = best.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order)).cast("long")).where(F.col("rank") <= top)
     return best.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")

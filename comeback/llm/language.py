@@ -22,7 +22,7 @@ from comeback.llm.common import bound_batches
 UNDETERMINED = "und"
 GRAMS = 1 << 16
 CHUNK = 1 << 20
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER_OR_NUMERAL = re.compile(r"[^\W\d_]")
 
 
 @dataclass
@@ -41,6 +41,11 @@ class LanguageModel:
         return np.logaddexp(0, -self.codes * odds).sum(axis=1)
 
 
+def has_letter(text: str) -> bool:
+    """Whether the text has a letter; numerals such as ² and ½ are none."""
+    return any(found[0].isalpha() for found in _LETTER_OR_NUMERAL.finditer(text))
+
+
 def trigrams(text: str) -> Iterator[np.ndarray]:
     """Hashed byte trigrams of a whole text, ASCII letters lower-cased, in chunks of bounded size."""
     data = np.frombuffer(b" %b " % text.encode("utf-8", "replace").lower(), "uint8")
@@ -110,12 +115,13 @@ def identify_languages(docs: DataFrame, model: LanguageModel, sure: float = 0.9)
 
     The score is the chosen language's share of the likelihood that the losses
     imply, from 0 to 1; below ``sure`` the text counts as ambiguous. Null texts
-    and texts without a letter are ``und`` with score 0. Only the text decides.
+    and texts without a letter are ``und`` with score 0. Only the text decides;
+    rows that repeat a doc_id or have none are classified one by one.
     """
     bound_batches(docs.sparkSession)
 
     def decode(text: str | None) -> tuple[str, float]:
-        if not model.languages or text is None or not _LETTER.search(text):
+        if not model.languages or text is None or not has_letter(text):
             return UNDETERMINED, 0.0
         losses = model.losses(text)
         best = int(losses.argmin())

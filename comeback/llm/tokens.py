@@ -9,10 +9,12 @@ from __future__ import annotations
 
 import functools
 import re
+import string
 from array import array
 from collections import ChainMap
 from collections.abc import Iterator
 
+import numpy as np
 from tokenizers import Tokenizer
 
 # White space as tokenizers see it (Python's \s also holds the separators 1C to 1F).
@@ -22,20 +24,22 @@ PIECE = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 # Where a text may be cut: after a word, before white space.
 CUT = re.compile(r"(?<=[\S\x1c-\x1f])(?=[^\S\x1c-\x1f])")
 STRETCH = 1 << 20
-CLOSING = (",", ".")
+JOINED = 200
+NOTHING = "\0"
 
 
 class Encoder:
     """Encodes texts as bytes: their ids as little-endian unsigned 32-bit integers.
 
     Right for tokenizers that split at white space and between letters and
-    punctuation before merging, as byte-level BPE and BPE with word ends do. Special tokens written out in a text
-    are encoded as ordinary text.
+    punctuation before merging, as byte-level BPE and BPE with word ends do. A
+    special token written out in a text becomes that token, as the library has it.
     """
 
     def __init__(self, definition: str, max_pieces: int = 1_000_000):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.lowers = '"Lowercase"' in definition  # then a capital at the start of a sentence makes no new word
         self.max_pieces = max_pieces
         self.known: dict[str, bytes] = {}
 
@@ -59,6 +63,9 @@ class Encoder:
             found[owner].append(ids)
 
     def _encode_split(self, texts: list[str]) -> list[bytes]:
+        if any(token in text for token in self.special for text in texts):
+            rest = iter(self._encode_split([text for text in texts if not any(token in text for token in self.special)]))
+            return [self._encode_whole(text) if any(token in text for token in self.special) else next(rest) for text in texts]
         split = [_pieces(text) for text in texts]
         ids = [list(map(self.known.get, pieces)) for pieces in split]
         new = {piece for pieces, found in zip(split, ids) if None in found for piece, known in zip(pieces, found) if known is None}
@@ -67,22 +74,46 @@ class Encoder:
             for i, pieces in enumerate(split):
                 if None in ids[i]:
                     ids[i] = [known if known is not None else fresh[piece] for piece, known in zip(pieces, ids[i])]
-            # The first pieces seen are mostly the frequent ones; once full, rare ones are encoded anew.
-            if len(self.known) < self.max_pieces:
+            # The first pieces seen are mostly the frequent ones. Half the room is left to words alone, which cost most to encode.
+            if len(self.known) < self.max_pieces // 2:
                 self.known.update(fresh)
         return [b"".join(found) for found in ids]
 
+    def _encode_whole(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
     def _encode_new(self, pieces: list[str]) -> dict[str, bytes]:
-        """Ids of pieces not met before. A word's closing comma or stop is a token of its own, so the word may be known."""
-        stems = {piece: piece[:-1] if piece[-1:] in CLOSING and piece[-2:-1].isalpha() else piece for piece in pieces}
-        marks = {"\0" + mark for mark in CLOSING}
-        words = [word for word in marks.union(stems.values()) if word not in self.known]
-        encoded = self.tokenizer.encode_batch_fast([_written(word) for word in words], add_special_tokens=False)
-        fresh = {word: array("I", e.ids).tobytes() for word, e in zip(words, encoded)}
+        """Ids of pieces not met before. Punctuation that closes a word has tokens of its own, so the word may be known."""
+        parts = [_closing(piece) for piece in pieces]
+        if self.lowers:
+            parts = [(stem.lower() if stem.isascii() else stem, mark) for stem, mark in parts]
+        words = {part for both in parts for part in both}.difference(self.known)
+        fresh = dict(zip(words, self._encode_apart([_written(word) for word in words])))
         if len(self.known) < self.max_pieces:
             self.known.update(fresh)
         ids = ChainMap(fresh, self.known)
-        return {piece: ids[stem] if stem is piece else ids[stem] + ids["\0" + piece[-1]] for piece, stem in stems.items()}
+        return {piece: ids[stem] + ids[mark] if mark != NOTHING else ids[stem] for piece, (stem, mark) in zip(pieces, parts)}
+
+    def _encode_apart(self, words: list[str]) -> list[bytes]:
+        """Ids of each word by itself. The library takes many at a time, with a special token between them as a border."""
+        if not self.special:
+            return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        border, found = self.tokenizer.token_to_id(self.special[0]), []
+        groups = [words[i : i + JOINED] for i in range(0, len(words), JOINED)]
+        for e in self.tokenizer.encode_batch_fast([self.special[0].join(group) for group in groups], add_special_tokens=False):
+            ids = np.array(e.ids, "<u4")
+            data, start = ids.tobytes(), 0
+            for end in np.flatnonzero(ids == border).tolist():
+                found.append(data[4 * start : 4 * end])
+                start = end + 1
+            found.append(data[4 * start :])
+        return found
+
+
+def _closing(piece: str) -> tuple[str, str]:
+    """The piece up to its last letter and the punctuation after it; the whole piece and NOTHING if there is none."""
+    stem = piece.rstrip(string.punctuation)
+    return (stem, "\0" + piece[len(stem) :]) if len(stem) < len(piece) and stem[-1:].isalpha() else (piece, NOTHING)
 
 
 def _stretches(text: str) -> Iterator[str]:

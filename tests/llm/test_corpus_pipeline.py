@@ -42,3 +42,26 @@ def test_mix_counts_repeated_rows_one_by_one(spark):
     assert abs(sum(len(r.text.split()) for r in mixed[0]) - 1.5 * words) <= 3
     assert Counter(mixed[0]) <= Counter(2 * rows)
     assert Counter(mixed[0]) == Counter(mixed[1])
+
+
+def test_whole_pipeline_keeps_clean_documents_and_extra_columns(spark, tmp_path):
+    """Made-up documents: clean ones, an exact copy, a text without a letter, null and repeated ids, clashing column names."""
+    rng = random.Random(6)
+    clean = [" ".join("".join(rng.choices("abcdefghij", k=5)) for _ in range(60)) for _ in range(12)]
+    texts = [*clean, clean[0] + " ", "½ ²", None]
+    rows = [(None if i == 3 else min(i, 10), text, "en", f"s{i % 2}", 1, i, i) for i, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars int, row_key int, kept_key int")
+    kept = docs
+    for _, stage in corpus.STAGES[:3]:
+        kept = stage(spark, kept, "")
+        assert kept.columns == docs.columns
+    found = {r.row_key: r for r in kept.collect()}
+    assert set(range(1, 12)) < set(found) and len(found) == 12 and all(tuple(r) == rows[i] for i, r in found.items())
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    assert corpus.run(spark, str(tmp_path)).count() > 0
+
+
+def test_stages_on_no_documents(spark):
+    none = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars int")
+    for _, stage in corpus.STAGES:
+        assert stage(spark, none, "").count() == 0

@@ -18,7 +18,7 @@ def test_held_out_accuracy_and_odd_texts(spark):
         lang = sorted(SYLLABLES)[i % 6]
         words = ["".join(rng.choices(SYLLABLES[lang].split(), k=rng.randint(1, 3))) for _ in range(rng.choice([8, 200]))]
         rows.append((i, " ".join(words), lang if i % 10 else None, lang))
-    odd = [None, "", "123 456 !?", "\n", "the the of an " * 100_000]
+    odd = [None, "", "123 456 !?", "½ ² Ⅷ", "the the of an " * 100_000]
     rows += [(1000 + i, text, "aa" if i == 2 else None, None) for i, text in enumerate(odd)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, lang_pred string")
     held_out = F.col("doc_id") % 7 == 0

@@ -15,7 +15,7 @@ from comeback.llm.common import tokenizer_json
 from comeback.llm.token_files import id_checksums, read_tokens, write_tokens
 from comeback.llm.tokens import Encoder
 
-TEXTS = ["Hello, world!", None, "", "  two  spaces\n\n\nand lines \n", "é é 　x\x1cy\x00z", "<|endoftext|> it's 42²", "a " * 3000, "Hello, world!"]
+TEXTS = ["Hello, world!", None, "", "  two  spaces\n\n\nand lines \n", "é é 　x\x1cy\x00z", "<|endoftext|> it's 42²", "Éa|x<|endoftext|>ÉB!?. İI. dogs'' WORD$$$ x_", "a " * 3000, "Hello, world!"]
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
@@ -24,7 +24,6 @@ def test_encoder_equals_the_library(name, stretch, monkeypatch):
     monkeypatch.setattr(tokens, "STRETCH", stretch)
     definition = tokenizer_json(name)
     library = Tokenizer.from_str(definition)
-    library.encode_special_tokens = True
     texts = [t or "" for t in TEXTS]
     texts += [a + b + c for a in ("x", " ", "\n", "\t", "") for b in ("\n", " ", "\r\n", "\xa0", "!") for c in ("\n", " y", "'s", " ", "")]
     for limit in (0, 1000):
@@ -40,7 +39,6 @@ def test_round_trip(spark, tmp_path):
     docs = spark.createDataFrame([(100 - i, t, i) for i, t in enumerate(TEXTS)], "doc_id long, text string, ids int")
     write_tokens(docs.repartition(3), path, definition, end_id=1)
     library, start = Tokenizer.from_str(definition), 0
-    library.encode_special_tokens = True
     sums = {r.doc_id: r for r in id_checksums(read_tokens(spark, path)).collect()}
     rows = read_tokens(spark, path).orderBy("doc_id").collect()
     assert len(rows) == len(TEXTS)

@@ -10,14 +10,17 @@ Result tables are read by merging those batch outputs (the latest batch wins
 per key).
 
 Events are delivered at least once: a redelivery carries the same event_id
-and order with a later ``received_at``. Landing keeps the earliest delivery of
-each event and drops any later one, however late it arrives.
+with another ``received_at``, and files may come in any order. Landing keeps the
+earliest delivery of each event. If that one is read after a later one, it takes
+its place: the landed row is withdrawn, and what was derived from it is
+corrected.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -38,6 +41,10 @@ BUCKET = "bucket"
 # Customers are dealt into this many stored parts; a batch reads and rewrites only the parts it touches.
 CUSTOMER_BUCKETS = 64
 BEFORE_FIRST_BATCH = -1
+# Landed events replaced by an earlier delivery lie beside their table, with the batch that had landed them.
+WITHDRAWN = "withdrawn"
+LANDED_IN = "landed_in"
+CHANGE = "change"
 # The label window: orders dated from this day through the following 179 days.
 WINDOW_START = "2017-03-01"
 WINDOW_DAYS = 180
@@ -74,8 +81,17 @@ def write_batch(df: DataFrame, path: str, batch_id: int, *parts: str) -> None:
 
 def by_bucket(df: DataFrame) -> DataFrame:
     """Rows with the bucket of their customer, gathered by it; large buckets are split over several tasks."""
-    bucket = F.pmod(F.xxhash64("customer_id"), F.lit(CUSTOMER_BUCKETS)).cast("int")
-    return df.withColumn(BUCKET, bucket).hint("rebalance", BUCKET)
+    return df.withColumn(BUCKET, customer_bucket()).hint("rebalance", BUCKET)
+
+
+def customer_bucket() -> F.Column:
+    return F.pmod(F.xxhash64("customer_id"), F.lit(CUSTOMER_BUCKETS)).cast("int")
+
+
+def of_customers(rows: DataFrame, customers: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The rows of ``customers``, or with ``left_anti`` all others; a null customer_id is a customer like any other."""
+    chosen = customers.select(F.col("customer_id").alias("_chosen"))
+    return rows.join(chosen, F.col("customer_id").eqNullSafe(F.col("_chosen")), how)
 
 
 def current_rows(spark: SparkSession, path: str, before: int | None = None, buckets: list[int] | None = None) -> DataFrame | None:
@@ -103,7 +119,7 @@ def upsert_customers(spark: SparkSession, rows: DataFrame, customers: DataFrame,
     """
     earlier = current_rows(spark, path, before=batch_id, buckets=buckets)
     if earlier is not None:
-        rows = earlier.join(customers, "customer_id", "left_anti").unionByName(rows, allowMissingColumns=True)
+        rows = of_customers(earlier, customers, "left_anti").unionByName(rows, allowMissingColumns=True)
     write_batch(by_bucket(rows), path, batch_id, BUCKET)
 
 
@@ -114,10 +130,27 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def landed_batches(spark: SparkSession, path: str) -> DataFrame:
-    """Events written by ``write_batch`` with their batch; no rows if every batch so far was empty."""
-    found = read_batches(spark, path)
-    return spark.createDataFrame([], ORDER_FEED_SCHEMA).withColumn(BATCH, F.lit(0).cast("long")) if found is None else found
+def landed_batches(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
+    """Events landed at ``path`` (by batches below ``before``) and not withdrawn since, with their batch."""
+    landed, withdrawn = read_batches(spark, path), read_batches(spark, f"{path}-{WITHDRAWN}")
+    if landed is None:
+        return None
+    if before is not None:
+        landed = landed.where(F.col(BATCH) < before)
+    if withdrawn is None:
+        return landed
+    if before is not None:
+        withdrawn = withdrawn.where(F.col(BATCH) < before)
+    return landed.join(withdrawn.select("event_id", F.col(LANDED_IN).alias(BATCH)), ["event_id", BATCH], "left_anti")
+
+
+def batch_changes(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
+    """What a batch changed: its new events with ``change`` 1, and those it withdrew with -1."""
+    parts = [spark.createDataFrame([], ORDER_FEED_SCHEMA).withColumn(CHANGE, F.lit(0))]
+    for found, change in ((read_batches(spark, path), 1), (read_batches(spark, f"{path}-{WITHDRAWN}"), -1)):
+        if found is not None:
+            parts.append(found.where(F.col(BATCH) == batch_id).select(*FEED_COLUMNS, F.lit(change).alias(CHANGE)))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def run_stream(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None]) -> None:
@@ -131,6 +164,13 @@ def run_stream(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame,
     query.awaitTermination()
 
 
+def delivery_order(event: str | None = None) -> F.Column:
+    """Sort key of an event's deliveries: by ``received_at``, then by content, nulls last."""
+    columns = ["received_at", *[c for c in FEED_COLUMNS if c not in ("event_id", "received_at")]]
+    named = [(c, F.col(f"{event}.{c}" if event else c)) for c in columns]
+    return F.struct(*[part for c, value in named for part in (value.isNull().alias(f"no_{c}"), value.alias(c))])
+
+
 def earliest_deliveries(events: DataFrame) -> DataFrame:
     """One row per event_id: the delivery with the earliest ``received_at``.
 
@@ -139,26 +179,34 @@ def earliest_deliveries(events: DataFrame) -> DataFrame:
     aggregate, combined map-side, so many redeliveries of one event never meet
     in one task.
     """
-    others = [c for c in FEED_COLUMNS if c not in ("event_id", "received_at")]
-    key = F.struct(F.col("received_at"), *[F.col(c) for c in others])
-    picked = events.groupBy("event_id").agg(F.min_by(F.struct(*FEED_COLUMNS), key).alias("_e"))
+    picked = events.groupBy("event_id").agg(F.min_by(F.struct(*FEED_COLUMNS), delivery_order()).alias("_e"))
     return picked.select("_e.*")
 
 
-def new_events(spark: SparkSession, batch: DataFrame, landed_path: str, batch_id: int) -> DataFrame:
-    """Events of this batch not landed by an earlier batch, earliest delivery each."""
+def land_batch(spark: SparkSession, batch: DataFrame, path: str, batch_id: int, *parts: str) -> None:
+    """Land the batch's events that are new, or earlier deliveries than those landed by earlier batches.
+
+    The landed rows that they replace are written beside the table as withdrawn.
+    ``parts`` are further partition columns, at present only the customer bucket.
+    """
+    place = by_bucket if BUCKET in parts else lambda rows: rows
     first = earliest_deliveries(batch)
-    landed = read_batches(spark, landed_path)
+    landed = landed_batches(spark, path, before=batch_id)
     if landed is None:
-        return first
-    earlier = landed.where(F.col(BATCH) < batch_id).select("event_id")
+        write_batch(place(first), path, batch_id, *parts)
+        return
     # Only the ids of this batch are looked up among the landed ids.
-    seen = earlier.join(first.select("event_id"), "event_id", "left_semi")
-    return first.join(seen, "event_id", "left_anti")
+    known = landed.join(first.select("event_id"), "event_id", "left_semi")
+    known = known.select("event_id", F.struct(*FEED_COLUMNS).alias("old"), F.col(BATCH).alias(LANDED_IN))
+    met = first.join(known, "event_id", "left")
+    news = met.where(F.col("old").isNull() | (delivery_order() < delivery_order("old")))
+    withdrawn = news.where(F.col("old").isNotNull()).select("old.*", LANDED_IN)
+    write_batch(place(withdrawn), f"{path}-{WITHDRAWN}", batch_id, *parts)
+    write_batch(place(news.select(*FEED_COLUMNS)), path, batch_id, *parts)
 
 
 def late_events(events: DataFrame, late_hours: int = LATE_HOURS) -> DataFrame:
-    """Events received more than ``late_hours`` after the end of their order hour."""
+    """Changed events received more than ``late_hours`` after the end of their order hour."""
     ot = order_time("order_date", "order_hour")
     limit = ot + F.make_dt_interval(F.lit(0), F.lit(1 + late_hours))
     return events.where(F.col("received_at") > limit).select(
@@ -167,6 +215,7 @@ def late_events(events: DataFrame, late_hours: int = LATE_HOURS) -> DataFrame:
         ot.alias("order_time"),
         "received_at",
         hours_between(ot, F.col("received_at")).alias("lateness_hours"),
+        CHANGE,
     )
 
 
@@ -179,21 +228,19 @@ def land_and_apply(
     root: str | None = None,
     max_files: int | None = None,
 ) -> str:
-    """Land each event once (earliest delivery) and write derived rows of the new events.
+    """Land each event once (earliest delivery) and write rows derived from what each batch changes.
 
     Per batch: the new events go to ``landed``, and each ``outputs[name]`` of
-    the new events goes to table ``name``, all as partition ``batch_id``.
-    Returns the folder holding the tables.
+    the batch's changes (see ``batch_changes``) goes to table ``name``, all as
+    partition ``batch_id``. Returns the folder holding the tables.
     """
     folder = stream_folder(spark, job, f"{feed_dir}|{file_glob}", root)
     landed_path = f"{folder}/landed"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = new_events(spark, batch, landed_path, batch_id)
-        write_batch(fresh, landed_path, batch_id)
-        landed = landed_batches(spark, landed_path).where(F.col(BATCH) == batch_id).drop(BATCH)
+        land_batch(spark, batch, landed_path, batch_id)
         for name, fn in outputs.items():
-            write_batch(fn(landed), f"{folder}/{name}", batch_id)
+            write_batch(fn(batch_changes(spark, landed_path, batch_id)), f"{folder}/{name}", batch_id)
 
     run_stream(read_feed_stream(spark, feed_dir, file_glob, max_files), f"{folder}/_checkpoint", handle)
     return folder
@@ -205,7 +252,8 @@ def land_feed(spark: SparkSession, feed_dir: str, file_glob: str = "order_feed*.
 
 
 def landed_events(spark: SparkSession, folder: str) -> DataFrame:
-    return landed_batches(spark, f"{folder}/landed").select(*FEED_COLUMNS)
+    landed = landed_batches(spark, f"{folder}/landed")
+    return spark.createDataFrame([], ORDER_FEED_SCHEMA) if landed is None else landed.select(*FEED_COLUMNS)
 
 
 def quarantined_late(spark: SparkSession, folder: str) -> DataFrame:
@@ -213,7 +261,8 @@ def quarantined_late(spark: SparkSession, folder: str) -> DataFrame:
     cols = ["event_id", "customer_id", "order_time", "received_at", "lateness_hours"]
     if late is None:
         return spark.createDataFrame([], "event_id long, customer_id string, order_time timestamp_ntz, received_at timestamp_ntz, lateness_hours long")
-    return late.select(*cols)
+    # An event leaves the quarantine when an earlier delivery shows that it came in time.
+    return late.groupBy(*cols).agg(F.sum(CHANGE).alias(CHANGE)).where(F.col(CHANGE) > 0).select(*cols)
 
 
 def ingest_feed(spark: SparkSession, feed_dir: str, file_glob: str = "order_feed*.parquet", root: str | None = None, max_files: int | None = None) -> str:
@@ -232,15 +281,15 @@ def ingest_feed(spark: SparkSession, feed_dir: str, file_glob: str = "order_feed
 def hourly_counts(spark: SparkSession, feed_dir: str, file_glob: str = "order_feed*.parquet", root: str | None = None, max_files: int | None = None) -> DataFrame:
     """Orders, failures and takings per order hour, revised as late events arrive.
 
-    Each batch writes the per-hour totals of its new events; the result sums
+    Each batch writes the per-hour totals of what it changed; the result sums
     them per hour, so an hour reached by a late event is revised.
     """
 
     def per_hour(events: DataFrame) -> DataFrame:
         return events.groupBy(order_time("order_date", "order_hour").alias("order_time")).agg(
-            F.count(F.lit(1)).cast("long").alias("orders"),
-            F.count_if(F.col("is_failed") == 1).cast("long").alias("failed_orders"),
-            F.sum("amount_paid").alias("amount_paid"),
+            F.sum(CHANGE).alias("orders"),
+            F.sum(F.when(F.col("is_failed") == 1, F.col(CHANGE)).otherwise(0)).alias("failed_orders"),
+            F.sum(F.col("amount_paid") * F.col(CHANGE)).alias("amount_paid"),
         )
 
     folder = land_and_apply(spark, "hourly_counts", feed_dir, {"hours": per_hour}, file_glob, root, max_files)
@@ -251,7 +300,7 @@ def hourly_counts(spark: SparkSession, feed_dir: str, file_glob: str = "order_fe
         F.sum("orders").cast("long").alias("orders"),
         F.sum("failed_orders").cast("long").alias("failed_orders"),
         F.sum("amount_paid").alias("amount_paid"),
-    )
+    ).where("orders > 0")
 
 
 def _window_filter() -> F.Column:
@@ -263,20 +312,20 @@ def returning_flags(spark: SparkSession, log: DataFrame, feed_dir: str, file_glo
     """Return flags per customer, raised as qualifying feed events arrive.
 
     Starts from every order-log customer flagged 0. Each batch writes, per
-    customer among its new events, how many are dated in the label window; the
-    result sums them. A flag only goes from 0 to 1, and events outside the
-    window never change it.
+    customer among the events it changed, how many are dated in the label window;
+    the result sums them. A flag goes from 0 to 1 and stays, unless the order
+    that raised it is withdrawn; events outside the window never change it.
     """
 
     def per_customer(events: DataFrame) -> DataFrame:
-        return events.groupBy("customer_id").agg(F.count_if(_window_filter()).cast("long").alias("window_orders"))
+        return events.groupBy("customer_id").agg(F.sum(F.when(_window_filter(), F.col(CHANGE)).otherwise(0)).alias("window_orders"), F.sum(CHANGE).alias("seen"))
 
     folder = land_and_apply(spark, "returning", feed_dir, {"flags": per_customer}, file_glob, root, max_files)
-    seed = log.select("customer_id").distinct().withColumn("window_orders", F.lit(0).cast("long"))
+    seed = log.select("customer_id", F.lit(0).cast("long").alias("window_orders"), F.lit(1).cast("long").alias("seen")).distinct()
     deltas = read_batches(spark, f"{folder}/flags")
     if deltas is not None:
-        seed = seed.unionByName(deltas.select("customer_id", "window_orders"))
-    totals = seed.groupBy("customer_id").agg(F.sum("window_orders").cast("long").alias("window_orders"))
+        seed = seed.unionByName(deltas.select("customer_id", "window_orders", "seen"))
+    totals = seed.groupBy("customer_id").agg(F.sum("window_orders").alias("window_orders"), F.sum("seen").alias("seen")).where("seen > 0")
     return totals.select(
         "customer_id",
         F.when(F.col("window_orders") > 0, 1).otherwise(0).cast("int").alias("is_returning_customer"),
@@ -317,9 +366,10 @@ def refresh_by_customer(
     from the ``start`` rows, if given, as the first content of table ``rows``.
     Under another ``log_version`` a new stream starts from the first event.
     Each batch lands its new events, recomputes ``compute`` over the log and all
-    landed events of the customers it touches (those with a new event for which
-    ``touches`` holds), reading only their buckets, and replaces these
-    customers' rows in ``rows``.
+    landed events of the customers it touches (those with a new or withdrawn
+    event for which ``touches`` holds), reading only their buckets, and replaces
+    these customers' rows in ``rows``. Orders without a customer_id count as one
+    customer's.
     """
     folder = stream_folder(spark, job, f"{feed_dir}|{file_glob}|{log_version}", root)
     landed_path, log_path, rows_path = f"{folder}/landed", f"{folder}/log", f"{folder}/rows"
@@ -330,20 +380,21 @@ def refresh_by_customer(
             write_batch(by_bucket(start), rows_path, BEFORE_FIRST_BATCH, BUCKET)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(by_bucket(new_events(spark, batch, landed_path, batch_id)), landed_path, batch_id, BUCKET)
-        landed = read_batches(spark, landed_path)
+        land_batch(spark, batch, landed_path, batch_id, BUCKET)
+        landed = landed_batches(spark, landed_path, before=batch_id + 1)
         if landed is None:
             return
-        landed = landed.where(F.col(BATCH) <= batch_id)
-        fresh = landed.where((F.col(BATCH) == batch_id) & F.expr(touches))
-        buckets = [row[BUCKET] for row in fresh.select(BUCKET).distinct().collect()]
+        touched = batch_changes(spark, landed_path, batch_id).where(touches).select("customer_id").distinct()
+        touched = store.write_scratch(spark, touched.withColumn(BUCKET, customer_bucket()), "touched", root)
+        buckets = [row[BUCKET] for row in touched.select(BUCKET).distinct().collect()]
         if not buckets:
             return
-        touched = fresh.select("customer_id").distinct()
         in_buckets = F.col(BUCKET).isin(buckets)
+        landed = landed.where(in_buckets)
+        # Without start rows, a customer has rows only while an event that counts is landed.
+        concerned = touched if start is not None else of_customers(touched, landed.where(touches))
         past = spark.read.parquet(log_path).where(in_buckets).select(*ORDER_COLUMNS)
-        known = past.unionByName(landed.where(in_buckets).select(*ORDER_COLUMNS))
-        rows = compute(known.join(touched, "customer_id", "left_semi"))
+        rows = compute(of_customers(past.unionByName(landed.select(*ORDER_COLUMNS)), concerned))
         upsert_customers(spark, rows, touched, rows_path, batch_id, buckets)
 
     run_stream(read_feed_stream(spark, feed_dir, file_glob, max_files), f"{folder}/_checkpoint", handle)

@@ -1,5 +1,6 @@
 """Feed streams give the same result whatever the batch boundaries, and restarts repeat nothing."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -10,15 +11,16 @@ from pyspark.sql import functions as F
 from comeback.operators import features as feats
 from comeback.operators import history
 from comeback.sources.readers import read_order_log
-from comeback.sources.schemas import ORDER_COLUMNS
+from comeback.sources.schemas import ORDER_COLUMNS, ORDER_FEED_SCHEMA, ORDER_LOG_SCHEMA
 from comeback.streaming import feed
 from tests.compare import data_dir, normalised
 
 
-@pytest.fixture(scope="module")
-def split_feed(data_root):
-    """The small feed written as three files in received_at order, one per batch."""
-    table = pq.read_table(os.path.join(data_dir("odd"), "order_feed.parquet")).sort_by("received_at")
+@pytest.fixture(scope="module", params=["in order", "last first"])
+def split_feed(data_root, request):
+    """The small feed written as three files, one per batch: in the order of received_at, or the other way round."""
+    order = "ascending" if request.param == "in order" else "descending"
+    table = pq.read_table(os.path.join(data_dir("odd"), "order_feed.parquet")).sort_by([("received_at", order)])
     folder = tempfile.mkdtemp(prefix="feed-")
     third = table.num_rows // 3 + 1
     for i in range(3):
@@ -86,3 +88,46 @@ def test_scores_follow_all_orders_of_customers_with_new_successes(spark, split_f
     new = landed.where("is_failed = 0").select("customer_id").distinct()
     expected = score(history.latest_feature_row(table)).join(new, "customer_id", "left_semi")
     assert _rows(streamed) == _rows(expected) and expected.count() > 0
+
+
+def made_up_event(event_id, received_hour, amount, rank=1, customer="a", order_hour=3, failed=0):
+    return (event_id, customer, dt.date(2017, 3, 5), order_hour, rank, failed, 0.0, 1.0, amount, 1, 1, 1, 1, 1, dt.datetime(2017, 3, 6, received_hour))
+
+
+@pytest.fixture
+def unordered_feed(spark, tmp_path):
+    """Two made-up files, the one with the earlier deliveries second; ties, and an order without a customer."""
+    files = [
+        [made_up_event(1, 9, 20.0), made_up_event(2, 8, 5.0, rank=None, failed=1), made_up_event(3, 9, 7.0, customer=None), made_up_event(4, 20, 1.0, customer="late")],
+        [made_up_event(1, 7, 10.0), made_up_event(2, 8, 6.0, rank=2), made_up_event(4, 4, 1.0, customer="in time"), made_up_event(5, 9, 8.0, customer="b")],
+    ]
+    for i, rows in enumerate(files):
+        path = tmp_path / f"order_feed_{i}.parquet"
+        spark.createDataFrame(rows, ORDER_FEED_SCHEMA).coalesce(1).write.parquet(str(path))
+        os.utime(path, (1000 + i, 1000 + i))
+    return str(tmp_path)
+
+
+def test_earlier_deliveries_replace_landed_ones(spark, unordered_feed):
+    def run(job, *args):
+        return job(spark, *args, unordered_feed, root=tempfile.mkdtemp(prefix="s9-"), max_files=1)
+
+    landed = {r.event_id: r for r in feed.landed_events(spark, run(feed.land_feed)).collect()}
+    assert {i: r.amount_paid for i, r in landed.items()} == {1: 10.0, 2: 6.0, 3: 7.0, 4: 1.0, 5: 8.0}
+    assert landed[2].customer_order_rank == 2 and landed[4].customer_id == "in time"
+    hours = run(feed.hourly_counts).collect()
+    assert [(r.orders, r.failed_orders, round(r.amount_paid, 6)) for r in hours] == [(5, 0, 32.0)]
+
+    log = spark.createDataFrame([made_up_event(0, 1, 3.0, customer=c)[1:14] for c in ("a", None, "late")], ORDER_LOG_SCHEMA)
+    flags = {r.customer_id: r.is_returning_customer for r in run(feed.returning_flags, log).collect()}
+    assert flags == {"a": 1, None: 1, "late": 0, "in time": 1, "b": 1}
+    expected = history.order_gaps(log.unionByName(spark.createDataFrame(list(landed.values()), ORDER_FEED_SCHEMA).select(*ORDER_COLUMNS)), count_failed=False)
+    assert _rows(run(feed.streaming_gaps, log).select(*expected.columns)) == _rows(expected)
+
+
+def test_late_events_leave_quarantine_when_an_earlier_delivery_turns_up(spark, tmp_path):
+    for i, hour in enumerate((23, 1)):
+        event = made_up_event(1, hour, 2.0, order_hour=0)
+        spark.createDataFrame([event], ORDER_FEED_SCHEMA).coalesce(1).write.parquet(str(tmp_path / f"order_feed_{i}.parquet"))
+    folder = feed.land_feed(spark, str(tmp_path), root=tempfile.mkdtemp(prefix="s10-"), max_files=1)
+    assert feed.quarantined_late(spark, folder).count() == 0

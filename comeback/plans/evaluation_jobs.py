@@ -23,7 +23,7 @@ METRIC_COLUMNS = [
     "f1_1",
     "auc",
 ]
-# The stored run-metrics table: the metrics and every setting of the run.
+# The stored run-metrics table: the metrics, every setting of the run and where its model is stored (null: none is).
 STORED_METRICS_TYPES = {
     "run_id": "string",
     "model_name": "string",
@@ -34,6 +34,7 @@ STORED_METRICS_TYPES = {
     "early_stopping_rounds": "int",
     "validation_data_size": "double",
     "inf_time_to_next_order": "int",
+    "model_path": "string",
     "rows": "bigint",
     "accuracy": "double",
     "f1_0": "double",
@@ -136,7 +137,7 @@ SELECT DISTINCT run_id, CAST(NULL AS DOUBLE), 0.0, 0.0 FROM c WHERE tp > 0 AND t
 
 def metrics_with_params(predictions: DataFrame, runs: DataFrame) -> DataFrame:
     """Run metrics joined to the tracked run parameters; runs without parameters drop out."""
-    params = runs.select(*[c for c in runs.columns if c in STORED_METRICS_TYPES])
+    params = runs.select(*[c for c in runs.columns if c in STORED_METRICS_TYPES], F.lit(None).cast("string").alias("model_path"))
     return ev.run_metrics(predictions).join(params, "run_id", "inner").select(*STORED_METRICS_TYPES)
 
 
@@ -148,9 +149,13 @@ def store_run_metrics(spark: SparkSession, metrics: DataFrame, root: str | None
     path = store.store_folder(spark, "run_metrics", root)
     columns = [F.col(name).cast(kind) for name, kind in STORED_METRICS_TYPES.items()]
     store.replace_partitions(metrics.select(*columns), path)
-    written = metrics.select("run_id").distinct()
+    return stored_run_metrics(spark, root).join(metrics.select("run_id").distinct(), "run_id", "left_semi")
+
+
+def stored_run_metrics(spark: SparkSession, root: str | None = None) -> DataFrame:
+    """The run-metrics table: a row for every run that was ever recorded."""
     schema = ", ".join(f"{name} {kind}" for name, kind in STORED_METRICS_TYPES.items())
-    return spark.read.schema(schema).parquet(path).join(written, "run_id", "left_semi").select(*STORED_METRICS_TYPES)
+    return spark.read.schema(schema).parquet(store.store_folder(spark, "run_metrics", root)).select(*STORED_METRICS_TYPES)
 
 
 def run_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:

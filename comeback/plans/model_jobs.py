@@ -9,12 +9,12 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from comeback.operators import features as feats
-from comeback.operators import models, splits
-from comeback.plans import feature_jobs, runs
+from comeback.operators import history, models, splits
+from comeback.plans import evaluation_jobs, feature_jobs, runs, stream_jobs
 from comeback.plans.runs import RunSettings
 from comeback.session import new_run_id
 from comeback.sources import store
@@ -250,8 +250,8 @@ def logistic_run(spark: SparkSession, tables_dir: str, settings: RunSettings = R
     scoring = _scoring(spark, tables_dir, table, models.DEFAULT_GAP_SENTINEL)
     run_id = new_run_id()
     predictions = runs.store_predictions(spark, run_id, customer_scores(fit.model, scoring))
-    save_model(spark, fit.model, fit.features, vocab, models.DEFAULT_GAP_SENTINEL, f"logistic-{run_id}")
-    metrics = runs.record_run(spark, run_id, predictions, "LogisticRegression", runs.unsplit(settings))
+    path = save_model(spark, fit.model, fit.features, vocab, models.DEFAULT_GAP_SENTINEL, f"logistic-{run_id}")
+    metrics = runs.record_run(spark, run_id, predictions, "LogisticRegression", runs.unsplit(settings), model_path=path)
     return runs.RunResult(run_id, "LogisticRegression", predictions, metrics)
 
 
@@ -268,7 +268,7 @@ def boosted_classifier_run(spark: SparkSession, tables_dir: str, settings: RunSe
     path = save_model(spark, fit.model, fit.features, prep.vocabulary, models.TREE_MISSING_GAP, f"boosted-{run_id}")
     importance = spark.createDataFrame(models.split_counts(fit.model, fit.features), "feature string, splits bigint")
     importance.coalesce(1).write.parquet(f"{path}/feature_importance")
-    metrics = runs.record_run(spark, run_id, predictions, "XGBClassifier", settings)
+    metrics = runs.record_run(spark, run_id, predictions, "XGBClassifier", settings, model_path=path)
     return runs.RunResult(run_id, "XGBClassifier", predictions, metrics, prep.train.count(), prep.valid.count())
 
 
@@ -284,8 +284,8 @@ def boosted_regressor_run(spark: SparkSession, tables_dir: str, settings: RunSet
     labelled = feature_jobs.label_by_horizon(feature_jobs.predicted_times(hours), feature_jobs.horizon_end(prep.table))
     run_id = new_run_id()
     predictions = runs.store_predictions(spark, run_id, labelled)
-    save_model(spark, fit.model, fit.features, prep.vocabulary, models.TREE_MISSING_GAP, f"regressor-{run_id}")
-    metrics = runs.record_run(spark, run_id, predictions, "XGBRegressor", settings)
+    path = save_model(spark, fit.model, fit.features, prep.vocabulary, models.TREE_MISSING_GAP, f"regressor-{run_id}")
+    metrics = runs.record_run(spark, run_id, predictions, "XGBRegressor", settings, model_path=path)
     return runs.RunResult(run_id, "XGBRegressor", predictions, metrics, prep.train.count(), prep.valid.count())
 
 
@@ -315,10 +315,10 @@ def run_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Figures published for the original boosted classifier (failed attempts not
 # counted, chronological split, balanced classes) on its own order data.
 PUBLISHED_METRICS = {
-    "accuracy": 0.7630881662481883,
-    "f1_0": 0.8438562879407585,
-    "f1_1": 0.5092271520154265,
-    "auc": 0.7453,
+    "accuracy": 0.763,
+    "f1_0": 0.844,
+    "f1_1": 0.509,
+    "auc": 0.745,
 }
 
 
@@ -352,6 +352,11 @@ GRID_CONCURRENCY = 4
 DEFAULT_MODEL = "XGBClassifier"
 
 
+def check_split(settings: RunSettings) -> None:
+    if settings.split_data not in ("chronological", "normal", "random"):
+        raise ValueError(f"unknown split {settings.split_data!r}; use 'chronological' or 'normal'")
+
+
 def train_and_evaluate(
     spark: SparkSession, tables_dir: str, model_name: str = DEFAULT_MODEL, settings: RunSettings = RunSettings()
 ) -> runs.RunResult:
@@ -363,8 +368,7 @@ def train_and_evaluate(
     if model_name not in MODEL_NAMES:
         warnings.warn(f"unknown model {model_name!r}; running {DEFAULT_MODEL}", stacklevel=2)
         model_name = DEFAULT_MODEL
-    if settings.split_data not in ("chronological", "normal", "random"):
-        raise ValueError(f"unknown split {settings.split_data!r}; use 'chronological' or 'normal'")
+    check_split(settings)
     run = {
         "Baseline": runs.baseline_run,
         "LogisticRegression": logistic_run,
@@ -401,3 +405,35 @@ def configured_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
             )
         )
     return rows[0].unionByName(rows[1])
+
+
+def best_run(metrics: DataFrame) -> Row:
+    """Of runs with a stored model, the metrics row with the highest AUC; a tie goes to the boosted classifier."""
+    boosted_first = (F.col("model_name") == DEFAULT_MODEL).desc()
+    found = metrics.where(F.col("model_path").isNotNull()).orderBy(F.col("auc").desc_nulls_last(), boosted_first, "run_id").first()
+    if found is None:
+        raise ValueError("no recorded run has a stored model")
+    return found
+
+
+def score_with_run(spark: SparkSession, run: Row, features: DataFrame) -> DataFrame:
+    """Each customer's return probability by the stored model of a run, for their last row of a feature table.
+
+    Codes that the model doesn't know set none of its indicators.
+    """
+    model, meta = load_model(spark, run["model_path"])
+    rows = models.fill_gap(history.latest_feature_row(features), meta["gap_fill"])
+    absent = {name: F.lit(0) for name in meta["features"] if name not in rows.columns}
+    scored = models.positive_score(model.transform(rows.withColumns(absent) if absent else rows))
+    return scored.select("customer_id", "order_time", F.lit(run["model_name"]).alias("model_name"), "prediction", "score", F.lit(run["run_id"]).alias("run_id"))
+
+
+def best_run_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores of all customers, newest orders included, by the better of a logistic and a boosted run.
+
+    Both runs are recorded first; the better one and its model are found in the run-metrics table.
+    """
+    recorded = [run(spark, tables_dir).run_id for run in (logistic_run, boosted_classifier_run)]
+    best = best_run(evaluation_jobs.stored_run_metrics(spark).where(F.col("run_id").isin(recorded)))
+    scores = score_with_run(spark, best, stream_jobs.incremental_feature_refresh(spark, tables_dir))
+    return store.write_scratch(spark, scores, "best-run-scores").drop("run_id")

@@ -65,12 +65,13 @@ def record_run(
     model_name: str,
     settings: RunSettings,
     store_root: str | None = None,
+    model_path: str | None = None,
 ) -> DataFrame:
-    """Store the run's matrix and report and append its metrics row; return the metrics row."""
+    """Store the run's matrix and report and append its metrics row, which says where its model is; return that row."""
     tagged = predictions.select(F.lit(run_id).alias("run_id"), "customer_id", "is_returning_customer", "prediction", "score")
     evaluation_jobs.store_evaluation(spark, tagged, store_root)
     metrics = ev.run_metrics(tagged).withColumns(
-        {"model_name": F.lit(model_name), **{name: F.lit(value) for name, value in asdict(settings).items()}}
+        {"model_name": F.lit(model_name), "model_path": F.lit(model_path), **{name: F.lit(value) for name, value in asdict(settings).items()}}
     )
     return evaluation_jobs.store_run_metrics(spark, metrics, store_root)
 

@@ -88,9 +88,9 @@ def snapshot_training_run(spark: SparkSession, tables_dir: str) -> DataFrame:
         seed=settings.random_seed,
         patience=settings.early_stopping_rounds,
     )
-    model_jobs.save_model(spark, fit.model, features, feats.Vocabulary(), NO_GAP, f"snapshot-{run_id}")
+    path = model_jobs.save_model(spark, fit.model, features, feats.Vocabulary(), NO_GAP, f"snapshot-{run_id}")
 
     scoring = read_customer_labels(spark, tables_dir).join(describe_customers(orders, SCORING_DAY).drop("returned"), "customer_id")
     predictions = runs.store_predictions(spark, run_id, model_jobs.customer_scores(fit.model, scoring))
-    runs.record_run(spark, run_id, predictions, "SnapshotClassifier", settings)
+    runs.record_run(spark, run_id, predictions, "SnapshotClassifier", settings, model_path=path)
     return predictions.select("customer_id", models.LABEL, "prediction", "score")

@@ -5,7 +5,7 @@
 * Boosted trees (``GBTClassifier`` on the order-level label, ``GBTRegressor`` on
   hours to the next order) fitted on the training part of a split; the number
   of rounds is chosen from the validation loss curve with a patience rule, and
-  the kept model is refit with exactly that many trees.
+  the kept model has exactly that many of the fitted trees.
 
 Features are fixed by name before any helper column (split flag, weight, fold)
 is added, and every fitted model is a ``PipelineModel`` whose first stage
@@ -20,11 +20,11 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor
-from pyspark import StorageLevel
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark import SparkContext, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -125,8 +125,8 @@ def fit_boosted(
     best + patience once the loss has turned, double while it still falls at
     the last round (never beyond ``max_rounds``); per-round losses on both parts
     come from ``evaluateEachIteration`` (mean log-loss for the classifier,
-    mean squared error for the regressor, rows unweighted). The kept model is
-    the fit with exactly the best number of rounds.
+    mean squared error for the regressor, rows unweighted). The kept model has
+    the first trees of the last fit, as many as the best round says.
     """
     asm = assembler(features)
     train_v, valid_v = asm.transform(train), asm.transform(valid)
@@ -152,8 +152,21 @@ def fit_boosted(
         rounds = min(max_rounds, 2 * rounds if best == rounds else best + patience)
     train_loss = losses(full, train_v)
     curve = [(r, float(train_loss[r - 1]), float(valid_loss[r - 1])) for r in range(1, last + 1)]
-    kept = full if best == rounds else _boosted(kind, best, weighted, seed, label).fit(train_v)
-    return BoostedFit(PipelineModel(stages=[asm, kept]), features, best, curve)
+    return BoostedFit(PipelineModel(stages=[asm, first_trees(full, best)]), features, best, curve)
+
+
+def first_trees(model: GBTClassificationModel | GBTRegressionModel, rounds: int) -> GBTClassificationModel | GBTRegressionModel:
+    """The boosted model as it was after ``rounds`` rounds."""
+    fitted, gateway = model._java_obj, SparkContext._active_spark_context._gateway
+    trees = gateway.new_array(gateway.jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel, rounds)
+    weights = gateway.new_array(gateway.jvm.double, rounds)
+    for i, (tree, weight) in enumerate(zip(fitted.trees()[:rounds], fitted.treeWeights()[:rounds])):
+        trees[i], weights[i] = tree, weight
+    if isinstance(model, GBTClassificationModel):
+        cut = GBTClassificationModel(gateway.jvm.org.apache.spark.ml.classification.GBTClassificationModel(model.uid, trees, weights, model.numFeatures, 2))
+    else:
+        cut = GBTRegressionModel(gateway.jvm.org.apache.spark.ml.regression.GBTRegressionModel(model.uid, trees, weights, model.numFeatures))
+    return model._copyValues(cut)
 
 
 def split_counts(model: PipelineModel, features: list[str]) -> list[tuple[str, int]]:

@@ -111,3 +111,21 @@ def test_configured_runs_follow_and_store_their_settings(spark, data_root):
     for row in rows.values():
         assert (row.random_seed, row.early_stopping_rounds, row.inf_time_to_next_order) == (7, 5, 30000)
         assert row.validation_rows == -(-orders // 4) and row.train_rows == orders - row.validation_rows
+
+
+@pytest.mark.parametrize("kind", ["classifier", "regressor"])
+def test_first_trees_equal_a_shorter_fit(spark, tmp_path, kind):
+    rows = spark.range(400).select(
+        (F.col("id") % 17).cast("double").alias("a"), (F.col("id") % 5).cast("double").alias("b"),
+        F.when((F.col("id") * 7) % 11 < 5, 1.0).otherwise(0.0).alias("y"), (1.0 + F.col("id") % 3).alias("weight"),
+    )
+    vectors = models.assembler(["a", "b"]).transform(rows)
+    short, long = (models._boosted(kind, rounds, True, 1, "y").fit(vectors) for rounds in (3, 7))
+    cut = models.first_trees(long, 3)
+    path = str(tmp_path / kind)
+    cut.write().save(path)
+    column = "probability" if kind == "classifier" else "prediction"
+    expected = [r[column] for r in short.transform(vectors).collect()]
+    for model in (cut, type(cut).load(path)):
+        assert [r[column] for r in model.transform(vectors).collect()] == expected
+    assert cut.featureImportances == short.featureImportances and len(long.trees) == 7

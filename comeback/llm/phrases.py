@@ -22,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from comeback.llm.common import bound_batches, whole_text
@@ -172,9 +172,13 @@ def merged_stripes(
                 yield made
 
     stripes = docs.mapInArrow(count, "lang string, bundle int, stripes array<struct<prefix:string,next:array<string>,n:array<long>>>")
-    stripes = stripes.repartition("lang", "bundle").select("lang", "bundle", F.inline("stripes"))
-    entries = stripes.select("lang", "bundle", "prefix", F.explode(F.arrays_zip("next", "n")).alias("entry"))
-    return entries.groupBy("lang", "bundle", "prefix", F.col("entry.next").alias("next")).agg(F.sum("entry.n").alias("n")).drop("bundle")
+
+    def entries_of(stripe: Column) -> Column:
+        pairs = F.arrays_zip(stripe["next"].alias("next"), stripe["n"].alias("n"))
+        return F.transform(pairs, lambda pair: F.struct(stripe["prefix"].alias("prefix"), pair["next"].alias("next"), pair["n"].alias("n")))
+
+    entries = stripes.repartition("lang", "bundle").select("lang", "bundle", F.explode(F.flatten(F.transform("stripes", entries_of))).alias("entry"))
+    return entries.groupBy("lang", "bundle", "entry.prefix", "entry.next").agg(F.sum("entry.n").alias("n")).drop("bundle")
 
 
 def bit_table(phrases: DataFrame) -> np.ndarray:

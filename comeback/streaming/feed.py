@@ -251,8 +251,8 @@ def land_feed(spark: SparkSession, feed_dir: str, file_glob: str = "order_feed*.
     return land_and_apply(spark, "land_feed", feed_dir, {"late": late_events}, file_glob, root, max_files)
 
 
-def landed_events(spark: SparkSession, folder: str) -> DataFrame:
-    landed = landed_batches(spark, f"{folder}/landed")
+def landed_events(spark: SparkSession, folder: str, table: str = "landed") -> DataFrame:
+    landed = landed_batches(spark, f"{folder}/{table}")
     return spark.createDataFrame([], ORDER_FEED_SCHEMA) if landed is None else landed.select(*FEED_COLUMNS)
 
 

@@ -39,7 +39,7 @@ CATALOG_SCHEMA = T.StructType(
 
 # Part of the key of stored results and stream progress. Raise it when what is
 # stored changes, so that older state is neither resumed nor reused.
-STORED_FORMAT = 4
+STORED_FORMAT = 5
 
 
 def input_state(spark: SparkSession, path: str) -> str:

@@ -6,8 +6,9 @@ with its progress checkpointed under the shared folder. Micro-batches go
 through ``foreachBatch``: each batch writes its output into tables partitioned
 by ``batch_id`` with dynamic partition overwrite, so a batch replayed after a
 stop replaces its own earlier output and nothing is lost or counted twice.
-Result tables are read by merging those batch outputs (the latest batch wins
-per key).
+Result tables are read by merging those batch outputs. Tables of rows by customer
+are kept as changes: a batch writes the rows of its own customers only, and
+parts of several batches are merged from time to time.
 
 Events are delivered at least once: a redelivery carries the same event_id
 with another ``received_at``, and files may come in any order. Landing keeps the
@@ -32,15 +33,23 @@ from comeback.operators import history
 from comeback.operators.cleaning import DEFAULT_START_DATE, drop_duplicate_orders, filter_start_date
 from comeback.sources import store
 from comeback.sources.ingest import order_reject_reason, split_by_rules
-from comeback.sources.schemas import FEED_COLUMNS, ORDER_COLUMNS, ORDER_FEED_SCHEMA
+from comeback.sources.schemas import FEED_COLUMNS, ORDER_COLUMNS, ORDER_FEED_SCHEMA, ORDER_LOG_SCHEMA
 
 # The feed table of a folder. A pattern, because a stream takes a single file only that way; it also matches a folder of part files.
 FEED_GLOB = "order_feed.parque[t]"
 BATCH = "batch_id"
 BUCKET = "bucket"
-# Customers are dealt into this many stored parts; a batch reads and rewrites only the parts it touches.
+# Landed events are dealt into this many stored parts by customer; a batch reads only the parts it touches.
 CUSTOMER_BUCKETS = 64
-BEFORE_FIRST_BATCH = -1
+# The copy of the order log has a bucket per so many rows, within these bounds, so that a batch reads little of a large log.
+LOG_BUCKET_ROWS = 1_000_000
+MAX_LOG_BUCKETS = 16_384
+BUCKETS = "buckets"
+# A table of rows by customer: its first content, the changes of batches in parts, and the number of the last batch.
+START = "start"
+LAST_BATCH = "last-batch"
+MARK = "is_mark"
+MERGED_PARTS = 16
 # Landed events replaced by an earlier delivery lie beside their table, with the batch that had landed them.
 WITHDRAWN = "withdrawn"
 LANDED_IN = "landed_in"
@@ -79,13 +88,31 @@ def write_batch(df: DataFrame, path: str, batch_id: int, *parts: str) -> None:
     )
 
 
-def by_bucket(df: DataFrame) -> DataFrame:
+def by_bucket(df: DataFrame, buckets: int = CUSTOMER_BUCKETS) -> DataFrame:
     """Rows with the bucket of their customer, gathered by it; large buckets are split over several tasks."""
-    return df.withColumn(BUCKET, customer_bucket()).hint("rebalance", BUCKET)
+    return df.withColumn(BUCKET, customer_bucket(buckets)).hint("rebalance", BUCKET)
 
 
-def customer_bucket() -> F.Column:
-    return F.pmod(F.xxhash64("customer_id"), F.lit(CUSTOMER_BUCKETS)).cast("int")
+def customer_bucket(buckets: int = CUSTOMER_BUCKETS) -> F.Column:
+    return F.pmod(F.xxhash64("customer_id"), F.lit(buckets)).cast("int")
+
+
+def store_log(log: DataFrame, path: str) -> None:
+    """Copy the order log by customer bucket; the folder names say how many buckets there are."""
+    buckets = min(max(CUSTOMER_BUCKETS, log.count() // LOG_BUCKET_ROWS), MAX_LOG_BUCKETS)
+    rows = by_bucket(log.select(*ORDER_COLUMNS), buckets).withColumn(BUCKETS, F.lit(buckets))
+    rows.write.mode("overwrite").partitionBy(BUCKETS, BUCKET).parquet(path)
+
+
+def logged_orders(spark: SparkSession, path: str, customers: DataFrame) -> DataFrame:
+    """The stored log's rows in the buckets of ``customers``."""
+    log = read_batches(spark, path)
+    stored = None if log is None else log.select(BUCKETS).first()
+    if stored is None:
+        return spark.createDataFrame([], ORDER_LOG_SCHEMA).select(*ORDER_COLUMNS)
+    # At most MAX_LOG_BUCKETS numbers.
+    touched = [row[0] for row in customers.select(customer_bucket(stored[0])).distinct().collect()]
+    return log.where(F.col(BUCKET).isin(touched)).select(*ORDER_COLUMNS)
 
 
 def of_customers(rows: DataFrame, customers: DataFrame, how: str = "left_semi") -> DataFrame:
@@ -94,33 +121,62 @@ def of_customers(rows: DataFrame, customers: DataFrame, how: str = "left_semi")
     return rows.join(chosen, F.col("customer_id").eqNullSafe(F.col("_chosen")), how)
 
 
-def current_rows(spark: SparkSession, path: str, before: int | None = None, buckets: list[int] | None = None) -> DataFrame | None:
-    """A table kept by ``upsert_customers``: of each bucket the version written last (by a batch below ``before``)."""
-    found = read_batches(spark, path)
-    if found is None:
-        return None
-    if before is not None:
-        found = found.where(F.col(BATCH) < before)
-    if buckets is not None:
-        found = found.where(F.col(BUCKET).isin(buckets))
-    # One row per bucket.
-    newest = found.groupBy(BUCKET).agg(F.max(BATCH).alias(BATCH)).collect()
-    current = F.lit(False)
-    for row in newest:
-        current = current | ((F.col(BATCH) == row[BATCH]) & (F.col(BUCKET) == row[BUCKET]))
-    return found.where(current).drop(BATCH, BUCKET)
-
-
-def upsert_customers(spark: SparkSession, rows: DataFrame, customers: DataFrame, path: str, batch_id: int, buckets: list[int]) -> None:
-    """Replace all rows of ``customers`` by ``rows`` in the table at ``path``.
-
-    The touched ``buckets`` are written anew as versions of this batch, from
-    the versions of earlier batches, so a replay gives the same table.
+def part_path(path: str, first: int, last: int) -> str:
+    return f"{path}/batches-{first}-{last}"
+
+
+def live_parts(last: int) -> list[tuple[int, int]]:
+    """First and last batch of each part that together hold all changes up to batch ``last``, newest first.
+
+    ``MERGED_PARTS`` parts of one width make one of the next, so their number grows with the logarithm of the batches.
     """
-    earlier = current_rows(spark, path, before=batch_id, buckets=buckets)
-    if earlier is not None:
-        rows = of_customers(earlier, customers, "left_anti").unionByName(rows, allowMissingColumns=True)
-    write_batch(by_bucket(rows), path, batch_id, BUCKET)
+    parts, end = [], last + 1
+    while end > 0:
+        width = 1
+        while end % (width * MERGED_PARTS) == 0:
+            width *= MERGED_PARTS
+        parts.append((end - width, end - 1))
+        end -= width
+    return parts
+
+
+def newest_changes(spark: SparkSession, path: str, parts: list[tuple[int, int]]) -> DataFrame:
+    """Of each customer in ``parts``, the mark and the rows written by the batch that changed it last."""
+    found = spark.read.option("mergeSchema", "true").parquet(*[part_path(path, *part) for part in parts])
+    newest = found.where(MARK).groupBy(F.col("customer_id").alias("_changed")).agg(F.max(BATCH).alias("_newest"))
+    same = F.col("customer_id").eqNullSafe(F.col("_changed")) & (F.col(BATCH) == F.col("_newest"))
+    return found.join(newest, same, "left_semi")
+
+
+def change_customers(spark: SparkSession, rows: DataFrame | None, customers: DataFrame, path: str, batch_id: int) -> None:
+    """Replace all rows of ``customers`` by ``rows`` in the table at ``path``; other customers' rows are not written.
+
+    The batch writes a part with its rows and one mark per customer, which hides
+    the customer's earlier rows. Where ``live_parts`` says so, the part is then
+    merged with those before it. A replayed batch writes the same parts again.
+    """
+    part = customers.select("customer_id", F.lit(True).alias(MARK))
+    if rows is not None:
+        part = part.unionByName(rows.withColumn(MARK, F.lit(False)), allowMissingColumns=True)
+    part.withColumn(BATCH, F.lit(int(batch_id)).cast("long")).write.mode("overwrite").parquet(part_path(path, batch_id, batch_id))
+    first, last = live_parts(batch_id)[0]
+    if first < last:
+        inside = [(batch_id, batch_id), *[part for part in live_parts(batch_id - 1) if part[0] >= first]]
+        newest_changes(spark, path, inside).write.mode("overwrite").parquet(part_path(path, first, last))
+    done = spark.createDataFrame([(int(batch_id),)], f"{BATCH} long")
+    done.coalesce(1).write.mode("overwrite").parquet(f"{path}/{LAST_BATCH}")
+
+
+def current_rows(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table kept by ``change_customers``: the start rows of customers not changed since, and the newest of the others."""
+    start, done = read_batches(spark, f"{path}/{START}"), read_batches(spark, f"{path}/{LAST_BATCH}")
+    if done is None:
+        return start
+    changes = newest_changes(spark, path, live_parts(done.first()[BATCH]))
+    rows = changes.where(~F.col(MARK)).drop(MARK, BATCH)
+    if start is None:
+        return rows
+    return of_customers(start, changes.where(MARK), "left_anti").unionByName(rows, allowMissingColumns=True)
 
 
 def read_batches(spark: SparkSession, path: str) -> DataFrame | None:
@@ -367,35 +423,33 @@ def refresh_by_customer(
     Under another ``log_version`` a new stream starts from the first event.
     Each batch lands its new events, recomputes ``compute`` over the log and all
     landed events of the customers it touches (those with a new or withdrawn
-    event for which ``touches`` holds), reading only their buckets, and replaces
-    these customers' rows in ``rows``. Orders without a customer_id count as one
+    event for which ``touches`` holds), reading only their buckets, and writes
+    these customers' rows as changes to ``rows``. Orders without a customer_id count as one
     customer's.
     """
     folder = stream_folder(spark, job, f"{feed_dir}|{file_glob}|{log_version}", root)
     landed_path, log_path, rows_path = f"{folder}/landed", f"{folder}/log", f"{folder}/rows"
     # Nothing landed yet: whatever an interrupted start left is replaced.
     if read_batches(spark, landed_path) is None:
-        write_batch(by_bucket(log.select(*ORDER_COLUMNS)), log_path, BEFORE_FIRST_BATCH, BUCKET)
+        store_log(log, log_path)
         if start is not None:
-            write_batch(by_bucket(start), rows_path, BEFORE_FIRST_BATCH, BUCKET)
+            start.write.mode("overwrite").parquet(f"{rows_path}/{START}")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         land_batch(spark, batch, landed_path, batch_id, BUCKET)
         landed = landed_batches(spark, landed_path, before=batch_id + 1)
-        if landed is None:
-            return
         touched = batch_changes(spark, landed_path, batch_id).where(touches).select("customer_id").distinct()
-        touched = store.write_scratch(spark, touched.withColumn(BUCKET, customer_bucket()), "touched", root)
-        buckets = [row[BUCKET] for row in touched.select(BUCKET).distinct().collect()]
-        if not buckets:
+        touched = store.write_scratch(spark, touched, "touched", root)
+        buckets = [row[0] for row in touched.select(customer_bucket()).distinct().collect()]
+        if not buckets or landed is None:
+            change_customers(spark, None, touched, rows_path, batch_id)
             return
-        in_buckets = F.col(BUCKET).isin(buckets)
-        landed = landed.where(in_buckets)
+        landed = landed.where(F.col(BUCKET).isin(buckets))
         # Without start rows, a customer has rows only while an event that counts is landed.
         concerned = touched if start is not None else of_customers(touched, landed.where(touches))
-        past = spark.read.parquet(log_path).where(in_buckets).select(*ORDER_COLUMNS)
+        past = logged_orders(spark, log_path, touched)
         rows = compute(of_customers(past.unionByName(landed.select(*ORDER_COLUMNS)), concerned))
-        upsert_customers(spark, rows, touched, rows_path, batch_id, buckets)
+        change_customers(spark, rows, touched, rows_path, batch_id)
 
     run_stream(read_feed_stream(spark, feed_dir, file_glob, max_files), f"{folder}/_checkpoint", handle)
     return folder
@@ -404,7 +458,8 @@ def refresh_by_customer(
 def stored_rows(spark: SparkSession, folder: str, like: DataFrame) -> DataFrame:
     """The stream's table ``rows`` with the columns of ``like``; no rows if nothing was stored."""
     stored = current_rows(spark, f"{folder}/rows")
-    return spark.createDataFrame([], like.schema) if stored is None else stored.select(*like.columns)
+    empty = spark.createDataFrame([], like.schema)
+    return empty if stored is None else empty.unionByName(stored, allowMissingColumns=True).select(*like.columns)
 
 
 def latest_order_upsert(spark: SparkSession, log: DataFrame, feed_dir: str, **kw) -> DataFrame:
@@ -492,6 +547,5 @@ def refreshed_scores(
         return score(history.latest_feature_row(features))
 
     folder = refresh_by_customer(spark, "scores", log, feed_dir, compute, touches="is_failed = 0", **kw)
-    stored = current_rows(spark, f"{folder}/rows")
-    columns = "customer_id string, order_time timestamp_ntz, prediction int, score double"
-    return spark.createDataFrame([], columns) if stored is None else stored.select("customer_id", "order_time", "prediction", "score")
+    scores = spark.createDataFrame([], "customer_id string, order_time timestamp_ntz, prediction int, score double")
+    return stored_rows(spark, folder, scores)

@@ -131,3 +131,28 @@ def test_late_events_leave_quarantine_when_an_earlier_delivery_turns_up(spark, t
         spark.createDataFrame([event], ORDER_FEED_SCHEMA).coalesce(1).write.parquet(str(tmp_path / f"order_feed_{i}.parquet"))
     folder = feed.land_feed(spark, str(tmp_path), root=tempfile.mkdtemp(prefix="s10-"), max_files=1)
     assert feed.quarantined_late(spark, folder).count() == 0
+
+
+def test_parts_cover_every_batch_once_and_stay_few():
+    for last in (0, 14, 15, 16, 255, 256, 4094):
+        parts = feed.live_parts(last)
+        assert sorted(batch for first, end in parts for batch in range(first, end + 1)) == list(range(last + 1))
+        assert len(parts) <= 3 * (feed.MERGED_PARTS - 1)
+
+
+def test_a_batch_writes_its_own_customers_only_and_parts_merge(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(feed, "MERGED_PARTS", 2)
+    path = str(tmp_path / "rows")
+    table = {customer: [0, 0] for customer in ("a", "b", None)}
+    spark.createDataFrame([(c, v) for c, rows in table.items() for v in rows], "customer_id string, value int").write.parquet(f"{path}/{feed.START}")
+    batches = [{"a": [1]}, {None: [2, 2]}, {}, {"a": []}, {"c": [4], None: [5]}, {"b": [6]}, {"a": [7]}, {"c": [8, 9]}, {"b": []}]
+    for batch_id, changed in enumerate(batches):
+        customers = spark.createDataFrame([(c,) for c in changed], "customer_id string")
+        rows = spark.createDataFrame([(c, v) for c, values in changed.items() for v in values], "customer_id string, value int")
+        for _ in range(2):  # the second time as after a stop
+            feed.change_customers(spark, rows if changed else None, customers, path, batch_id)
+        written = spark.read.parquet(feed.part_path(path, batch_id, batch_id))
+        assert {row.customer_id for row in written.collect()} == set(changed)
+        table.update(changed)
+        found = [(row.customer_id, row.value) for row in feed.current_rows(spark, path).collect()]
+        assert sorted(found, key=str) == sorted([(c, v) for c, values in table.items() for v in values], key=str)

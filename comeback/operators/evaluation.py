@@ -11,12 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from comeback.operators.ranges import running_totals
+
 RUN = "run_id"
 TRUTH = "is_returning_customer"
 PRED = "prediction"
 SCORE = "score"
-# Exact ROC work is bucketed by score so that no single task sorts a whole run.
-ROC_BUCKETS = 1024
 
 
 def distinct_predictions(predictions: DataFrame) -> DataFrame:
@@ -131,47 +131,17 @@ def _score_counts(predictions: DataFrame) -> DataFrame:
     )
 
 
-def _bucket(score: Column) -> Column:
-    clipped = F.least(F.greatest(score, F.lit(0.0)), F.lit(1.0))
-    return F.floor(clipped * F.lit(ROC_BUCKETS)).cast("int")
-
-
 def cumulative_from_top(score_counts: DataFrame) -> DataFrame:
-    """Add positives and negatives scoring at or above each distinct score.
-
-    Exact running totals without one task per run: totals inside each score
-    bucket come from a window over (run, bucket); bucket offsets come from a
-    window over the per-bucket summary, at most ``ROC_BUCKETS + 1`` rows per run.
-    """
-    sc = score_counts.withColumn("_bucket", _bucket(F.col(SCORE)))
-    inside = (
-        Window.partitionBy(RUN, "_bucket")
-        .orderBy(F.col(SCORE).desc())
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    local = sc.withColumn("_pos_in", F.sum("pos").over(inside)).withColumn("_neg_in", F.sum("neg").over(inside))
-    per_bucket = sc.groupBy(RUN, "_bucket").agg(F.sum("pos").alias("_bpos"), F.sum("neg").alias("_bneg"))
-    above = Window.partitionBy(RUN).orderBy(F.col("_bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select(
+    """Add positives and negatives scoring at or above each distinct score, and those of the whole run."""
+    return running_totals(score_counts, SCORE, ["pos", "neg"], group=RUN, descending=True).select(
         RUN,
-        "_bucket",
-        F.coalesce(F.sum("_bpos").over(above), F.lit(0)).alias("_pos_off"),
-        F.coalesce(F.sum("_bneg").over(above), F.lit(0)).alias("_neg_off"),
-    )
-    totals = per_bucket.groupBy(RUN).agg(F.sum("_bpos").alias("positives"), F.sum("_bneg").alias("negatives"))
-    return (
-        local.join(offsets, [RUN, "_bucket"])
-        .join(totals, RUN)
-        .select(
-            RUN,
-            SCORE,
-            "pos",
-            "neg",
-            (F.col("_pos_off") + F.col("_pos_in")).cast("long").alias("pos_at_or_above"),
-            (F.col("_neg_off") + F.col("_neg_in")).cast("long").alias("neg_at_or_above"),
-            F.col("positives").cast("long"),
-            F.col("negatives").cast("long"),
-        )
+        SCORE,
+        "pos",
+        "neg",
+        F.col("pos_so_far").alias("pos_at_or_above"),
+        F.col("neg_so_far").alias("neg_at_or_above"),
+        F.col("pos_total").alias("positives"),
+        F.col("neg_total").alias("negatives"),
     )
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from comeback.functions.time import ntz_literal
+from comeback.operators.ranges import running_totals
 
 SPLIT_COL = "is_validation"
 # Hash buckets for random splits: the boundary bucket holds about n / 65536 rows.
@@ -31,19 +32,16 @@ def validation_size(n: int, fraction: float) -> int:
     return int(math.ceil(round(x, 9)))
 
 
-def _first_reaching(counts: DataFrame, order_col: str, need: int) -> tuple[object, int] | None:
+def _first_reaching(totals: DataFrame, order_col: str, need: int) -> tuple[object, int] | None:
     """The first value of ``order_col`` whose running count reaches ``need``, and the rows still needed there.
 
-    ``counts`` has one row per distinct value with its row count ``_n``; the
-    unpartitioned window runs over that summary, never over the rows.
+    ``totals`` has one row per distinct value with its row count ``_n`` and the running count ``_n_so_far``.
     """
-    running = Window.orderBy(order_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = counts.withColumn("_cum", F.sum("_n").over(running))
-    hit = cum.where(F.col("_cum") >= need).orderBy(order_col).limit(1).collect()
+    hit = totals.where(F.col("_n_so_far") >= need).orderBy(order_col).limit(1).collect()
     if not hit:
         return None
     row = hit[0]
-    return row[order_col], int(need - (row["_cum"] - row["_n"]))
+    return row[order_col], int(need - (row["_n_so_far"] - row["_n"]))
 
 
 def split_chronological(
@@ -65,12 +63,14 @@ def split_chronological(
     n_train = train_size(total, fraction)
     if n_train == 0:
         return df.withColumn(SPLIT_COL, F.lit(True))
-    b_time, need_time = _first_reaching(per_time, time_col, n_train)
+    # The calendar bounds the hours, so one task can add them up; customers within an hour have no such bound.
+    hours = Window.orderBy(time_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    b_time, need_time = _first_reaching(per_time.withColumn("_n_so_far", F.sum("_n").over(hours)), time_col, n_train)
     t, c = F.col(time_col), F.col(customer_col)
     time_lit = ntz_literal(b_time)
     in_time = df.where(t.eqNullSafe(time_lit))
     per_customer = in_time.groupBy(customer_col).agg(F.count(F.lit(1)).alias("_n"))
-    b_cust, need_cust = _first_reaching(per_customer, customer_col, need_time)
+    b_cust, need_cust = _first_reaching(running_totals(per_customer, customer_col, ["_n"]), customer_col, need_time)
     cust_lit = ntz_literal(b_cust)
     boundary = in_time.where(c.eqNullSafe(cust_lit))
     ranked = boundary.withColumn(

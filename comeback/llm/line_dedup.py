@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from comeback.llm.common import bound_batches, whole_text
 from comeback.sources.store import write_scratch
 
-COUNT_BUCKETS = 1 << 20
+BUCKET_BITS, REST_BITS = 20, 12  # of a word's 32-bit hash
+COUNT_BUCKETS = 1 << BUCKET_BITS
 MARKS = 1 << 22
 MAP_BITS = 1 << 15  # of one bitmap in Spark
 HASH_SEED = 42
@@ -50,18 +51,24 @@ def _words(lines: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return line, word, hashes
 
 
-def word_counts(docs: DataFrame) -> np.ndarray:
-    """How often the words of each hash bucket occur in all texts; COUNT_BUCKETS numbers."""
-    bound_batches(docs.sparkSession)
+def word_counts(lines: DataFrame) -> np.ndarray:
+    """How many line sets hold the words of each hash bucket; COUNT_BUCKETS numbers."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = np.zeros(COUNT_BUCKETS, "int64")
         for batch in batches:
-            _, word, hashes = _words(batch.column("text"))
-            np.add.at(held, hashes & np.uint64(COUNT_BUCKETS - 1), np.bincount(word, minlength=len(hashes)))
+            held += np.bincount(_tokens(batch.column("tokens"))[0] & (COUNT_BUCKETS - 1), minlength=COUNT_BUCKETS)
         yield _sparse(held)
 
-    return _dense(docs.select(whole_text().alias("text")).mapInArrow(count, "cell long, n long"), COUNT_BUCKETS)
+    return _dense(lines.select("tokens").mapInArrow(count, "cell long, n long"), COUNT_BUCKETS)
+
+
+def rarity(counts: np.ndarray) -> np.ndarray:
+    """Two rows: the word buckets from rare to common, and each bucket's place in that order."""
+    order = np.argsort(counts, kind="stable")
+    rank = np.empty_like(order)
+    rank[order] = np.arange(len(order))
+    return np.stack([order, rank]).astype("int32")
 
 
 def _sparse(held: np.ndarray) -> pa.RecordBatch:
@@ -76,8 +83,8 @@ def _dense(cells: DataFrame, size: int) -> np.ndarray:
     return counts
 
 
-def line_sets(docs: DataFrame, counts: np.ndarray) -> DataFrame:
-    """Every line with words: its number in the text, its set's key and its words' 32-bit hashes, rarest first."""
+def line_sets(docs: DataFrame) -> DataFrame:
+    """Every line with words: its number in the text, its set's key and its words' 32-bit hashes."""
     bound_batches(docs.sparkSession)
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,12 +94,9 @@ def line_sets(docs: DataFrame, counts: np.ndarray) -> DataFrame:
             line, word, hashes = _words(texts.flatten())
             if not len(line):
                 continue
-            rarity = np.lexsort((hashes, counts[hashes & np.uint64(COUNT_BUCKETS - 1)]))
-            rank = np.empty(len(rarity), "int64")
-            rank[rarity] = np.arange(len(rarity))
-            words = np.sort(line << 32 | rank[word])
+            words = np.sort(line << 32 | word)
             words = words[np.concatenate([[True], words[1:] != words[:-1]])]
-            line, hashes = words >> 32, hashes[rarity[words & 0xFFFFFFFF]]
+            line, hashes = words >> 32, hashes[words & 0xFFFFFFFF]
             starts = np.flatnonzero(np.concatenate([[True], line[1:] != line[:-1]]))
             owner = np.repeat(np.arange(len(per_text)), per_text)[line[starts]]
             number = line[starts] - (np.cumsum(per_text) - per_text)[owner]
@@ -118,8 +122,11 @@ def _tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(column.to_pylist()), "<u4"), pc.binary_length(column).to_numpy() // 4
 
 
-def prefix_entries(batch: pa.RecordBatch, least: float) -> np.ndarray:
-    """An ENTRY for each word in the prefix of each different set of the batch, under the set's first line there."""
+def prefix_entries(batch: pa.RecordBatch, least: float, rare: np.ndarray) -> np.ndarray:
+    """An ENTRY for each word in the prefix of each different set of the batch, under the set's first line there.
+
+    ``rare`` is what ``rarity`` gives; the prefix has the set's rarest words.
+    """
     place, line, key = (batch.column(name).to_numpy() for name in ("place", "line", "set_key"))
     order = np.lexsort((line, place, key))
     first = np.sort(order[np.concatenate([[True], key[order][1:] != key[order][:-1]])])
@@ -135,8 +142,13 @@ def prefix_entries(batch: pa.RecordBatch, least: float) -> np.ndarray:
     length = size - np.ceil(least * size - 1e-9).astype("int64") + 1
     owner = np.repeat(np.arange(len(size)), length)
     at = np.arange(len(owner)) - np.repeat(np.cumsum(length) - length, length)
+    # Set, bucket's rarity and the rest of the hash in one number: one sort orders the words of all sets.
+    order, rank = rare
+    ranked = np.repeat(np.arange(len(size)), size) << 32 | rank[tokens & (COUNT_BUCKETS - 1)].astype("int64") << REST_BITS | tokens >> BUCKET_BITS
+    chosen = np.sort(ranked)[starts[owner] + at]
     entries = np.empty(len(owner), ENTRY)
-    entries["token"], entries["at"] = tokens[starts[owner] + at], at
+    entries["token"] = (chosen & (1 << REST_BITS) - 1) << BUCKET_BITS | order[chosen >> REST_BITS & (COUNT_BUCKETS - 1)]
+    entries["at"] = at
     for name, values in (("size", size), ("line", line), ("place", place), ("key", key), ("bits", bits)):
         entries[name] = values[owner]
     return entries
@@ -197,7 +209,7 @@ def _closest(pairs: np.ndarray, only: bool) -> np.ndarray:
     return best
 
 
-def _candidates(lines: DataFrame, least: float, words: int, open_keys: np.ndarray | None = None) -> DataFrame:
+def _candidates(lines: DataFrame, least: float, rare: np.ndarray, words: int, open_keys: np.ndarray | None = None) -> DataFrame:
     """Pairs of set keys that the filters allow, as ``earlier``, ``later`` and ``more`` (see ``close_sets``).
 
     Words are dealt to cells of about CELL_ENTRIES / 4 entries. A cell that a
@@ -205,10 +217,10 @@ def _candidates(lines: DataFrame, least: float, words: int, open_keys: np.ndarra
     meet in a task of their own.
     """
     cells = 1 + 4 * int(words * (1 - least)) // CELL_ENTRIES
-    open_tokens = None if open_keys is None else _open_tokens(lines, least, open_keys)
+    open_tokens = None if open_keys is None else _open_tokens(lines, least, rare, open_keys)
 
     def entries_of(batch: pa.RecordBatch) -> np.ndarray:
-        entries = prefix_entries(batch, least)
+        entries = prefix_entries(batch, least, rare)
         return entries if open_tokens is None else entries[open_tokens[entries["token"] & (MARKS - 1)]]
 
     def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -277,14 +289,14 @@ def _unpack(packed: bytes) -> np.ndarray:
     return entries
 
 
-def _open_tokens(lines: DataFrame, least: float, open_keys: np.ndarray) -> np.ndarray:
+def _open_tokens(lines: DataFrame, least: float, rare: np.ndarray, open_keys: np.ndarray) -> np.ndarray:
     """Marks of the words in the prefixes of the marked sets."""
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = np.zeros(MARKS, bool)
         for batch in batches:
             chosen = batch.filter(pa.array(open_keys[batch.column("set_key").to_numpy() & (MARKS - 1)]))
             if chosen.num_rows:
-                held[prefix_entries(chosen, least)["token"] & (MARKS - 1)] = True
+                held[prefix_entries(chosen, least, rare)["token"] & (MARKS - 1)] = True
         maps = np.packbits(held.reshape(-1, MAP_BITS), axis=1, bitorder="little")
         used = np.flatnonzero(maps.any(axis=1))
         yield pa.RecordBatch.from_arrays([pa.array(used, "int64"), pa.array([maps[i].tobytes() for i in used], "binary")], names=["part", "marks"])
@@ -301,10 +313,15 @@ def _marks(maps: DataFrame) -> np.ndarray:
     return held.ravel()
 
 
-def _similar(lines: DataFrame, pairs: DataFrame, least: float) -> DataFrame:
-    """Keys of the ``later`` sets whose Jaccard similarity with an earlier one is at least ``least``."""
+def _similar(lines: DataFrame, firsts: DataFrame, pairs: DataFrame, least: float) -> DataFrame:
+    """Keys of the ``later`` sets whose Jaccard similarity with an earlier one is at least ``least``.
+
+    A set's words are taken from its first line, so the repeats of a very common line don't meet.
+    """
     needed = pairs.select(F.explode(F.array("earlier", "later")).alias("set_key")).distinct()
-    sets = lines.select("set_key", "tokens").join(needed, "set_key").groupBy("set_key").agg(F.first("tokens").alias("tokens"))
+    chosen = firsts.join(needed, "set_key", "left_semi").select("set_key", "first.*")
+    found = lines.select("set_key", "place", "line", "tokens").join(chosen, ["place", "line", "set_key"])
+    sets = found.groupBy("set_key").agg(F.first("tokens").alias("tokens"))
     sets = write_scratch(lines.sparkSession, sets, "compared-line-sets")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -333,25 +350,27 @@ def repeated_lines(docs: DataFrame, least_similarity: float = 0.8) -> DataFrame:
     result. Words are told apart by 32 bits of their hash.
     """
     spark, least = docs.sparkSession, least_similarity
-    counts = word_counts(docs)
-    words = int(counts.sum())
-    lines = write_scratch(spark, line_sets(docs, counts), "line-sets")
+    lines = write_scratch(spark, line_sets(docs), "line-sets")
+    counts = word_counts(lines)
+    rare, words = rarity(counts), int(counts.sum())
+    place = F.struct("place", "line")
+    # Written, so that the joins below can split a very common line over several tasks.
+    firsts = write_scratch(spark, lines.groupBy("set_key").agg(F.min(place).alias("first")), "first-lines")
 
     # Most repeats resemble their closest candidate; only the others are held against all.
-    pairs = write_scratch(spark, _candidates(lines, least, words), "line-pairs")
-    similar = write_scratch(spark, _similar(lines, pairs, least), "similar-lines")
+    pairs = write_scratch(spark, _candidates(lines, least, rare, words), "line-pairs")
+    similar = write_scratch(spark, _similar(lines, firsts, pairs, least), "similar-lines")
     undecided = pairs.where("more").select(F.col("later").alias("set_key")).distinct().join(similar, "set_key", "left_anti")
     mark = F.col("set_key").bitwiseAND(F.lit(MARKS - 1))
     maps = undecided.groupBy(F.floor(mark / MAP_BITS).alias("part")).agg(F.bitmap_construct_agg(F.pmod(mark, F.lit(MAP_BITS))).alias("marks"))
     open_keys = _marks(maps)
     if open_keys.any():
-        rest = write_scratch(spark, _candidates(lines, least, words, open_keys), "more-line-pairs")
-        similar = similar.union(_similar(lines, rest, least)).distinct()
+        rest = write_scratch(spark, _candidates(lines, least, rare, words, open_keys), "more-line-pairs")
+        similar = similar.union(_similar(lines, firsts, rest, least)).distinct()
 
-    place = F.struct("place", "line")
-    firsts = lines.groupBy("set_key").agg(F.min(place).alias("first")).join(similar.withColumn("similar", F.lit(True)), "set_key", "left")
+    judged = write_scratch(spark, firsts.join(similar.withColumn("similar", F.lit(True)), "set_key", "left"), "judged-lines")
     gone = F.col("similar").isNotNull() | (place != F.col("first"))
-    found = lines.select("doc_id", "place", "line", "set_key").join(firsts, "set_key").groupBy("doc_id").agg(
+    found = lines.select("doc_id", "place", "line", "set_key").join(judged, "set_key").groupBy("doc_id").agg(
         F.size(F.collect_set("line")).alias("n_lines"), F.array_sort(F.collect_set(F.when(gone, F.col("line")))).alias("removed")
     )
     ids = docs.select(F.col("doc_id").cast("long").alias("id"))

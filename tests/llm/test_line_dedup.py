@@ -50,9 +50,9 @@ def test_undecided_lines_meet_all_candidates(spark, monkeypatch):
     """A closest candidate that isn't similar leaves a line undecided; the others must still be compared."""
     compare, calls = line_dedup._similar, []
 
-    def first_time_none(lines, pairs, least):
+    def first_time_none(lines, firsts, pairs, least):
         calls.append(pairs)
-        return compare(lines, pairs if len(calls) > 1 else pairs.where("false"), least)
+        return compare(lines, firsts, pairs if len(calls) > 1 else pairs.where("false"), least)
 
     monkeypatch.setattr(line_dedup, "_similar", first_time_none)
     words = [f"w{i}" for i in range(20)]

@@ -9,10 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from comeback.operators import features as feats
-from comeback.operators import history
+from comeback.operators import history, profiling
 from comeback.sources.readers import read_order_log
 from comeback.sources.schemas import ORDER_COLUMNS, ORDER_FEED_SCHEMA, ORDER_LOG_SCHEMA
-from comeback.streaming import feed
+from comeback.streaming import feed, profile
 from tests.compare import data_dir, normalised
 
 
@@ -90,6 +90,29 @@ def test_scores_follow_all_orders_of_customers_with_new_successes(spark, split_f
     assert _rows(streamed) == _rows(expected) and expected.count() > 0
 
 
+def test_profile_after_each_batch_equals_one_computed_at_once(spark, split_feed, data_root, monkeypatch):
+    monkeypatch.setattr(feed, "MERGED_PARTS", 2)
+    log = read_order_log(spark, data_dir("odd"))
+    found = profile.refreshed_profile(spark, log, split_feed, root=tempfile.mkdtemp(prefix="s11-"), max_files=1)
+    orders = log.unionByName(feed.earliest_deliveries(spark.read.parquet(split_feed)).select(*ORDER_COLUMNS))
+    numeric = profiling.numeric_summary(history.order_gaps(orders, count_failed=True))
+    assert _close(found.where("distinct_values IS NULL").select(*numeric.columns), numeric)
+    codes = profiling.distinct_counts(orders)
+    assert _rows(found.where("distinct_values IS NOT NULL").select(*codes.columns)) == _rows(codes)
+
+
+def _close(found, expected):
+    pairs = list(zip(sorted(found.collect()), sorted(expected.collect()), strict=True))
+    return all(a[0] == b[0] and list(a[1:]) == pytest.approx(list(b[1:]), rel=1e-9) for a, b in pairs)
+
+
+def test_profile_without_orders(spark, tmp_path):
+    spark.createDataFrame([], ORDER_FEED_SCHEMA).write.parquet(str(tmp_path / "order_feed.parquet"))
+    log = spark.createDataFrame([], ORDER_LOG_SCHEMA)
+    rows = profile.refreshed_profile(spark, log, str(tmp_path), root=tempfile.mkdtemp(prefix="s12-")).collect()
+    assert len(rows) == 13 and all(row["count"] == 0 and row["mean"] is None for row in rows)
+
+
 def made_up_event(event_id, received_hour, amount, rank=1, customer="a", order_hour=3, failed=0):
     return (event_id, customer, dt.date(2017, 3, 5), order_hour, rank, failed, 0.0, 1.0, amount, 1, 1, 1, 1, 1, dt.datetime(2017, 3, 6, received_hour))
 

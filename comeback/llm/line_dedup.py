@@ -27,7 +27,7 @@ MARKS = 1 << 22
 MAP_BITS = 1 << 15  # of one bitmap in Spark
 HASH_SEED = 42
 CELL_ENTRIES = 1 << 19
-PAIRS_AT_ONCE = 1 << 21
+PAIRS_AT_ONCE = 1 << 19
 LINE_SCHEMA = "doc_id long, place long, line int, set_key long, tokens binary"
 LAST = (1 << 63) - 1  # the place of documents without an id: after all others
 
@@ -38,15 +38,28 @@ ENTRY = np.dtype([("token", "<u4"), ("size", "<u4"), ("at", "<u4"), ("line", "<i
 TWO_WORDS, FOUR_WORDS = 80, 200
 
 
+def _contents(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of a column of texts or binaries without nulls, and where each value starts, with the end of the last."""
+    if not len(column):
+        return np.empty(0, "uint8"), np.zeros(1, "int64")
+    _, places, data = column.buffers()
+    large = pa.types.is_large_string(column.type) or pa.types.is_large_binary(column.type)
+    ends = np.frombuffer(places, "<i8" if large else "<i4")[column.offset : column.offset + len(column) + 1].astype("int64")
+    held = np.frombuffer(data, "uint8") if data else np.empty(0, "uint8")
+    return held[ends[0] : ends[-1]], ends - ends[0]
+
+
 def _words(lines: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Of every word in ``lines``: its line and its place among the distinct words; the 64-bit hashes of those."""
     split = pc.ascii_split_whitespace(lines)
     words = split.flatten().dictionary_encode()
-    known = words.dictionary.to_pylist()
-    hashes = np.array([xxhash.xxh64_intdigest(word, HASH_SEED) for word in known], "uint64")
+    data, ends = _contents(words.dictionary)
+    data, ends = data.tobytes(), ends.tolist()
+    hashes = np.array([xxhash.xxh64_intdigest(data[start:end], HASH_SEED) for start, end in zip(ends, ends[1:])], "uint64")
     line, word = np.repeat(np.arange(len(lines)), np.diff(split.offsets.to_numpy())), words.indices.to_numpy()
-    if "" in known:  # white space at an end of the line
-        real = word != known.index("")
+    empty = np.flatnonzero(np.diff(ends) == 0)
+    if len(empty):  # white space at an end of the line
+        real = word != empty[0]
         line, word = line[real], word[real]
     return line, word, hashes
 
@@ -119,7 +132,8 @@ def line_sets(docs: DataFrame) -> DataFrame:
 
 def _tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All tokens of a column of sets, and each set's size."""
-    return np.frombuffer(b"".join(column.to_pylist()), "<u4"), pc.binary_length(column).to_numpy() // 4
+    data, ends = _contents(column)
+    return data.view("<u4"), np.diff(ends) // 4
 
 
 def prefix_entries(batch: pa.RecordBatch, least: float, rare: np.ndarray) -> np.ndarray:
@@ -313,15 +327,10 @@ def _marks(maps: DataFrame) -> np.ndarray:
     return held.ravel()
 
 
-def _similar(lines: DataFrame, firsts: DataFrame, pairs: DataFrame, least: float) -> DataFrame:
-    """Keys of the ``later`` sets whose Jaccard similarity with an earlier one is at least ``least``.
-
-    A set's words are taken from its first line, so the repeats of a very common line don't meet.
-    """
+def _similar(lines: DataFrame, pairs: DataFrame, least: float) -> DataFrame:
+    """Keys of the ``later`` sets whose Jaccard similarity with an earlier one is at least ``least``."""
     needed = pairs.select(F.explode(F.array("earlier", "later")).alias("set_key")).distinct()
-    chosen = firsts.join(needed, "set_key", "left_semi").select("set_key", "first.*")
-    found = lines.select("set_key", "place", "line", "tokens").join(chosen, ["place", "line", "set_key"])
-    sets = found.groupBy("set_key").agg(F.first("tokens").alias("tokens"))
+    sets = lines.select("set_key", "tokens").join(needed, "set_key").groupBy("set_key").agg(F.first("tokens").alias("tokens"))
     sets = write_scratch(lines.sparkSession, sets, "compared-line-sets")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -353,22 +362,22 @@ def repeated_lines(docs: DataFrame, least_similarity: float = 0.8) -> DataFrame:
     lines = write_scratch(spark, line_sets(docs), "line-sets")
     counts = word_counts(lines)
     rare, words = rarity(counts), int(counts.sum())
-    place = F.struct("place", "line")
-    # Written, so that the joins below can split a very common line over several tasks.
-    firsts = write_scratch(spark, lines.groupBy("set_key").agg(F.min(place).alias("first")), "first-lines")
 
     # Most repeats resemble their closest candidate; only the others are held against all.
     pairs = write_scratch(spark, _candidates(lines, least, rare, words), "line-pairs")
-    similar = write_scratch(spark, _similar(lines, firsts, pairs, least), "similar-lines")
+    similar = write_scratch(spark, _similar(lines, pairs, least), "similar-lines")
     undecided = pairs.where("more").select(F.col("later").alias("set_key")).distinct().join(similar, "set_key", "left_anti")
     mark = F.col("set_key").bitwiseAND(F.lit(MARKS - 1))
     maps = undecided.groupBy(F.floor(mark / MAP_BITS).alias("part")).agg(F.bitmap_construct_agg(F.pmod(mark, F.lit(MAP_BITS))).alias("marks"))
     open_keys = _marks(maps)
     if open_keys.any():
         rest = write_scratch(spark, _candidates(lines, least, rare, words, open_keys), "more-line-pairs")
-        similar = similar.union(_similar(lines, firsts, rest, least)).distinct()
+        similar = similar.union(_similar(lines, rest, least)).distinct()
 
-    judged = write_scratch(spark, firsts.join(similar.withColumn("similar", F.lit(True)), "set_key", "left"), "judged-lines")
+    place = F.struct("place", "line")
+    firsts = lines.groupBy("set_key").agg(F.min(place).alias("first")).join(similar.withColumn("similar", F.lit(True)), "set_key", "left")
+    # Written, so that the join below can split a very common line over several tasks.
+    judged = write_scratch(spark, firsts, "first-lines")
     gone = F.col("similar").isNotNull() | (place != F.col("first"))
     found = lines.select("doc_id", "place", "line", "set_key").join(judged, "set_key").groupBy("doc_id").agg(
         F.size(F.collect_set("line")).alias("n_lines"), F.array_sort(F.collect_set(F.when(gone, F.col("line")))).alias("removed")

@@ -4,12 +4,13 @@ import hashlib
 import os
 import tempfile
 
+import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from comeback.operators import evaluation as ev
-from comeback.operators import models
+from comeback.operators import logistic, models
 from comeback.plans import model_jobs
 from comeback.plans.feature_jobs import materialize_features
 from tests.compare import data_dir
@@ -93,6 +94,24 @@ def test_logistic_cv_chooses_one_strength(spark):
     assert max(m for _, m, _ in fit.grid) > 0.8
 
 
+def test_logistic_fits_share_passes_and_reach_the_optimum(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(500, 2)) * [1.0, 300.0]
+    y = (x @ [1.0, 0.004] + rng.logistic(size=500) > 0.5).astype(int)
+    data = spark.createDataFrame([(float(a), float(b), int(c), i % 5) for i, ((a, b), c) in enumerate(zip(x, y))], "a double, b double, is_returning_customer int, fold int")
+    passes, fit_sums = [], logistic.fit_sums
+    monkeypatch.setattr(logistic, "fit_sums", lambda *args: passes.append(1) or fit_sums(*args))
+    fit = models.fit_logistic_cv(data, ["a", "b"])
+    assert len(passes) < 40 and len(fit.grid) == 10
+    model, chosen = fit.model.stages[-1], next(c for c, _, chosen in fit.grid if chosen)
+    weights = model.coefficients.toArray()
+    missed = 1 / (1 + np.exp(-(x @ weights + model.intercept))) - y
+    slope = np.r_[missed.sum(), missed @ x + weights / chosen]
+    assert np.all(np.abs(slope) < 0.01 * np.r_[1, np.abs(x).sum(axis=0)])
+    with pytest.raises(Exception, match="null or not a number"):
+        models.fit_logistic_cv(data.withColumn("a", F.lit(None).cast("double")), ["a", "b"])
+
+
 def test_regressor_splits_name_model_features_only(spark, data_root):
     rows = model_jobs.regressor_feature_importance(spark, data_dir("sf0.001")).collect()
     names = [r.feature for r in rows]

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -92,35 +93,54 @@ def fit_strengths(features: np.ndarray, good: np.ndarray, pairs: int, penalty: f
     return weights
 
 
-def learn_quality(docs: DataFrame, labels: DataFrame, usable: Column, sample_rows: int = 10_000, pairs: int = 20_000) -> QualityModel:
-    """Fit the ranking on documents whose ``quality`` in ``labels`` is 0 or 1 and for which ``usable`` holds.
+def learn_quality(docs: DataFrame, labels: DataFrame, usable: Column, group_rows: int = 10_000, pairs: int = 20_000) -> QualityModel:
+    """Fit the ranking on all documents whose ``quality`` in ``labels`` is 0 or 1 and for which ``usable`` holds.
 
-    About ``sample_rows`` of them are used, chosen by a hash of their ids. The
-    cut is the quantile of their strengths at the share of bad documents. A
+    They are dealt by a hash of their ids into groups of about ``group_rows`` or
+    somewhat more. Each group is ranked in a task of its own, and the model has
+    the mean weights of all groups that hold both kinds. The cut is the mean of
+    the groups' quantiles of strength at their share of bad documents. A
     document with several labels counts as often; with labels of one kind only,
     or none, every document scores the same.
     """
     bound_batches(docs.sparkSession)
     marks = labels.where("quality in (0, 1)").select(F.col("doc_id").cast("long").alias("labelled_id"), F.col("quality").cast("int"))
     chosen = docs.where(usable).select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text"))
-    ids = chosen.select("doc_id").join(marks, F.col("doc_id") == F.col("labelled_id")).select("labelled_id", "quality")
-    total = ids.count()
-    share = round(1e6 * min(1, sample_rows / max(total, 1)))
-    sample = ids.where(F.pmod(F.xxhash64("labelled_id", F.lit("quality sample")), F.lit(1_000_000)) < share)
+    labelled = F.col("doc_id") == F.col("labelled_id")
+    groups = max(1, chosen.select("doc_id").join(marks, labelled).count() // group_rows)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [text_features(text).astype("float32").tobytes() for text in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("quality"), pa.array(found, "binary")], names=["doc_id", "quality", "features"])
-
-    rows = chosen.join(F.broadcast(sample), F.col("doc_id") == F.col("labelled_id")).select("doc_id", "quality", "text")
-    table = rows.mapInArrow(describe, "doc_id long, quality int, features binary").toArrow().sort_by([("doc_id", "ascending"), ("quality", "ascending")])
-    good = table.column("quality").to_numpy() == 1
-    if good.all() or not good.any():
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, "binary")], names=["doc_id", "features"])
+
+    def unpack(group: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        group = group.sort_by([("doc_id", "ascending"), ("quality", "ascending"), ("features", "ascending")])
+        features = np.frombuffer(b"".join(group.column("features").to_pylist()), "float32").reshape(-1, FEATURES)
+        return features.astype("float64"), group.column("quality").to_numpy() == 1
+
+    def rank(group: pa.Table) -> pa.Table:
+        features, good = unpack(group)
+        weights = [] if good.all() or not good.any() else [fit_strengths(features, good, pairs).tobytes()]
+        return pa.table({"rows": pa.array([len(good)] * len(weights), "int64"), "weights": pa.array(weights, "binary")})
+
+    # Features are narrower than texts, so they are what the join may have to move.
+    described = chosen.mapInArrow(describe, "doc_id long, features binary").join(marks, labelled)
+    group = F.pmod(F.xxhash64("doc_id", F.lit("quality group")), F.lit(groups)).alias("group")
+    rows = described.select(group, "doc_id", "quality", "features").persist(StorageLevel.MEMORY_AND_DISK)
+    fits = rows.groupBy("group").applyInArrow(rank, "rows long, weights binary").toArrow().sort_by("weights")
+    if not fits.num_rows:
+        rows.unpersist()
         return QualityModel(np.zeros(FEATURES), 0.0)
-    features = np.frombuffer(b"".join(table.column("features").to_pylist()), "float32").reshape(len(good), FEATURES).astype("float64")
-    weights = fit_strengths(features, good, pairs)
-    return QualityModel(weights, float(np.quantile(features @ weights, 1 - good.mean(), method="midpoint")))
+    weights = np.average([np.frombuffer(fit) for fit in fits.column("weights").to_pylist()], axis=0, weights=fits.column("rows").to_numpy())
+
+    def find_cut(group: pa.Table) -> pa.Table:
+        features, good = unpack(group)
+        return pa.table({"rows": [len(good)], "cut": [float(np.quantile(features @ weights, 1 - good.mean(), method="midpoint"))]})
+
+    cuts = rows.groupBy("group").applyInArrow(find_cut, "rows long, cut double").toArrow().sort_by([("cut", "ascending"), ("rows", "ascending")])
+    rows.unpersist()
+    return QualityModel(weights, float(np.average(cuts.column("cut").to_numpy(), weights=cuts.column("rows").to_numpy())))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:

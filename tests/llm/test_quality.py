@@ -38,6 +38,17 @@ def test_held_out_accuracy_and_odd_texts(spark):
     assert by_id[1000].score == by_id[1001].score and by_id[1004].predicted == 0
 
 
+def test_every_labelled_document_counts(spark):
+    rows = invented_documents()
+    docs = spark.createDataFrame([(i, text) for i, text, _ in rows], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, good) for i, _, good in rows], "doc_id long, quality int")
+    model = learn_quality(docs, labels, F.lit(True), 100)
+    for absent in (3, 250, 599):
+        assert not np.allclose(learn_quality(docs, labels, F.col("doc_id") != absent, 100).weights, model.weights, rtol=0, atol=1e-12)
+    tested = {r.doc_id: r.predicted for r in score_quality(docs, model).collect()}
+    assert sum(tested[i] == good for i, _, good in rows) > 0.97 * len(rows)
+
+
 def test_labels_of_one_kind_or_none(spark):
     docs = spark.createDataFrame([(1, "some text"), (2, None)], "doc_id long, text string")
     labels = spark.createDataFrame([(1, 1)], "doc_id long, quality int")

@@ -10,7 +10,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from comeback.operators import evaluation as ev
-from comeback.operators import logistic, models
+from comeback.operators import boosting, logistic, models
 from comeback.plans import model_jobs
 from comeback.plans.feature_jobs import materialize_features
 from tests.compare import data_dir
@@ -148,3 +148,18 @@ def test_first_trees_equal_a_shorter_fit(spark, tmp_path, kind):
     for model in (cut, type(cut).load(path)):
         assert [r[column] for r in model.transform(vectors).collect()] == expected
     assert cut.featureImportances == short.featureImportances and len(long.trees) == 7
+
+
+def test_boosting_goes_on_without_starting_again(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    x = rng.uniform(size=(900, 2))
+    y = np.sin(7 * x[:, 0]) + x[:, 1] + rng.normal(scale=0.05, size=900)
+    data = spark.createDataFrame([(float(a), float(b), float(c), i % 3 == 0) for i, ((a, b), c) in enumerate(zip(x, y))], "a double, b double, y double, held boolean")
+    grown, whole_table = [], boosting._root_sums
+    monkeypatch.setattr(boosting, "_root_sums", lambda *args: grown.append(1) or whole_table(*args))
+    train, valid = data.where("not held"), data.where("held")
+    fit = models.fit_boosted(train, valid, ["a", "b"], "regressor", label="y", max_rounds=12, patience=3)
+    assert len(grown) == len(fit.curve) + 1
+    for part, loss in ((train, fit.curve[fit.rounds - 1][1]), (valid, fit.curve[fit.rounds - 1][2])):
+        error = fit.model.transform(part).agg(F.avg(F.pow(F.col("prediction") - F.col("y"), 2))).first()[0]
+        assert error == pytest.approx(loss, rel=1e-9)

@@ -131,3 +131,20 @@ def test_next_gap_equals_following_previous_gap(spark, data_root):
         ~F.col("time_to_next_order").eqNullSafe(F.col("time_since_last_order"))
     )
     assert bad.count() == 0
+
+
+@pytest.mark.parametrize("count_failed", [True, False])
+@pytest.mark.parametrize("threshold", [None, 3, 1000])
+def test_copies_count_once_whether_customers_are_busy_or_not(spark, count_failed, threshold):
+    # Made-up orders: customers of different sizes, some orders up to three times, a null id and null amounts.
+    orders = spark.range(90).select(
+        F.when(F.col("id") % 10 > 0, F.concat(F.lit("c"), (F.col("id") % 10 % 4).cast("string"))).alias("customer_id"),
+        F.date_add(F.lit("2016-01-01").cast("date"), (F.col("id") % 30).cast("int")).alias("order_date"),
+        (F.col("id") % 5).cast("int").alias("order_hour"),
+        F.lit(None).cast("int").alias("customer_order_rank"),
+        (F.col("id") % 3 % 2).cast("int").alias("is_failed"),
+        F.when(F.col("id") % 2 == 0, F.col("id") % 6 / 2).alias("amount_paid"),
+    )
+    expected = history.order_gaps(orders.distinct(), count_failed=count_failed, hot_key_rows=None).collect()
+    found = history.order_gaps(orders, count_failed=count_failed, hot_key_rows=threshold, drop_copies=True).collect()
+    assert len(expected) < 90 and sorted(map(str, found)) == sorted(map(str, expected))

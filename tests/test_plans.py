@@ -42,3 +42,8 @@ def test_feature_and_scoring_plans(spark, data_root):
     assert any("EqualTo(is_failed,0)" in line for line in pushed)
     # No customer is hot in these tables: the gaps step is the plain window, no join.
     assert "BroadcastHashJoin" not in formatted and "Union" not in formatted
+
+
+def test_feature_table_is_shuffled_once(spark, data_root):
+    table, _ = feats.engineer_features(read_order_log(spark, data_dir("sf0.001")), count_failed=True)
+    assert _plan(table).count("Exchange") == 1

@@ -163,3 +163,14 @@ def test_boosting_goes_on_without_starting_again(spark, monkeypatch):
     for part, loss in ((train, fit.curve[fit.rounds - 1][1]), (valid, fit.curve[fit.rounds - 1][2])):
         error = fit.model.transform(part).agg(F.avg(F.pow(F.col("prediction") - F.col("y"), 2))).first()[0]
         assert error == pytest.approx(loss, rel=1e-9)
+
+
+def test_boosting_takes_plain_columns(spark):
+    rows = spark.range(300).selectExpr("cast(id % 17 as int) a", "id % 5 / 2 b", "cast(id * 7 % 11 < 5 as int) y")
+    vectors = models.assembler(["a", "b"]).transform(rows)
+    (trees, _, losses), (same, _, equal) = (
+        boosting.boost(table, None, "classifier", 2, 3, 0.3, 1, features=features, label="y") for table, features in ((vectors, "features"), (rows, ["a", "b"]))
+    )
+    assert str(trees) == str(same) and str(losses) == str(equal)
+    with pytest.raises(Exception, match="null or not a number"):
+        boosting.boost(rows.withColumn("a", F.lit(None)), None, "classifier", 2, 3, 0.3, 1, features=["a", "b"], label="y")

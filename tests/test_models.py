@@ -165,6 +165,16 @@ def test_boosting_goes_on_without_starting_again(spark, monkeypatch):
         assert error == pytest.approx(loss, rel=1e-9)
 
 
+def test_boosting_reads_few_even_partitions(spark, monkeypatch):
+    """A table in many small parts is dealt over as many tasks as there are cores, and no row is lost."""
+    rows = spark.range(4000, numPartitions=40).selectExpr("double(id % 7) a", "double(id % 7 > 3) y")
+    read, whole_table = [], boosting._root_sums
+    monkeypatch.setattr(boosting, "_root_sums", lambda *args: read.append((args[0].getNumPartitions(), whole_table(*args))) or read[-1][1])
+    boosting.boost(rows.where("a < 6"), rows.where("a = 6"), "classifier", 1, 2, 0.3, 1, features=["a"], label="y")
+    assert {parts for parts, _ in read} == {spark.sparkContext.defaultParallelism}
+    assert read[0][1][0][:, 1].tolist() == [rows.where("a < 6").count(), rows.where("a = 6").count()]
+
+
 def test_boosting_takes_plain_columns(spark):
     rows = spark.range(300).selectExpr("cast(id % 17 as int) a", "id % 5 / 2 b", "cast(id * 7 % 11 < 5 as int) y")
     vectors = models.assembler(["a", "b"]).transform(rows)
